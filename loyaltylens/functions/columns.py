@@ -113,7 +113,9 @@ def pct_half_up(part: str | Column, whole: str | Column) -> Column:
     fraction can push a value across the rounding boundary. Null when the whole is 0.
     """
     p, w = _col(part).cast("long"), _col(whole).cast("long")
-    scaled = (F.lit(20000) * p + w).cast("long") // (F.lit(2) * w)
+    num = (F.lit(20000) * p + w).cast("long")
+    den = (F.lit(2) * w).cast("long")
+    scaled = ((num - F.pmod(num, den)) / den).cast("long")
     return F.when(w != 0, scaled.cast("double") / F.lit(100.0))
 
 
