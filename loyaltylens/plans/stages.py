@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyaltylens.operators import cleaning, cohort, extract, features, scoring
+from loyaltylens.operators import cleaning, cohort, extract, features, scoring, segmentation
 from loyaltylens.session import checkpoint_dir, materialize
 from loyaltylens.sources.tables import Sources, scan_tables
 
@@ -102,3 +102,27 @@ class Stages:
     def perks(self) -> DataFrame:
         """Per cohort user: score inputs, ungated and gated scores, and both perk choices."""
         return self._memo("perks", lambda: scoring.final_assignment(self.perk_inputs()), keep=True)
+
+    def scaled(self) -> DataFrame:
+        """Standardized features of set B (which contains set A), one row per user."""
+        return self._memo(
+            "scaled",
+            lambda: segmentation.standard_scale(self.user_features(), segmentation.FEATURE_SET_B),
+            keep=True,
+        )
+
+    def segments(self, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
+        """k-means labels on standardized set A, best of ``n_init`` runs."""
+        def build():
+            labels, _ = segmentation.kmeans_segments(self.scaled(), segmentation.FEATURE_SET_A, k, seed, n_init)
+            return labels
+
+        return self._memo(f"segments_{k}_{seed}_{n_init}", build, keep=True)
+
+    def segmented_users(self) -> DataFrame:
+        """User features with the segment label and both perk choices; one row per segmented user."""
+        def build():
+            perks = self.perks().select("user_id", "assigned_perk", "assigned_perk_final", *scoring.PERK_ORDER)
+            return self.user_features().join(self.segments(), "user_id").join(perks, "user_id", "left")
+
+        return self._memo("segmented_users", build, keep=True)
