@@ -21,13 +21,15 @@ OUTPUT_DIR_CONF = "spark.loyaltylens.outputDir"
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a named written result: the configured output folder, else under the checkpoint folder."""
+    """Folder for a named written result.
+
+    The configured output folder, else a folder under the session's shared
+    checkpoint folder, else under its warehouse folder.
+    """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        ckpt = checkpoint_dir(spark)
-        if not ckpt:
-            raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to write results")
-        base = os.path.join(ckpt, "loyaltylens-output")
+        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        base = os.path.join(shared, "loyaltylens-output")
     return os.path.join(base, name)
 
 
