@@ -126,27 +126,41 @@ def top_categories(df: DataFrame, seg: str, col: str, n: int = 3, out: str = "to
     return labels.join(text, seg, "left").select(F.col(seg), F.coalesce(F.col(out), F.lit("")).alias(out))
 
 
-def adjusted_rand(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Adjusted Rand index of two labelings; rows with a null label are dropped.
+def ari_from_cells(cells: DataFrame, groups: Sequence[str], a: str, b: str, n: str = "n") -> DataFrame:
+    """Adjusted Rand index per ``groups`` from contingency counts (``a``, ``b``, ``n``).
 
-    Only contingency counts are shuffled; the pair sums are formed in double, as
-    their products overflow 64-bit integers on large inputs.
+    Pair counts are formed in double, as their products overflow 64-bit integers
+    on large inputs. An undefined index (one cluster on both sides) is 1.0.
     """
-    x = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    cells = x.groupBy(a, b).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    groups = list(groups)
 
     def c2(c: Column) -> Column:
         return c * (c - 1) / 2
 
-    rows = cells.groupBy(a).agg(F.sum("n").alias("s")).agg(F.sum(c2(F.col("s"))).alias("A"), F.sum("s").alias("N"))
-    cols = cells.groupBy(b).agg(F.sum("n").alias("s")).agg(F.sum(c2(F.col("s"))).alias("B"))
-    idx = cells.agg(F.sum(c2(F.col("n"))).alias("I"))
-    j = rows.crossJoin(cols).crossJoin(idx)
-    e = F.col("A") * F.col("B") / c2(F.col("N"))
+    rows = cells.groupBy(*groups, a).agg(F.sum(n).alias("s")).groupBy(*groups).agg(
+        F.sum(c2(F.col("s"))).alias("A"), F.sum("s").alias("N")
+    )
+    cols = cells.groupBy(*groups, b).agg(F.sum(n).alias("s")).groupBy(*groups).agg(F.sum(c2(F.col("s"))).alias("B"))
+    idx = cells.groupBy(*groups).agg(F.sum(c2(F.col(n))).alias("I"))
+    j = rows.join(cols, groups, "inner").join(idx, groups, "inner") if groups else rows.crossJoin(cols).crossJoin(idx)
+    e = F.try_divide(F.col("A") * F.col("B"), c2(F.col("N")))
     den = (F.col("A") + F.col("B")) / 2 - e
-    return j.select(
-        F.coalesce(F.col("N"), F.lit(0.0)).cast("long").alias("users"),
-        F.when((den == 0) | den.isNull(), F.lit(1.0)).otherwise((F.col("I") - e) / den).alias("ari"),
+    ari = F.coalesce(F.when(den != 0, (F.col("I") - e) / den), F.lit(1.0))
+    return j.select(*groups, F.col("N").cast("long").alias("users"), ari.alias("ari"))
+
+
+def adjusted_rand(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Adjusted Rand index of two labelings; rows with a null label are dropped.
+
+    Only contingency counts are shuffled, so the cost is one aggregation however
+    large the labelled table is.
+    """
+    x = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    cells = x.groupBy(a, b).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    out = ari_from_cells(cells, [], a, b)
+    total = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("__zero"))
+    return total.join(out, how="left").select(
+        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"), F.coalesce(F.col("ari"), F.lit(1.0)).alias("ari")
     )
 
 
@@ -234,7 +248,7 @@ def segment_fingerprint(df: DataFrame, seg: str, cols: Sequence[str] = FINGERPRI
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("median")) for c in cols])).alias("e"),
     ).select("segment", "e.feature", "e.median")
     w = Window.partitionBy("feature")
-    z = (F.col("median") - F.avg("median").over(w)) / F.stddev_pop("median").over(w)
+    z = F.try_divide(F.col("median") - F.avg("median").over(w), F.stddev_pop("median").over(w))
     long = long.withColumn("z", F.coalesce(F.when(~F.isnan(z), z), F.lit(0.0)) + F.lit(0.0))
     return long.orderBy("segment", "feature")
 

@@ -141,22 +141,8 @@ def seed_stability(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4), k:
         ).alias("e")
     ).select("e.*")
     cells = pairs.groupBy("seed_a", "seed_b", "la", "lb").agg(F.count(F.lit(1)).cast("double").alias("n"))
-
-    def c2(c):
-        return c * (c - 1) / 2
-
-    rows = cells.groupBy("seed_a", "seed_b", "la").agg(F.sum("n").alias("s")).groupBy("seed_a", "seed_b").agg(
-        F.sum(c2(F.col("s"))).alias("A"), F.sum("s").alias("N")
-    )
-    colsum = cells.groupBy("seed_a", "seed_b", "lb").agg(F.sum("n").alias("s")).groupBy("seed_a", "seed_b").agg(
-        F.sum(c2(F.col("s"))).alias("B")
-    )
-    idx = cells.groupBy("seed_a", "seed_b").agg(F.sum(c2(F.col("n"))).alias("I"))
-    j = rows.join(colsum, ["seed_a", "seed_b"]).join(idx, ["seed_a", "seed_b"])
-    e = F.col("A") * F.col("B") / c2(F.col("N"))
-    den = (F.col("A") + F.col("B")) / 2 - e
-    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("I") - e) / den)
-    matrix = j.select("seed_a", "seed_b", (F.rint(ari * 10000) / 10000 + F.lit(0.0)).alias("ari"))
+    ari = reports.ari_from_cells(cells, ["seed_a", "seed_b"], "la", "lb")
+    matrix = ari.select("seed_a", "seed_b", (F.rint(F.col("ari") * 10000) / 10000 + F.lit(0.0)).alias("ari"))
     mean_off = matrix.where(F.col("seed_a") != F.col("seed_b")).agg(F.avg("ari").alias("mean_offdiag_ari"))
     return matrix.crossJoin(mean_off).orderBy("seed_a", "seed_b")
 

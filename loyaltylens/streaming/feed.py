@@ -179,7 +179,7 @@ def load_feed_batches(spark: SparkSession, data_dir: str, base: str, stop_after:
         if stop_after is not None and i >= stop_after:
             return
         parsed = parse_feed(feed.where(F.col("batch_id") == F.lit(b)))
-        valid_feed(parsed).write.mode("overwrite").parquet(os.path.join(store, f"batch_id={b}"))
+        valid_feed(parsed).drop("batch_id").write.mode("overwrite").parquet(os.path.join(store, f"batch_id={b}"))
         batch_counts(parsed).write.mode("overwrite").parquet(os.path.join(commits, f"batch={b}"))
 
 
