@@ -235,6 +235,21 @@ def grouped_quantiles(
     return small.unionByName(big)
 
 
+def grouped_medians(df: DataFrame, keys: Sequence[str], cols: dict[str, str], **kwargs) -> DataFrame:
+    """Exact medians of several columns per group in one job; ``cols`` maps source column to output name.
+
+    The columns are unpivoted to (keys, feature, value), so one shuffle and one
+    size check serve all of them. Groups with no value in a column get null there.
+    """
+    keys = list(keys)
+    long = df.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("__f"), F.col(c).cast("double").alias("__x")) for c in cols])).alias("__e"),
+    ).select(*keys, "__e.__f", "__e.__x")
+    med = grouped_quantiles(long, keys + ["__f"], "__x", [0.5], ["__m"], **kwargs)
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("__f") == c, F.col("__m"))).alias(out) for c, out in cols.items()])
+
+
 def column_quantiles(
     df: DataFrame,
     cols: Sequence[str],

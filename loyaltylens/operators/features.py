@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import flag, haversine_km, round_half_even, safe_divide, whole_days_between
-from loyaltylens.functions.quantiles import grouped_quantiles
+from loyaltylens.functions.quantiles import grouped_medians
 
 STATIC_COLUMNS = [
     "birthdate", "gender", "married", "has_children", "home_country", "home_city", "home_airport", "sign_up_date",
@@ -82,9 +82,12 @@ def user_session_features(cleaned: DataFrame, with_static: bool = False) -> Data
     if with_static:
         aggs += [F.max(c).alias(c) for c in STATIC_COLUMNS]
     base = cleaned.groupBy("user_id").agg(*aggs)
-    dur = grouped_quantiles(cleaned, ["user_id"], "session_duration_sec_winsor", [0.5], ["median_session_duration_sec"])
-    clk = grouped_quantiles(cleaned, ["user_id"], "page_clicks_winsor", [0.5], ["median_page_clicks"])
-    out = base.join(dur, "user_id", "left").join(clk, "user_id", "left")
+    med = grouped_medians(
+        cleaned,
+        ["user_id"],
+        {"session_duration_sec_winsor": "median_session_duration_sec", "page_clicks_winsor": "median_page_clicks"},
+    )
+    out = base.join(med, "user_id", "left")
     cols = ["user_id"] + (STATIC_COLUMNS if with_static else []) + [
         "sessions_count", "first_session_start", "last_session_start", "median_session_duration_sec",
         "median_page_clicks", "pct_cancellation_sessions", "pct_low_click_sessions",
@@ -206,9 +209,8 @@ def user_hotel_features(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hotel_trips_count"),
         F.coalesce(F.sum("hotel_cost_est_usd"), F.lit(0.0)).alias("total_hotel_cost_est_usd"),
     )
-    nights = grouped_quantiles(ht, ["user_id"], "hotel_nights_trip", [0.5], ["median_hotel_nights"])
-    rate = grouped_quantiles(ht, ["user_id"], "hotel_rate_trip", [0.5], ["median_hotel_rate"])
-    return base.join(nights, "user_id", "left").join(rate, "user_id", "left")
+    med = grouped_medians(ht, ["user_id"], {"hotel_nights_trip": "median_hotel_nights", "hotel_rate_trip": "median_hotel_rate"})
+    return base.join(med, "user_id", "left")
 
 
 def tenure_age(df: DataFrame, last: str = "last_session_start") -> DataFrame:

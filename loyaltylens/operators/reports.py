@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import bool_to_int, pct_half_even, round_half_even
-from loyaltylens.functions.quantiles import grouped_quantiles
+from loyaltylens.functions.quantiles import grouped_medians, grouped_quantiles
 
 # Numeric features summarized by the segment overview, in report order.
 OVERVIEW_FEATURES = [
@@ -83,13 +83,7 @@ def segment_sizes(df: DataFrame, seg: str) -> DataFrame:
 
 def feature_medians(df: DataFrame, seg: str, cols: Sequence[str]) -> DataFrame:
     """Median of each feature per label (nulls skipped), wide: one column per feature."""
-    long = df.select(
-        F.col(seg).alias("__seg"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("__f"), F.col(c).cast("double").alias("__x")) for c in cols])).alias("__e"),
-    ).select("__seg", "__e.__f", "__e.__x")
-    med = grouped_quantiles(long, ["__seg", "__f"], "__x", [0.5], ["__m"])
-    wide = med.groupBy("__seg").agg(*[F.max(F.when(F.col("__f") == c, F.col("__m"))).alias(c) for c in cols])
-    return wide.withColumnRenamed("__seg", seg)
+    return grouped_medians(df, [seg], {c: c for c in cols})
 
 
 def segment_profile(df: DataFrame, seg: str, col: str, name: str) -> DataFrame:

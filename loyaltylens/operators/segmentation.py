@@ -49,7 +49,9 @@ FEATURE_SETS = {"A": FEATURE_SET_A, "B": FEATURE_SET_B}
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_SEED_SAMPLE = 20_000
-DEFAULT_MAX_ANCHORS = 2_000
+DEFAULT_MAX_ANCHORS = 4_096
+# Rows per distance block inside a task: anchors x rows doubles stay small.
+ROW_CHUNK = 1_024
 
 
 def fit_standard(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -282,25 +284,54 @@ def inertia(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     return per.agg(F.sum(term).alias("inertia"))
 
 
+def _distances(anchors: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum((anchors * anchors).sum(1)[:, None] - 2.0 * anchors @ x.T + (x * x).sum(1)[None, :], 0.0))
+
+
 def _anchor_sums(anchors: np.ndarray, cols: list[str], label: str):
+    """Per task: summed distance and count from every anchor to the rows of each label."""
+
     def fn(batches):
-        acc: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        acc: dict[int, tuple[np.ndarray, int]] = {}
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            lab = pdf[label].to_numpy()
-            d = np.sqrt(np.maximum(
-                (anchors * anchors).sum(1)[:, None] - 2.0 * anchors @ x.T + (x * x).sum(1)[None, :], 0.0
-            ))
-            for g in np.unique(lab):
-                m = lab == g
-                s, c = acc.get(int(g), (np.zeros(len(anchors)), np.zeros(1)))
-                acc[int(g)] = (s + d[:, m].sum(1), c + m.sum())
-        rows = [(a, g, float(s[a]), int(c[0])) for g, (s, c) in acc.items() for a in range(len(anchors))]
+            xa = pdf[cols].to_numpy(dtype=float)
+            la = pdf[label].to_numpy()
+            for lo in range(0, len(xa), ROW_CHUNK):
+                x, lab = xa[lo:lo + ROW_CHUNK], la[lo:lo + ROW_CHUNK]
+                d = _distances(anchors, x)
+                for g in np.unique(lab):
+                    m = lab == g
+                    s, c = acc.get(int(g), (np.zeros(len(anchors)), 0))
+                    acc[int(g)] = (s + d[:, m].sum(1), c + int(m.sum()))
+        rows = [(a, g, float(s[a]), c) for g, (s, c) in acc.items() for a in range(len(anchors))]
         yield pd.DataFrame(rows, columns=["anchor", "cluster", "dist", "n"])
 
     return fn
 
 
+def _silhouette_from_sums(sums: pd.DataFrame, own: np.ndarray) -> float | None:
+    """Mean silhouette of the anchors from per-(anchor, cluster) distance sums and counts."""
+    if sums["cluster"].nunique() < 2:
+        return None
+    pivot_d = sums.pivot_table(index="anchor", columns="cluster", values="dist", aggfunc="sum", fill_value=0.0)
+    counts = sums.groupby("cluster")["n"].max()
+    clusters = list(pivot_d.columns)
+    d = pivot_d.reindex(range(len(own)), fill_value=0.0).to_numpy()
+    n = counts.reindex(clusters).to_numpy(dtype=float)
+    pos = {g: i for i, g in enumerate(clusters)}
+    scores = np.zeros(len(own))
+    for a, g in enumerate(own):
+        i = pos[int(g)]
+        if n[i] <= 1:
+            continue
+        a_val = d[a, i] / (n[i] - 1)
+        others = np.delete(d[a] / np.where(n > 0, n, np.inf), i)
+        b_val = float(others.min())
+        denom = max(a_val, b_val)
+        scores[a] = 0.0 if denom == 0 else (b_val - a_val) / denom
+    return float(scores.mean())
+
+
 def silhouette(
     df: DataFrame, cols: Sequence[str], label: str, key: str = "user_id", max_anchors: int = DEFAULT_MAX_ANCHORS
 ) -> DataFrame:
@@ -328,23 +359,68 @@ def silhouette(
         .agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
         .toPandas()
     )
-    own = anc[label].to_numpy()
-    if sums["cluster"].nunique() < 2:
-        return spark.createDataFrame([(None, len(anc))], "silhouette double, anchors int")
-    scores = []
-    for a in range(len(anc)):
-        rows = sums[sums["anchor"] == a]
-        mine = rows[rows["cluster"] == own[a]]
-        n_own = int(mine["n"].iloc[0])
-        if n_own <= 1:
-            scores.append(0.0)
-            continue
-        a_val = float(mine["dist"].iloc[0]) / (n_own - 1)
-        others = rows[rows["cluster"] != own[a]]
-        b_val = float((others["dist"] / others["n"]).min())
-        denom = max(a_val, b_val)
-        scores.append(0.0 if denom == 0 else (b_val - a_val) / denom)
-    return spark.createDataFrame([(float(np.mean(scores)), len(anc))], "silhouette double, anchors int")
+    score = _silhouette_from_sums(sums, anc[label].to_numpy())
+    return spark.createDataFrame([(score, len(anc))], "silhouette double, anchors int")
+
+
+def _many_sums(anchors: dict, specs: list, all_cols: list[str]):
+    """Per task and model: distance sums from each anchor to each cluster of that model's labels."""
+
+    def fn(batches):
+        acc = [(np.zeros((len(anchors[key]), len(c))), np.zeros(len(c))) for key, _, c in specs]
+        for pdf in batches:
+            xa_all = pdf[all_cols].to_numpy(dtype=float)
+            for lo in range(0, len(xa_all), ROW_CHUNK):
+                xa = xa_all[lo:lo + ROW_CHUNK]
+                dist_cache = {}
+                for (key, idx, c), (dsum, cnt) in zip(specs, acc):
+                    x = xa[:, idx]
+                    if key not in dist_cache:
+                        dist_cache[key] = _distances(anchors[key], x)
+                    d = dist_cache[key]
+                    lab, _ = _nearest(x, c)
+                    for g in range(len(c)):
+                        m = lab == g
+                        if m.any():
+                            dsum[:, g] += d[:, m].sum(1)
+                            cnt[g] += m.sum()
+        rows = []
+        for r, (dsum, cnt) in enumerate(acc):
+            for g in range(dsum.shape[1]):
+                for a in range(dsum.shape[0]):
+                    rows.append((r, a, g, float(dsum[a, g]), int(cnt[g])))
+        yield pd.DataFrame(rows, columns=["run", "anchor", "cluster", "dist", "n"])
+
+    return fn
+
+
+def silhouette_many(
+    x: DataFrame, runs: list[KMeansRun], key: str = "user_id", max_anchors: int = DEFAULT_MAX_ANCHORS
+) -> list[float | None]:
+    """Silhouettes of several fitted models in one pass over ``x``, with shared anchors.
+
+    Each task labels its rows by every model's centres and sums anchor distances
+    per (model, anchor, cluster); nothing but those sums leaves the task.
+    """
+    all_cols = sorted({c for r in runs for c in r.cols})
+    anc = x.select(key, *all_cols).orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(max_anchors).toPandas()
+    if anc.empty:
+        return [None for _ in runs]
+    anchors = {tuple(r.cols): anc[r.cols].to_numpy(dtype=float) for r in runs}
+    specs = [(tuple(r.cols), [all_cols.index(c) for c in r.cols], r.centers) for r in runs]
+    sums = (
+        x.select(*all_cols)
+        .mapInPandas(_many_sums(anchors, specs, all_cols), "run int, anchor int, cluster int, dist double, n long")
+        .groupBy("run", "anchor", "cluster")
+        .agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
+        .toPandas()
+    )
+    out = []
+    for r_i, r in enumerate(runs):
+        own, _ = _nearest(anchors[tuple(r.cols)], r.centers)
+        part = sums[(sums["run"] == r_i) & (sums["n"] > 0)]
+        out.append(_silhouette_from_sums(part[["anchor", "cluster", "dist", "n"]], own))
+    return out
 
 
 def pca_fit(scaled: DataFrame, cols: Sequence[str], n: int = 2):

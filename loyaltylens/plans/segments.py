@@ -91,14 +91,12 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, n_init: int = 10, s
     settings = [(list(seg.FEATURE_SETS[name]), k, seed) for name in ("A", "B") for k in ks]
     runs = seg.fit_kmeans_runs(x, seg.seed_runs(x, settings, n_init))
     best = seg.best_runs(runs)
-    rows = []
-    for name in ("A", "B"):
-        cols = seg.FEATURE_SETS[name]
-        for k in ks:
-            run = best[(tuple(cols), k, seed)]
-            labels = seg.assign_segments(x, run)
-            s = seg.silhouette(x.join(labels, "user_id"), cols, "segment").first()["silhouette"]
-            rows.append((name, k, None if s is None else round(s, 4), round(run.inertia, 2)))
+    chosen = [(name, k, best[(tuple(seg.FEATURE_SETS[name]), k, seed)]) for name in ("A", "B") for k in ks]
+    scores = seg.silhouette_many(x, [run for _, _, run in chosen])
+    rows = [
+        (name, k, None if s is None else round(s, 4), round(run.inertia, 2))
+        for (name, k, run), s in zip(chosen, scores)
+    ]
     return spark.createDataFrame(rows, "feature_set string, k int, silhouette double, inertia double")
 
 

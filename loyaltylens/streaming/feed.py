@@ -274,3 +274,11 @@ def stream_active_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(F.col("session_count") > cohort_ops.DEFAULT_MORE_THAN).select(
         "user_id", F.col("session_count").cast("long")
     )
+
+
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed rows per batch and reason, with the distinct session ids involved."""
+    bad = parse_feed(read_feed(spark, data_dir)).where(~F.col("is_valid"))
+    return bad.groupBy("batch_id", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("session_id").alias("distinct_sessions")
+    ).orderBy("batch_id", "reason")

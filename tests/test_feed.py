@@ -81,3 +81,11 @@ def test_stream_user_activity_counts_distinct_sessions(spark, data_root, out_dir
     )
     assert _rows(got) == _rows(expected)
     assert _rows(feed.feed_stream_user_activity(spark, data)) == _rows(expected)
+
+
+def test_quarantine_summary_counts_every_invalid_row(spark, data_root):
+    data = os.path.join(data_root, "odd")
+    summary = feed.feed_quarantine_summary(spark, data)
+    invalid = feed.parse_feed(feed.read_feed(spark, data)).where(~F.col("is_valid")).count()
+    assert summary.agg(F.sum("rows")).first()[0] == invalid
+    assert summary.where(F.col("reason").isNull()).count() == 0

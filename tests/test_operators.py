@@ -198,3 +198,16 @@ def test_pca_matches_numpy(spark):
     assert ev["pc1"] == pytest.approx(w[0] / w.sum())
     assert ev["pc2"] == pytest.approx(w[1] / w.sum())
     assert not math.isnan(ev["total"])
+
+
+def test_batched_silhouettes_equal_single_ones(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(loc=c, size=(30, 2)) for c in (0.0, 4.0, 9.0)])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "user_id long, x double, y double")
+    runs = segmentation.fit_kmeans_runs(df, segmentation.seed_runs(df, [(["x", "y"], 2, 0), (["x", "y"], 3, 0), (["x"], 3, 0)], 2))
+    best = list(segmentation.best_runs(runs).values())
+    many = segmentation.silhouette_many(df, best)
+    for run, got in zip(best, many):
+        labels = segmentation.assign_segments(df, run)
+        single = segmentation.silhouette(df.join(labels, "user_id"), run.cols, "segment").first().silhouette
+        assert got == pytest.approx(single, abs=1e-9)
