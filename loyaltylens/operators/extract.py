@@ -45,16 +45,20 @@ def session_extract(cohort_rows: DataFrame, users: DataFrame, flights: DataFrame
     """One row per cohort session with a users row, times every matching flights and hotels row.
 
     Users join inner on ``user_id``; flights and hotels join left on ``trip_id``.
-    Sessions without a trip skip the trip joins entirely: a null key matches
-    nothing, and routing those rows around the join keeps them from piling up in
-    the single shuffle partition that null keys hash to.
+    Most sessions have no trip, and null keys would all hash to one shuffle
+    partition. The trip joins therefore use a two-part key: the trip id with a
+    false flag for real trips, and the session id with a true flag for sessions
+    without one. Those rows match nothing, as a null key would, but spread evenly,
+    and the sessions table is scanned once.
     """
     s = cohort_rows.withColumn("session_duration_sec", seconds_between("session_start", "session_end"))
     s = s.join(users.select("user_id", *USER_COLUMNS), "user_id", "inner")
-    f = flights.select("trip_id", *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()])
-    h = hotels.select("trip_id", *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()])
-    with_trip = s.where(F.col("trip_id").isNotNull()).join(f, "trip_id", "left").join(h, "trip_id", "left")
-    no_trip = s.where(F.col("trip_id").isNull())
-    for field in f.schema.fields[1:] + h.schema.fields[1:]:
-        no_trip = no_trip.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return with_trip.select(*EXTRACT_COLUMNS).unionByName(no_trip.select(*EXTRACT_COLUMNS))
+    s = s.withColumns({"__trip_key": F.coalesce(F.col("trip_id"), F.col("session_id")), "__no_trip": F.col("trip_id").isNull()})
+    keys = ["__trip_key", "__no_trip"]
+    f = flights.select(
+        F.col("trip_id").alias("__trip_key"), F.lit(False).alias("__no_trip"), *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()]
+    )
+    h = hotels.select(
+        F.col("trip_id").alias("__trip_key"), F.lit(False).alias("__no_trip"), *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()]
+    )
+    return s.join(f, keys, "left").join(h, keys, "left").select(*EXTRACT_COLUMNS)
