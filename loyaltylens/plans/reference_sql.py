@@ -499,6 +499,10 @@ FROM t"""
 
 def all_reference_sql() -> dict[str, str]:
     """Analysis name -> reference SQL."""
+    return {**_core_sql(), **_FEED_SQL}
+
+
+def _core_sql() -> dict[str, str]:
     return {
         "active_cohort": ACTIVE_COHORT_SQL,
         "cohort_size_stats": COHORT_SIZE_STATS_SQL,
@@ -541,3 +545,119 @@ def all_reference_sql() -> dict[str, str]:
         "top_categories": TOP_CATEGORIES_SQL,
         "adjusted_rand_index": ADJUSTED_RAND_INDEX_SQL,
     }
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _bool(c: str) -> str:
+    t = f"lower({_strip(c)})"
+    return f"CASE WHEN {t} IN ('true', 't', '1', 'yes', 'y') THEN TRUE WHEN {t} IN ('false', 'f', '0', 'no', 'n') THEN FALSE END"
+
+
+def _num(c: str) -> str:
+    t = _strip(c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST({t} AS DOUBLE) END"
+
+
+def _int(c: str) -> str:
+    d = _num(c)
+    return f"CASE WHEN {d} = floor({d}) THEN CAST(floor({d}) AS BIGINT) END"
+
+
+def _ts(c: str) -> str:
+    t = _strip(c)
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,6})?)?"
+    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END"
+
+
+# The feed parsed by the documented rules, with validity.
+_PARSED_FEED = f"""
+parsed AS (
+  SELECT batch_id, exported_at, session_id,
+         {_int('user_id')} AS user_id,
+         CASE WHEN {_strip('trip_id')} <> '' THEN trip_id END AS trip_id,
+         {_ts('session_start')} AS session_start, {_ts('session_end')} AS session_end,
+         {_int('page_clicks')} AS page_clicks,
+         {_bool('flight_discount')} AS flight_discount, {_bool('hotel_discount')} AS hotel_discount,
+         {_num('flight_discount_amount')} AS flight_discount_amount, {_num('hotel_discount_amount')} AS hotel_discount_amount,
+         {_bool('flight_booked')} AS flight_booked, {_bool('hotel_booked')} AS hotel_booked,
+         {_bool('cancellation')} AS cancellation,
+         COALESCE({_strip('session_id')} <> '', FALSE) AS id_ok
+  FROM session_feed
+),
+valid AS (
+  SELECT * EXCLUDE (id_ok) FROM parsed WHERE id_ok AND user_id IS NOT NULL AND session_start IS NOT NULL
+)
+"""
+
+FEED_INGEST_SQL = f"WITH {_PARSED_FEED} SELECT * FROM valid"
+
+FEED_STREAM_USER_ACTIVITY_SQL = f"""WITH {_PARSED_FEED}
+SELECT user_id, COUNT(DISTINCT session_id)::BIGINT AS sessions, MIN(session_start) AS first_start,
+       MAX(session_start) AS last_start, COUNT(DISTINCT batch_id)::BIGINT AS batches
+FROM valid GROUP BY user_id"""
+
+FEED_BATCH_AUDIT_SQL = f"""WITH {_PARSED_FEED},
+firsts AS (SELECT batch_id, MIN(exported_at) AS first_export FROM parsed GROUP BY batch_id),
+flagged AS (
+  SELECT p.*, (p.id_ok AND p.user_id IS NOT NULL AND p.session_start IS NOT NULL) AS ok, f.first_export
+  FROM parsed p JOIN firsts f ON f.batch_id = p.batch_id
+)
+SELECT batch_id, COUNT(*)::BIGINT AS rows_read, COUNT(*) FILTER (WHERE ok)::BIGINT AS rows_valid,
+       COUNT(*) FILTER (WHERE NOT ok)::BIGINT AS rows_quarantined,
+       COUNT(DISTINCT CASE WHEN ok THEN session_id END)::BIGINT AS distinct_sessions,
+       COUNT(*) FILTER (WHERE ok AND session_start < first_export - INTERVAL 24 HOUR)::BIGINT AS late_rows
+FROM flagged GROUP BY batch_id ORDER BY batch_id"""
+
+FEED_UPSERT_SESSIONS_SQL = f"""WITH {_PARSED_FEED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY batch_id DESC, exported_at DESC) AS rk FROM valid
+),
+newest AS (SELECT * EXCLUDE (rk, batch_id, exported_at) FROM ranked WHERE rk = 1),
+kept AS (
+  SELECT DISTINCT ON (session_id) * FROM sessions s
+  WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.session_id = s.session_id)
+)
+SELECT session_id, user_id, trip_id, session_start, session_end, page_clicks, flight_discount, hotel_discount,
+       flight_discount_amount, hotel_discount_amount, flight_booked, hotel_booked, cancellation FROM kept
+UNION ALL
+SELECT session_id, user_id, trip_id, session_start, session_end, page_clicks, flight_discount, hotel_discount,
+       flight_discount_amount, hotel_discount_amount, flight_booked, hotel_booked, cancellation FROM newest"""
+
+STREAM_ACTIVE_COHORT_SQL = ACTIVE_COHORT_SQL
+
+
+def _missing(table: str, cols: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS nulls, "
+        f"{_pct_even(f'COUNT(*) FILTER (WHERE \"{c}\" IS NULL)', 'COUNT(*)')} AS pct_null FROM {table}"
+        for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_MISSINGNESS_SQL = "\nUNION ALL\n".join(
+    [
+        _missing("users", ["user_id", "birthdate", "gender", "married", "has_children", "home_country", "home_city",
+                           "home_airport", "home_airport_lat", "home_airport_lon", "sign_up_date"]),
+        _missing("sessions", ["session_id", "user_id", "trip_id", "session_start", "session_end", "page_clicks",
+                              "flight_discount", "hotel_discount", "flight_discount_amount", "hotel_discount_amount",
+                              "flight_booked", "hotel_booked", "cancellation"]),
+        _missing("flights", ["trip_id", "destination", "destination_airport", "seats", "return_flight_booked",
+                             "departure_time", "return_time", "checked_bags", "trip_airline", "destination_airport_lat",
+                             "destination_airport_lon", "base_fare_usd"]),
+        _missing("hotels", ["trip_id", "hotel_name", "nights", "rooms", "check_in_time", "check_out_time",
+                            "hotel_per_room_usd"]),
+    ]
+)
+
+_FEED_SQL = {
+    "feed_ingest": FEED_INGEST_SQL,
+    "feed_stream_user_activity": FEED_STREAM_USER_ACTIVITY_SQL,
+    "feed_batch_audit": FEED_BATCH_AUDIT_SQL,
+    "feed_upsert_sessions": FEED_UPSERT_SESSIONS_SQL,
+    "stream_active_cohort": STREAM_ACTIVE_COHORT_SQL,
+    "table_missingness": TABLE_MISSINGNESS_SQL,
+}

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from loyaltylens.plans import cohort, features, perks, quality, segments
+from loyaltylens.streaming import feed
 from loyaltylens.plans.reference_sql import all_reference_sql
 
 from compare import duck, rows_equal
@@ -50,10 +51,27 @@ ANALYSES = {
     "segment_profile": segments.segment_profile,
     "top_categories": segments.top_categories,
     "adjusted_rand_index": segments.adjusted_rand_index,
+    "feed_ingest": feed.feed_ingest,
+    "feed_stream_user_activity": feed.feed_stream_user_activity,
+    "feed_batch_audit": feed.feed_batch_audit,
+    "feed_upsert_sessions": feed.feed_upsert_sessions,
+    "stream_active_cohort": feed.stream_active_cohort,
+    "table_missingness": quality.table_missingness,
 }
 
 SQL = all_reference_sql()
 
+# Sessions whose newest feed version is tied between unequal rows: either row is right.
+AMBIGUOUS_UPSERTS = """
+SELECT DISTINCT session_id FROM (
+  SELECT session_id, batch_id, exported_at, COUNT(DISTINCT (user_id, trip_id, session_start, session_end, page_clicks,
+         flight_discount, hotel_discount, flight_discount_amount, hotel_discount_amount, flight_booked, hotel_booked,
+         cancellation)) AS versions,
+         rank() OVER (PARTITION BY session_id ORDER BY batch_id DESC, exported_at DESC) AS rk
+  FROM session_feed GROUP BY session_id, batch_id, exported_at
+) WHERE rk = 1 AND versions > 1
+"""
+
 
 def test_every_reference_has_an_analysis():
     assert set(SQL) == set(ANALYSES)
@@ -66,5 +84,10 @@ def test_matches_reference(spark, data_root, folder, name):
     df = ANALYSES[name](spark, data_dir)
     cols, expected = duck(SQL[name], data_dir)
     assert df.columns == cols
-    ok, why = rows_equal([tuple(r) for r in df.collect()], expected)
+    got = [tuple(r) for r in df.collect()]
+    if name == "feed_upsert_sessions":
+        skip = {r[0] for r in duck(AMBIGUOUS_UPSERTS, data_dir)[1]}
+        got = [r for r in got if r[0] not in skip]
+        expected = [r for r in expected if r[0] not in skip]
+    ok, why = rows_equal(got, expected)
     assert ok, why
