@@ -6,8 +6,6 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -140,7 +138,3 @@ def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation between two order statistics, as numpy's linear method computes it."""
     diff = hi - lo
     return F.when(frac >= 0.5, hi - diff * (F.lit(1.0) - frac)).otherwise(lo + diff * frac)
-
-
-def log2_ceil(n: int) -> int:
-    return max(0, math.ceil(math.log2(max(n, 1))))

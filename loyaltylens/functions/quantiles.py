@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from loyaltylens.functions.columns import interpolate
 
 DEFAULT_HOT_ROWS = 4_000_000
+# Session setting overriding the row count above which a group takes the narrowing path.
+HOT_ROWS_CONF = "spark.loyaltylens.quantiles.hotGroupRows"
 DEFAULT_GRID = 256
 DEFAULT_BROADCAST_ROWS = 200_000
 MAX_LEVELS = 12
@@ -200,7 +202,7 @@ def grouped_quantiles(
     value: str | Column,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = None,
     grid: int = DEFAULT_GRID,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -208,10 +210,13 @@ def grouped_quantiles(
 
     Nulls and NaN are skipped. Groups without a value have no row. Returns the key
     columns and one double column per probability, named by ``names`` or ``q<p>``.
+    ``hot_rows`` defaults to the session setting ``spark.loyaltylens.quantiles.hotGroupRows``.
     Runs one small job to count groups above ``hot_rows``; when there are none the
     result is a single lazy plan.
     """
     keys = list(keys)
+    if hot_rows is None:
+        hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     names = list(names) if names is not None else [quantile_name(p) for p in probs]
     val = F.col(value) if isinstance(value, str) else value
     x = df.select(*keys, val.cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
@@ -244,10 +249,10 @@ def grouped_medians(df: DataFrame, keys: Sequence[str], cols: dict[str, str], **
     keys = list(keys)
     long = df.select(
         *keys,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("__f"), F.col(c).cast("double").alias("__x")) for c in cols])).alias("__e"),
-    ).select(*keys, "__e.__f", "__e.__x")
-    med = grouped_quantiles(long, keys + ["__f"], "__x", [0.5], ["__m"], **kwargs)
-    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("__f") == c, F.col("__m"))).alias(out) for c, out in cols.items()])
+        F.explode(F.array(*[F.struct(F.lit(c).alias("__feature"), F.col(c).cast("double").alias("__x")) for c in cols])).alias("__e"),
+    ).select(*keys, "__e.__feature", "__e.__x")
+    med = grouped_quantiles(long, keys + ["__feature"], "__x", [0.5], ["__m"], **kwargs)
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("__feature") == c, F.col("__m"))).alias(out) for c, out in cols.items()])
 
 
 def column_quantiles(
