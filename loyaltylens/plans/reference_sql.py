@@ -441,12 +441,76 @@ SELECT column_name, MIN(x) AS min, quantile_cont(x, 0.5) AS median, quantile_con
        quantile_cont(x, 0.99) AS p99, MAX(x) AS max, {_pct_even('COUNT(*) FILTER (WHERE x = 0)', 'COUNT(*)')} AS pct_zero
 FROM v GROUP BY column_name"""
 
+TRIP_ROLLUP_SQL = f"""WITH {_TRIPS},
+rollup AS (
+  SELECT user_id, trip_id, MIN(session_start) AS trip_first_session,
+         COALESCE(MAX(flight_booked), FALSE) AS flight_booked_any, COALESCE(MAX(hotel_booked), FALSE) AS hotel_booked_any,
+         COALESCE(MAX(flight_discount), FALSE) AS flight_discount_any, MAX(hotel_discount) AS hotel_discount_any,
+         MAX(flight_discount_amount) AS fda, MAX(hotel_discount_amount) AS hda, MAX(w_flight_base_fare_usd) AS fare,
+         MAX(w_flight_seats) AS seats, MAX(w_flight_checked_bags) AS bags, MAX(flight_return_flight_booked) AS ret,
+         MAX(flight_destination_airport_lat) AS dlat, MAX(flight_destination_airport_lon) AS dlon,
+         MAX(home_airport_lat) AS hlat, MAX(home_airport_lon) AS hlon, MAX(w_nights_clean) AS nights,
+         MAX(w_hotel_rooms) AS rooms, MAX(w_hotel_per_room_usd) AS rate, MAX(hotel_name) AS hotel_name
+  FROM clipped WHERE trip_id IS NOT NULL GROUP BY user_id, trip_id
+)
+SELECT user_id, trip_id, trip_first_session, flight_booked_any, hotel_booked_any, flight_discount_any, hotel_discount_any,
+       fda AS flight_discount_amount_trip, hda AS hotel_discount_amount_trip, fare AS flight_base_fare_usd_trip,
+       seats AS flight_seats_trip, bags AS flight_checked_bags_trip, ret AS flight_return_trip,
+       dlat AS dest_lat, dlon AS dest_lon, hlat AS home_lat, hlon AS home_lon, nights AS hotel_nights_trip,
+       rooms AS hotel_rooms_trip, rate AS hotel_rate_trip, hotel_name AS hotel_name_trip,
+       6371.0 * 2.0 * asin(sqrt(pow(sin(radians(dlat - hlat) / 2), 2)
+           + cos(radians(hlat)) * cos(radians(dlat)) * pow(sin(radians(dlon - hlon) / 2), 2))) AS flight_distance_km,
+       CASE WHEN flight_booked_any AND flight_discount_any THEN fare * fda END AS flight_savings_usd,
+       rate * rooms::DOUBLE * nights::DOUBLE AS hotel_cost_est_usd
+FROM rollup"""
+
+# Flight metrics zero-filled for users without flights, hotel medians for users without hotels.
+_IMPUTED_FLIGHT = [
+    "discount_flight_proportion", "average_flight_discount", "ADS_per_km", "scaled_ADS_per_km", "bargain_index",
+    "total_distance_km", "total_savings_usd", "seats_sum", "checked_bags_sum", "discounted_flight_trips",
+]
+_IMPUTED_HOTEL = ["median_hotel_nights", "median_hotel_rate"]
+_IMPUTED_COUNTS = ["flight_trips_count", "hotel_trips_count"]
+
+
+def _imputed(c: str) -> str:
+    if c in ("average_flight_discount", "median_hotel_nights") or c in _IMPUTED_COUNTS:
+        return f"COALESCE({c}, 0) AS {c}"
+    gate = "flight_trips_count" if c in _IMPUTED_FLIGHT else "hotel_trips_count"
+    return f"CASE WHEN COALESCE({gate}, 0) = 0 THEN COALESCE({c}, 0) ELSE {c} END AS {c}"
+
+
+USER_FEATURE_IMPUTATION_SQL = f"""WITH {_TRIPS},
+before AS (
+  SELECT c.user_id, r.discount_flight_proportion, r.average_flight_discount, r.ads AS ADS_per_km,
+         r.scaled_ads AS scaled_ADS_per_km,
+         r.discount_flight_proportion * COALESCE(r.average_flight_discount, 0.0) * r.scaled_ads AS bargain_index,
+         r.total_distance_km, r.total_savings_usd, r.seats_sum, r.checked_bags_sum, r.discounted_flight_trips,
+         h.median_hotel_nights, h.median_hotel_rate, r.flight_trips_count, h.hotel_trips_count
+  FROM cohort c LEFT JOIN ratio_users r ON r.user_id = c.user_id LEFT JOIN hotel_users h ON h.user_id = c.user_id
+),
+after AS (SELECT {", ".join(_imputed(c) for c in _IMPUTED_FLIGHT + _IMPUTED_HOTEL + _IMPUTED_COUNTS)} FROM before)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (SELECT COUNT(*) FROM before WHERE {c} IS NULL)::BIGINT AS nulls_before, "
+    f"(SELECT COUNT(*) FROM after WHERE {c} IS NULL)::BIGINT AS nulls_after"
+    for c in _IMPUTED_FLIGHT + _IMPUTED_HOTEL + _IMPUTED_COUNTS
+)
+
 PERK_SCORES_SQL = f"""WITH {_SCORES}
 SELECT user_id, no_cancellation_fees, exclusive_discounts, free_hotel_meal, one_night_free_hotel_with_flight,
        free_checked_bag FROM scores"""
 
 PERK_GATING_SQL = f"WITH {_SCORES} SELECT * FROM gated"
 
+MINMAX_SCALE_SQL = f"""WITH {_SCORES},
+trips_range AS (SELECT MIN(ft)::DOUBLE AS ft0, MAX(ft)::DOUBLE AS ft1 FROM inputs)
+SELECT n.user_id, n_pc AS pct_cancellation_sessions, n_sd AS median_session_duration_sec, n_mc AS median_page_clicks,
+       n_dp AS discount_flight_proportion, n_ad AS average_flight_discount, n_sa AS scaled_ADS_per_km,
+       n_bi AS bargain_index, n_ht AS hotel_trips_count, n_hn AS median_hotel_nights, n_hr AS median_hotel_rate,
+       n_bs AS bags_per_seat, n_ss AS seats_sum, n_hc AS has_children_int,
+       CASE WHEN ft1 > ft0 THEN (i.ft - ft0) / (ft1 - ft0) ELSE 0.0 END AS flight_trips_count
+FROM normed n JOIN inputs i ON i.user_id = n.user_id CROSS JOIN trips_range"""
+
 ASSIGN_PERK_SQL = f"WITH {_SCORES} SELECT s.user_id, {_choice('s')} AS assigned_perk FROM scores s"
 
 PERK_ASSIGNMENT_SQL = f"WITH {_ASSIGNED} SELECT * FROM assigned"
@@ -528,6 +592,9 @@ def _core_sql() -> dict[str, str]:
         "user_flight_features": USER_FLIGHT_FEATURES_SQL,
         "user_hotel_features": USER_HOTEL_FEATURES_SQL,
         "user_static_attributes": USER_STATIC_ATTRIBUTES_SQL,
+        "trip_rollup": TRIP_ROLLUP_SQL,
+        "user_feature_imputation": USER_FEATURE_IMPUTATION_SQL,
+        "minmax_scale": MINMAX_SCALE_SQL,
         "trip_distance_savings": TRIP_DISTANCE_SAVINGS_SQL,
         "bags_per_seat": BAGS_PER_SEAT_SQL,
         "discount_ratios": DISCOUNT_RATIOS_SQL,
