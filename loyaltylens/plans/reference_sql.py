@@ -496,6 +496,70 @@ after AS (SELECT {", ".join(_imputed(c) for c in _IMPUTED_FLIGHT + _IMPUTED_HOTE
     for c in _IMPUTED_FLIGHT + _IMPUTED_HOTEL + _IMPUTED_COUNTS
 )
 
+# The per-user feature table with its imputation rules.
+_FEATURES = _TRIPS + """,
+sess AS (
+  SELECT user_id, COUNT(*)::BIGINT AS sessions_count, MIN(session_start) AS first_session_start,
+         MAX(session_start) AS last_session_start,
+         quantile_cont(w_session_duration_sec, 0.5) AS median_session_duration_sec,
+         quantile_cont(w_page_clicks::DOUBLE, 0.5) AS median_page_clicks,
+         round_even(100.0 * AVG(CASE WHEN cancellation IS TRUE THEN 1.0 ELSE 0.0 END), 2) AS pct_cancellation_sessions,
+         round_even(100.0 * AVG(CASE WHEN page_clicks < 2 THEN 1.0 ELSE 0.0 END), 2) AS pct_low_click_sessions,
+         round_even(100.0 * AVG(CASE WHEN flight_discount IS TRUE THEN 1.0 ELSE 0.0 END), 2) AS pct_sessions_flight_discount_offered,
+         round_even(100.0 * AVG(CASE WHEN hotel_discount IS TRUE THEN 1.0 ELSE 0.0 END), 2) AS pct_sessions_hotel_discount_offered
+  FROM clipped GROUP BY user_id
+),
+features AS (
+  SELECT s.user_id, u.birthdate, u.gender, u.married, u.has_children, u.home_country, u.home_city, u.home_airport,
+         u.sign_up_date, s.sessions_count, s.first_session_start, s.last_session_start, s.median_session_duration_sec,
+         s.median_page_clicks, s.pct_cancellation_sessions, s.pct_low_click_sessions,
+         s.pct_sessions_flight_discount_offered, s.pct_sessions_hotel_discount_offered,
+         COALESCE(r.flight_trips_count, 0)::BIGINT AS flight_trips_count,
+         COALESCE(r.total_flight_base_fare_usd, 0.0) AS total_flight_base_fare_usd,
+         COALESCE(r.seats_sum, 0)::BIGINT AS seats_sum, COALESCE(r.checked_bags_sum, 0)::BIGINT AS checked_bags_sum,
+         COALESCE(r.discounted_flight_trips, 0)::BIGINT AS discounted_flight_trips,
+         COALESCE(r.average_flight_discount, 0.0) AS average_flight_discount,
+         COALESCE(r.total_distance_km, 0.0) AS total_distance_km, COALESCE(r.total_savings_usd, 0.0) AS total_savings_usd,
+         COALESCE(r.discount_flight_proportion, 0.0) AS discount_flight_proportion, COALESCE(r.ads, 0.0) AS ADS_per_km,
+         COALESCE(r.scaled_ads, 0.0) AS scaled_ADS_per_km,
+         COALESCE(r.discount_flight_proportion * COALESCE(r.average_flight_discount, 0.0) * r.scaled_ads, 0.0) AS bargain_index,
+         COALESCE(h.hotel_trips_count, 0)::BIGINT AS hotel_trips_count,
+         COALESCE(h.total_hotel_cost_est_usd, 0.0) AS total_hotel_cost_est_usd,
+         COALESCE(h.median_hotel_nights, 0.0) AS median_hotel_nights,
+         CASE WHEN h.user_id IS NULL THEN 0.0 ELSE h.median_hotel_rate END AS median_hotel_rate,
+         floor(date_diff('microsecond', CAST(u.sign_up_date AS TIMESTAMP), s.last_session_start) / 86400000000.0)::BIGINT AS tenure_days,
+         round_even(floor(date_diff('microsecond', CAST(u.birthdate AS TIMESTAMP), s.last_session_start) / 86400000000.0) / 365.25, 1) AS age_years,
+         COALESCE(r.total_flight_base_fare_usd, 0.0) + COALESCE(h.total_hotel_cost_est_usd, 0.0) AS total_travel_spend_est_usd
+  FROM sess s JOIN users u ON u.user_id = s.user_id
+  LEFT JOIN ratio_users r ON r.user_id = s.user_id LEFT JOIN hotel_users h ON h.user_id = s.user_id
+)
+"""
+
+USER_FEATURE_TABLE_SQL = f"WITH {_FEATURES} SELECT * FROM features"
+
+# Standardized features: set A, then spend, volume and tenure (set B).
+_SET_B = [
+    "discount_flight_proportion", "average_flight_discount", "scaled_ADS_per_km", "bargain_index",
+    "hotel_trips_count", "median_hotel_nights", "median_hotel_rate", "total_hotel_cost_est_usd",
+    "median_session_duration_sec", "median_page_clicks", "pct_cancellation_sessions", "checked_bags_sum",
+    "seats_sum", "total_flight_base_fare_usd", "total_travel_spend_est_usd", "flight_trips_count", "total_distance_km",
+    "tenure_days", "sessions_count",
+]
+_SCALED = _FEATURES + ",\nfit AS (SELECT " + ", ".join(
+    f"AVG({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in _SET_B
+) + " FROM features),\nscaled AS (SELECT user_id, " + ", ".join(
+    f"CASE WHEN sd_{c} > 0 THEN (COALESCE({c}::DOUBLE, mu_{c}) - mu_{c}) / sd_{c} ELSE 0.0 END AS {c}" for c in _SET_B
+) + " FROM features CROSS JOIN fit)\n"
+
+STANDARD_SCALE_SQL = f"WITH {_SCALED} SELECT * FROM scaled"
+
+FEATURE_MATRIX_QC_SQL = f"WITH {_SCALED}" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (SELECT COUNT(*) FROM features WHERE {c} IS NULL)::BIGINT AS missing_before, "
+    f"(SELECT round_even(AVG({c}), 3) + 0.0 FROM scaled) AS mean_after, "
+    f"(SELECT round_even(stddev_samp({c}), 3) + 0.0 FROM scaled) AS std_after"
+    for c in _SET_B
+)
+
 PERK_SCORES_SQL = f"""WITH {_SCORES}
 SELECT user_id, no_cancellation_fees, exclusive_discounts, free_hotel_meal, one_night_free_hotel_with_flight,
        free_checked_bag FROM scores"""
@@ -595,6 +659,9 @@ def _core_sql() -> dict[str, str]:
         "trip_rollup": TRIP_ROLLUP_SQL,
         "user_feature_imputation": USER_FEATURE_IMPUTATION_SQL,
         "minmax_scale": MINMAX_SCALE_SQL,
+        "user_feature_table": USER_FEATURE_TABLE_SQL,
+        "standard_scale": STANDARD_SCALE_SQL,
+        "feature_matrix_qc": FEATURE_MATRIX_QC_SQL,
         "trip_distance_savings": TRIP_DISTANCE_SAVINGS_SQL,
         "bags_per_seat": BAGS_PER_SEAT_SQL,
         "discount_ratios": DISCOUNT_RATIOS_SQL,
