@@ -441,6 +441,19 @@ SELECT column_name, MIN(x) AS min, quantile_cont(x, 0.5) AS median, quantile_con
        quantile_cont(x, 0.99) AS p99, MAX(x) AS max, {_pct_even('COUNT(*) FILTER (WHERE x = 0)', 'COUNT(*)')} AS pct_zero
 FROM v GROUP BY column_name"""
 
+CLEANED_SESSION_TABLE_SQL = f"""WITH {_TRIPS}
+SELECT * EXCLUDE (nights_clean, low_click_session, {", ".join("w_" + c for c in _MEASURES)}),
+       date_diff('day', CAST(hotel_check_in_time AS DATE), CAST(hotel_check_out_time AS DATE))::BIGINT AS hotel_nights_inferred,
+       nights_clean AS hotel_nights_clean,
+       COALESCE(flight_booked, FALSE) AND flight_base_fare_usd IS NULL AS flight_price_missing_when_booked,
+       COALESCE(hotel_booked, FALSE) AND hotel_per_room_usd IS NULL AS hotel_price_missing_when_booked,
+       low_click_session,
+       w_session_duration_sec AS session_duration_sec_winsor, w_page_clicks AS page_clicks_winsor,
+       w_flight_base_fare_usd AS flight_base_fare_usd_winsor, w_hotel_per_room_usd AS hotel_per_room_usd_winsor,
+       w_flight_seats AS flight_seats_winsor, w_flight_checked_bags AS flight_checked_bags_winsor,
+       w_nights_clean AS hotel_nights_clean_winsor, w_hotel_rooms AS hotel_rooms_winsor
+FROM clipped"""
+
 TRIP_ROLLUP_SQL = f"""WITH {_TRIPS},
 rollup AS (
   SELECT user_id, trip_id, MIN(session_start) AS trip_first_session,
@@ -657,6 +670,7 @@ def _core_sql() -> dict[str, str]:
         "user_hotel_features": USER_HOTEL_FEATURES_SQL,
         "user_static_attributes": USER_STATIC_ATTRIBUTES_SQL,
         "trip_rollup": TRIP_ROLLUP_SQL,
+        "cleaned_session_table": CLEANED_SESSION_TABLE_SQL,
         "user_feature_imputation": USER_FEATURE_IMPUTATION_SQL,
         "minmax_scale": MINMAX_SCALE_SQL,
         "user_feature_table": USER_FEATURE_TABLE_SQL,
@@ -728,6 +742,16 @@ valid AS (
 
 FEED_INGEST_SQL = f"WITH {_PARSED_FEED} SELECT * FROM valid"
 
+FEED_QUARANTINE_SUMMARY_SQL = f"""WITH {_PARSED_FEED},
+bad AS (
+  SELECT batch_id, session_id,
+         CASE WHEN NOT id_ok THEN 'blank session_id' WHEN user_id IS NULL THEN 'user_id not a whole number'
+              WHEN session_start IS NULL THEN 'session_start unparseable' END AS reason
+  FROM parsed
+)
+SELECT batch_id, reason, COUNT(*)::BIGINT AS "rows", COUNT(DISTINCT session_id)::BIGINT AS distinct_sessions
+FROM bad WHERE reason IS NOT NULL GROUP BY batch_id, reason"""
+
 FEED_STREAM_USER_ACTIVITY_SQL = f"""WITH {_PARSED_FEED}
 SELECT user_id, COUNT(DISTINCT session_id)::BIGINT AS sessions, MIN(session_start) AS first_start,
        MAX(session_start) AS last_start, COUNT(DISTINCT batch_id)::BIGINT AS batches
@@ -789,6 +813,7 @@ TABLE_MISSINGNESS_SQL = "\nUNION ALL\n".join(
 
 _FEED_SQL = {
     "feed_ingest": FEED_INGEST_SQL,
+    "feed_quarantine_summary": FEED_QUARANTINE_SUMMARY_SQL,
     "feed_stream_user_activity": FEED_STREAM_USER_ACTIVITY_SQL,
     "feed_batch_audit": FEED_BATCH_AUDIT_SQL,
     "feed_upsert_sessions": FEED_UPSERT_SESSIONS_SQL,
