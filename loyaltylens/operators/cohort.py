@@ -137,3 +137,26 @@ def threshold_sweep(scoped: DataFrame, thresholds: Sequence[int] = DEFAULT_THRES
     return agg.select(
         "min_sessions", "users", "booked_users", pct_half_up("booked_users", "users").alias("pct_booked")
     ).orderBy("min_sessions")
+
+
+def activity_by_month(cohort_rows: DataFrame) -> DataFrame:
+    """Per calendar month of session start: sessions, active users, bookings and cancellations.
+
+    Rows are first counted per (user, month): partial aggregation collapses a hot
+    account before that shuffle, and the month totals then see at most one row per
+    user and month instead of every session.
+    """
+    fb, hb, cx = flag("flight_booked"), flag("hotel_booked"), flag("cancellation")
+    per_user = cohort_rows.groupBy("user_id", F.trunc(F.to_date("session_start"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(fb.cast("long")).alias("f"),
+        F.sum(hb.cast("long")).alias("h"),
+        F.sum(cx.cast("long")).alias("c"),
+    )
+    return per_user.groupBy("month").agg(
+        F.sum("n").cast("long").alias("sessions"),
+        F.count(F.lit(1)).cast("long").alias("active_users"),
+        F.sum("f").cast("long").alias("flight_booked_sessions"),
+        F.sum("h").cast("long").alias("hotel_booked_sessions"),
+        F.sum("c").cast("long").alias("cancellation_sessions"),
+    )

@@ -46,6 +46,16 @@ def cohort_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.threshold_sweep(Stages(spark, data_dir).scoped())
 
 
+def cohort_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort sessions, active users, bookings and cancellations per calendar month, oldest first.
+
+    Shows how the cohort window fills: a month with few sessions or no bookings
+    points at a gap in the loaded sessions.
+    """
+    st = Stages(spark, data_dir)
+    return ops.activity_by_month(ops.cohort_sessions(st.scoped(), st.cohort())).orderBy("month")
+
+
 def cohort_session_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the enriched cohort session extract (replacing an earlier run) and reads it back."""
     path = output_dir(spark, "session_extract")

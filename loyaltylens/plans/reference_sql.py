@@ -259,6 +259,15 @@ t AS (SELECT th AS min_sessions, COUNT(*)::BIGINT AS users, COUNT(*) FILTER (WHE
 SELECT min_sessions::BIGINT AS min_sessions, users, booked_users, {_pct_up('booked_users', 'users')} AS pct_booked
 FROM t ORDER BY min_sessions"""
 
+COHORT_ACTIVITY_BY_MONTH_SQL = f"""WITH {_COHORT}
+SELECT date_trunc('month', s.session_start)::DATE AS month, COUNT(*)::BIGINT AS sessions,
+       COUNT(DISTINCT s.user_id)::BIGINT AS active_users,
+       COUNT(*) FILTER (WHERE s.flight_booked IS TRUE)::BIGINT AS flight_booked_sessions,
+       COUNT(*) FILTER (WHERE s.hotel_booked IS TRUE)::BIGINT AS hotel_booked_sessions,
+       COUNT(*) FILTER (WHERE s.cancellation IS TRUE)::BIGINT AS cancellation_sessions
+FROM scoped s JOIN cohort c ON c.user_id = s.user_id
+GROUP BY 1"""
+
 COHORT_SESSION_EXTRACT_SQL = f"WITH {_EXTRACT} SELECT * FROM extract"
 
 SCAN_SOURCES_SQL = """
@@ -652,6 +661,7 @@ def _core_sql() -> dict[str, str]:
         "cohort_definition_compare": COHORT_DEFINITION_COMPARE_SQL,
         "cohort_threshold_sweep": COHORT_THRESHOLD_SWEEP_SQL,
         "cohort_session_extract": COHORT_SESSION_EXTRACT_SQL,
+        "cohort_activity_by_month": COHORT_ACTIVITY_BY_MONTH_SQL,
         "scan_sources": SCAN_SOURCES_SQL,
         "session_key_counts": SESSION_KEY_COUNTS_SQL,
         "nights_repair": NIGHTS_REPAIR_SQL,

@@ -30,6 +30,34 @@ def test_cohort_is_strictly_more_than_seven_and_cutoff_inclusive(spark):
     assert got == {2: 8}
 
 
+def test_activity_by_month_counts_cohort_rows_per_month(spark):
+    # User 1 has 7 scoped rows (not in the cohort); user 2 has 8 plus one row before the cutoff
+    # and one repeated copy; user 3 books and cancels with null flags on one row.
+    rows = [(1, T0 + dt.timedelta(days=i)) for i in range(7)]
+    rows += [(2, T0 + dt.timedelta(days=10 * i)) for i in range(8)] + [(2, T0 - dt.timedelta(seconds=1))]
+    base = _sessions(spark, rows)
+    extra = [
+        ("c", 2, None, T0, T0, 1, False, False, None, None, False, False, False),
+    ] + [
+        (f"u{i}", 3, None, T0 + dt.timedelta(days=31 + i), T0 + dt.timedelta(days=31 + i), 3, False, False, None, None,
+         i == 0, i < 2, None if i == 2 else i == 3)
+        for i in range(8)
+    ]
+    sessions = base.unionByName(spark.createDataFrame(extra, SESSIONS))
+    scoped = cohort.scope_sessions(sessions)
+    rows_in = cohort.cohort_sessions(scoped, cohort.active_cohort(scoped))
+    got = {
+        (r.month.isoformat(), r.sessions, r.active_users, r.flight_booked_sessions, r.hotel_booked_sessions, r.cancellation_sessions)
+        for r in cohort.activity_by_month(rows_in).collect()
+    }
+    # User 2: Jan 4, 14, 24 and the copy in January; Feb 3, 13, 23; Mar 5, 15. User 3: Feb 4 to Feb 11.
+    assert got == {
+        ("2023-01-01", 4, 1, 0, 0, 0),
+        ("2023-02-01", 11, 2, 1, 2, 1),
+        ("2023-03-01", 2, 1, 0, 0, 0),
+    }
+
+
 def test_threshold_nobody_passes_has_no_row(spark):
     rows = [(1, T0 + dt.timedelta(hours=i)) for i in range(6)]
     out = cohort.threshold_sweep(cohort.scope_sessions(_sessions(spark, rows))).collect()

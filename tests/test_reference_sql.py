@@ -18,6 +18,7 @@ ANALYSES = {
     "cohort_definition_compare": cohort.cohort_definition_compare,
     "cohort_threshold_sweep": cohort.cohort_threshold_sweep,
     "cohort_session_extract": cohort.cohort_session_extract,
+    "cohort_activity_by_month": cohort.cohort_activity_by_month,
     "scan_sources": quality.scan_sources,
     "session_key_counts": quality.session_key_counts,
     "nights_repair": quality.nights_repair,
