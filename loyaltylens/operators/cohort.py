@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import flag, pct_half_up
@@ -139,21 +139,26 @@ def threshold_sweep(scoped: DataFrame, thresholds: Sequence[int] = DEFAULT_THRES
     ).orderBy("min_sessions")
 
 
-def activity_by_month(cohort_rows: DataFrame) -> DataFrame:
-    """Per calendar month of session start: sessions, active users, bookings and cancellations.
+def activity_by_month(scoped: DataFrame, more_than: int = DEFAULT_MORE_THAN) -> DataFrame:
+    """Per calendar month of session start: cohort sessions, active users, bookings and cancellations.
 
-    Rows are first counted per (user, month): partial aggregation collapses a hot
-    account before that shuffle, and the month totals then see at most one row per
-    user and month instead of every session.
+    One scan of the scoped sessions: rows are first counted per (user, month), where
+    partial aggregation collapses a hot account before the shuffle. Cohort membership
+    follows from those counts (a user's months sum to their session count) through a
+    window per user over at most one row per month, so the sessions are not read a
+    second time to select the cohort.
     """
     fb, hb, cx = flag("flight_booked"), flag("hotel_booked"), flag("cancellation")
-    per_user = cohort_rows.groupBy("user_id", F.trunc(F.to_date("session_start"), "month").alias("month")).agg(
+    per_user = scoped.groupBy("user_id", F.trunc(F.to_date("session_start"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(fb.cast("long")).alias("f"),
         F.sum(hb.cast("long")).alias("h"),
         F.sum(cx.cast("long")).alias("c"),
     )
-    return per_user.groupBy("month").agg(
+    members = per_user.withColumn("__total", F.sum("n").over(Window.partitionBy("user_id"))).where(
+        F.col("__total") > more_than
+    )
+    return members.groupBy("month").agg(
         F.sum("n").cast("long").alias("sessions"),
         F.count(F.lit(1)).cast("long").alias("active_users"),
         F.sum("f").cast("long").alias("flight_booked_sessions"),

@@ -53,7 +53,7 @@ def cohort_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     points at a gap in the loaded sessions.
     """
     st = Stages(spark, data_dir)
-    return ops.activity_by_month(ops.cohort_sessions(st.scoped(), st.cohort())).orderBy("month")
+    return ops.activity_by_month(st.scoped(), st.more_than).orderBy("month")
 
 
 def cohort_session_extract(spark: SparkSession, data_dir: str) -> DataFrame:

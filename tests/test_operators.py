@@ -45,10 +45,9 @@ def test_activity_by_month_counts_cohort_rows_per_month(spark):
     ]
     sessions = base.unionByName(spark.createDataFrame(extra, SESSIONS))
     scoped = cohort.scope_sessions(sessions)
-    rows_in = cohort.cohort_sessions(scoped, cohort.active_cohort(scoped))
     got = {
         (r.month.isoformat(), r.sessions, r.active_users, r.flight_booked_sessions, r.hotel_booked_sessions, r.cancellation_sessions)
-        for r in cohort.activity_by_month(rows_in).collect()
+        for r in cohort.activity_by_month(scoped).collect()
     }
     # User 2: Jan 4, 14, 24 and the copy in January; Feb 3, 13, 23; Mar 5, 15. User 3: Feb 4 to Feb 11.
     assert got == {
