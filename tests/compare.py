@@ -11,11 +11,14 @@ import duckdb
 TABLES = ["sessions", "users", "flights", "hotels", "session_feed"]
 
 
-def duck(sql: str, data_dir: str):
+def duck(sql: str, data_dir: str, extra: dict[str, str] | None = None):
+    """Runs ``sql`` over the source tables of ``data_dir`` and ``extra`` views (name -> Parquet glob)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    for t, path in (extra or {}).items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
