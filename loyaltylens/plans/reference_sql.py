@@ -222,77 +222,6 @@ assigned AS (
 """
 
 
-# Reports over given segment labels. Besides the sources these read a ``segments``
-# table (user_id, segment), so they check the report logic for whichever labels
-# the clustering produced; they are not part of ``all_reference_sql``.
-_PERK_NAMES = ["no_cancellation_fees", "exclusive_discounts", "free_hotel_meal", "one_night_free_hotel_with_flight", "free_checked_bag"]
-
-
-def _even(expr: str, places: int) -> str:
-    scale = f"{10 ** places}.0"
-    return f"(round_even(({expr}) * {scale}, 0) / {scale} + 0.0)"
-
-
-_LABELED = _ASSIGNED + """,
-labeled AS (
-  SELECT s.*, a.assigned_perk_final, g.segment
-  FROM scores s JOIN assigned a ON a.user_id = s.user_id JOIN segments g ON g.user_id = s.user_id
-),
-sizes AS (SELECT segment, COUNT(*) AS n FROM labeled GROUP BY segment),
-perk_counts AS (SELECT segment, assigned_perk_final AS perk, COUNT(*) AS k FROM labeled GROUP BY 1, 2),
-shares AS (
-  SELECT z.segment, p.perk, z.n, COALESCE(c.k, 0)::DOUBLE / z.n AS share
-  FROM sizes z CROSS JOIN (VALUES """ + ", ".join(f"('{p}')" for p in _PERK_NAMES) + """) p(perk)
-  LEFT JOIN perk_counts c ON c.segment = z.segment AND c.perk = p.perk
-)
-"""
-
-SCORE_PROFILE_SQL = f"WITH {_LABELED} SELECT segment, " + ", ".join(
-    f"quantile_cont({p}, 0.5) AS {p}" for p in _PERK_NAMES
-) + " FROM labeled GROUP BY segment"
-
-PERK_MIX_SQL = f"WITH {_LABELED} SELECT segment, " + ", ".join(
-    f"MAX(CASE WHEN perk = '{p}' THEN {_even('share', 3)} END) AS {p}" for p in _PERK_NAMES
-) + " FROM shares GROUP BY segment"
-
-TOP_PERKS_SQL = f"""WITH {_LABELED},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY share DESC, perk) AS r FROM shares)
-SELECT segment, MAX(CASE WHEN r = 1 THEN perk END) AS top_perk, MAX(CASE WHEN r = 1 THEN {_even('share * 100', 1)} END) AS top_perk_pct,
-       MAX(CASE WHEN r = 2 THEN perk END) AS second_perk, MAX(CASE WHEN r = 2 THEN {_even('share * 100', 1)} END) AS second_perk_pct
-FROM ranked GROUP BY segment"""
-
-PERK_MIX_CUMULATIVE_SQL = f"""WITH {_LABELED},
-pcts AS (SELECT segment, perk, {_even(_even('share', 4) + ' * 100', 1)} AS pct FROM shares)
-SELECT segment, perk, pct,
-       COALESCE(SUM(pct) OVER (PARTITION BY segment ORDER BY perk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS pct_before
-FROM pcts"""
-
-_TOP_BY_NAME = "CASE " + " ".join(f"WHEN m.{p} = m.best THEN '{p}'" for p in sorted(_PERK_NAMES)) + " END"
-
-SEGMENT_PERK_SUMMARY_SQL = f"""WITH {_LABELED},
-mix AS (
-  SELECT segment, {", ".join(f"MAX(CASE WHEN perk = '{p}' THEN {_even('share', 3)} END) AS {p}" for p in _PERK_NAMES)}
-  FROM shares GROUP BY segment
-),
-best AS (SELECT *, greatest({", ".join(_PERK_NAMES)}) AS best FROM mix),
-total AS (SELECT SUM(n) AS t FROM sizes)
-SELECT z.segment, z.n::BIGINT AS segment_size, {_even('100.0 * z.n / t', 2)} AS segment_pct,
-       {_TOP_BY_NAME} AS top_perk, {_even('m.best * 100', 1)} AS top_perk_pct,
-       {", ".join(f"{_even(f'm.{p} * 100', 1)} AS {p}" for p in _PERK_NAMES)}
-FROM sizes z JOIN best m ON m.segment = z.segment CROSS JOIN total"""
-
-
-def labeled_reference_sql() -> dict[str, str]:
-    """Report name -> SQL over the sources plus a ``segments`` table of labels."""
-    return {
-        "score_profile": SCORE_PROFILE_SQL,
-        "perk_mix": PERK_MIX_SQL,
-        "top_perks": TOP_PERKS_SQL,
-        "perk_mix_cumulative": PERK_MIX_CUMULATIVE_SQL,
-        "segment_perk_summary": SEGMENT_PERK_SUMMARY_SQL,
-    }
-
-
 def _pct_up(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} <> 0 THEN ((20000 * {part} + {whole}) // (2 * {whole})) / 100.0 END"
 
@@ -590,7 +519,7 @@ after AS (SELECT {", ".join(_imputed(c) for c in _IMPUTED_FLIGHT + _IMPUTED_HOTE
 )
 
 # The per-user feature table with its imputation rules.
-_FEATURES = _TRIPS + """,
+_FEATURE_CTES = """,
 sess AS (
   SELECT user_id, COUNT(*)::BIGINT AS sessions_count, MIN(session_start) AS first_session_start,
          MAX(session_start) AS last_session_start,
@@ -627,6 +556,7 @@ features AS (
   LEFT JOIN ratio_users r ON r.user_id = s.user_id LEFT JOIN hotel_users h ON h.user_id = s.user_id
 )
 """
+_FEATURES = _TRIPS + _FEATURE_CTES
 
 USER_FEATURE_TABLE_SQL = f"WITH {_FEATURES} SELECT * FROM features"
 
@@ -901,3 +831,119 @@ _FEED_SQL = {
     "stream_active_cohort": STREAM_ACTIVE_COHORT_SQL,
     "table_missingness": TABLE_MISSINGNESS_SQL,
 }
+
+
+# Reports over given segment labels. Besides the sources these read a ``segments``
+# table (user_id, segment), so they check the report logic for whichever labels
+# the clustering produced; they are not part of ``all_reference_sql``.
+_PERK_NAMES = ["no_cancellation_fees", "exclusive_discounts", "free_hotel_meal", "one_night_free_hotel_with_flight", "free_checked_bag"]
+
+
+def _even(expr: str, places: int) -> str:
+    scale = f"{10 ** places}.0"
+    return f"(round_even(({expr}) * {scale}, 0) / {scale} + 0.0)"
+
+
+_LABELED = _ASSIGNED + """,
+labeled AS (
+  SELECT s.*, a.assigned_perk_final, g.segment
+  FROM scores s JOIN assigned a ON a.user_id = s.user_id JOIN segments g ON g.user_id = s.user_id
+),
+sizes AS (SELECT segment, COUNT(*) AS n FROM labeled GROUP BY segment),
+perk_counts AS (SELECT segment, assigned_perk_final AS perk, COUNT(*) AS k FROM labeled GROUP BY 1, 2),
+shares AS (
+  SELECT z.segment, p.perk, z.n, COALESCE(c.k, 0)::DOUBLE / z.n AS share
+  FROM sizes z CROSS JOIN (VALUES """ + ", ".join(f"('{p}')" for p in _PERK_NAMES) + """) p(perk)
+  LEFT JOIN perk_counts c ON c.segment = z.segment AND c.perk = p.perk
+)
+"""
+
+SCORE_PROFILE_SQL = f"WITH {_LABELED} SELECT segment, " + ", ".join(
+    f"quantile_cont({p}, 0.5) AS {p}" for p in _PERK_NAMES
+) + " FROM labeled GROUP BY segment"
+
+PERK_MIX_SQL = f"WITH {_LABELED} SELECT segment, " + ", ".join(
+    f"MAX(CASE WHEN perk = '{p}' THEN {_even('share', 3)} END) AS {p}" for p in _PERK_NAMES
+) + " FROM shares GROUP BY segment"
+
+TOP_PERKS_SQL = f"""WITH {_LABELED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY share DESC, perk) AS r FROM shares)
+SELECT segment, MAX(CASE WHEN r = 1 THEN perk END) AS top_perk, MAX(CASE WHEN r = 1 THEN {_even('share * 100', 1)} END) AS top_perk_pct,
+       MAX(CASE WHEN r = 2 THEN perk END) AS second_perk, MAX(CASE WHEN r = 2 THEN {_even('share * 100', 1)} END) AS second_perk_pct
+FROM ranked GROUP BY segment"""
+
+PERK_MIX_CUMULATIVE_SQL = f"""WITH {_LABELED},
+pcts AS (SELECT segment, perk, {_even(_even('share', 4) + ' * 100', 1)} AS pct FROM shares)
+SELECT segment, perk, pct,
+       COALESCE(SUM(pct) OVER (PARTITION BY segment ORDER BY perk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS pct_before
+FROM pcts"""
+
+_TOP_BY_NAME = "CASE " + " ".join(f"WHEN m.{p} = m.best THEN '{p}'" for p in sorted(_PERK_NAMES)) + " END"
+
+SEGMENT_PERK_SUMMARY_SQL = f"""WITH {_LABELED},
+mix AS (
+  SELECT segment, {", ".join(f"MAX(CASE WHEN perk = '{p}' THEN {_even('share', 3)} END) AS {p}" for p in _PERK_NAMES)}
+  FROM shares GROUP BY segment
+),
+best AS (SELECT *, greatest({", ".join(_PERK_NAMES)}) AS best FROM mix),
+total AS (SELECT SUM(n) AS t FROM sizes)
+SELECT z.segment, z.n::BIGINT AS segment_size, {_even('100.0 * z.n / t', 2)} AS segment_pct,
+       {_TOP_BY_NAME} AS top_perk, {_even('m.best * 100', 1)} AS top_perk_pct,
+       {", ".join(f"{_even(f'm.{p} * 100', 1)} AS {p}" for p in _PERK_NAMES)}
+FROM sizes z JOIN best m ON m.segment = z.segment CROSS JOIN total"""
+
+
+_FINGERPRINT = [
+    "sessions_count", "median_session_duration_sec", "pct_cancellation_sessions", "flight_trips_count",
+    "discount_flight_proportion", "average_flight_discount", "bargain_index", "seats_sum", "checked_bags_sum",
+    "hotel_trips_count", "median_hotel_nights", "median_hotel_rate",
+]
+# Feature -> short name in the compact persona table.
+_COMPACT = {
+    "sessions_count": "sessions", "median_session_duration_sec": "session_sec", "pct_cancellation_sessions": "cancel_pct",
+    "flight_trips_count": "flights", "discount_flight_proportion": "disc_flight_pct", "bargain_index": "bargain",
+    "checked_bags_sum": "bags", "hotel_trips_count": "hotels", "median_hotel_nights": "hotel_nights",
+    "median_hotel_rate": "hotel_rate",
+}
+
+_LABELED_FEATURES = _LABELED + _FEATURE_CTES + """,
+labeled_features AS (SELECT f.*, g.segment FROM features f JOIN segments g ON g.user_id = f.user_id)
+"""
+
+SEGMENT_FINGERPRINT_SQL = f"""WITH {_LABELED_FEATURES},
+medians AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT segment, '{c}' AS feature, quantile_cont({c}::DOUBLE, 0.5) AS median FROM labeled_features GROUP BY segment"
+    for c in _FINGERPRINT
+) + """
+),
+spread AS (SELECT feature, AVG(median) AS mu, stddev_pop(median) AS sd FROM medians GROUP BY feature)
+SELECT m.segment, m.feature, m.median,
+       COALESCE(CASE WHEN s.sd <> 0 THEN (m.median - s.mu) / s.sd END, 0.0) + 0.0 AS z
+FROM medians m JOIN spread s ON s.feature = m.feature"""
+
+PERSONA_COMPACT_SQL = f"""WITH {_LABELED_FEATURES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY share DESC, perk) AS r FROM shares),
+tops AS (
+  SELECT segment, MAX(CASE WHEN r = 1 THEN perk END) AS top_perk, MAX(CASE WHEN r = 1 THEN {_even('share * 100', 1)} END) AS top_perk_pct,
+         MAX(CASE WHEN r = 2 THEN perk END) AS second_perk, MAX(CASE WHEN r = 2 THEN {_even('share * 100', 1)} END) AS second_perk_pct
+  FROM ranked GROUP BY segment
+),
+meds AS (SELECT segment, {", ".join(f"quantile_cont({c}::DOUBLE, 0.5) AS {c}" for c in _COMPACT)} FROM labeled_features GROUP BY segment),
+total AS (SELECT SUM(n) AS t FROM sizes)
+SELECT z.segment, z.n::BIGINT AS size, {_even('100.0 * z.n / t', 2)} AS share_pct, o.top_perk, o.top_perk_pct,
+       o.second_perk, o.second_perk_pct, {", ".join(f"{_even(f'd.{c}', 2)} AS {short}" for c, short in _COMPACT.items())}
+FROM sizes z CROSS JOIN total LEFT JOIN tops o ON o.segment = z.segment LEFT JOIN meds d ON d.segment = z.segment"""
+
+
+def labeled_reference_sql() -> dict[str, str]:
+    """Report name -> SQL over the sources plus a ``segments`` table of labels."""
+    return {
+        "score_profile": SCORE_PROFILE_SQL,
+        "perk_mix": PERK_MIX_SQL,
+        "top_perks": TOP_PERKS_SQL,
+        "perk_mix_cumulative": PERK_MIX_CUMULATIVE_SQL,
+        "segment_perk_summary": SEGMENT_PERK_SUMMARY_SQL,
+        "segment_fingerprint": SEGMENT_FINGERPRINT_SQL,
+        "persona_compact": PERSONA_COMPACT_SQL,
+    }
