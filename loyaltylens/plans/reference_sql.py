@@ -936,6 +936,41 @@ SELECT z.segment, z.n::BIGINT AS size, {_even('100.0 * z.n / t', 2)} AS share_pc
 FROM sizes z CROSS JOIN total LEFT JOIN tops o ON o.segment = z.segment LEFT JOIN meds d ON d.segment = z.segment"""
 
 
+_SET_A = _SET_B[:13]
+
+_LABELED_SCALED = _SCALED.rstrip("\n") + """,
+labeled_scaled AS (SELECT s.*, g.segment FROM scaled s JOIN segments g ON g.user_id = s.user_id)
+"""
+
+SEGMENT_INERTIA_SQL = f"""WITH {_LABELED_SCALED},
+centroids AS (SELECT segment, {", ".join(f"AVG({c}) AS m_{c}" for c in _SET_A)} FROM labeled_scaled GROUP BY segment)
+SELECT SUM({" + ".join(f"pow(x.{c} - c.m_{c}, 2)" for c in _SET_A)}) AS inertia
+FROM labeled_scaled x JOIN centroids c ON c.segment = x.segment"""
+
+# All pairs: exact, and affordable only for the small test tables (the analysis itself
+# never forms pairs, and is exact only up to its anchor count).
+SILHOUETTE_SCORE_SQL = f"""WITH {_LABELED_SCALED},
+pairs AS (
+  SELECT a.user_id, a.segment AS own, b.segment AS other,
+         sqrt({" + ".join(f"pow(a.{c} - b.{c}, 2)" for c in _SET_A)}) AS d
+  FROM labeled_scaled a JOIN labeled_scaled b ON a.user_id <> b.user_id
+),
+means AS (SELECT user_id, own, other, AVG(d) AS md FROM pairs GROUP BY 1, 2, 3),
+cluster_sizes AS (SELECT segment, COUNT(*) AS n FROM labeled_scaled GROUP BY segment),
+point AS (
+  SELECT m.user_id, MAX(z.n) AS n, MAX(CASE WHEN other = own THEN md END) AS a,
+         MIN(CASE WHEN other <> own THEN md END) AS b
+  FROM means m JOIN cluster_sizes z ON z.segment = m.own GROUP BY m.user_id
+)
+SELECT AVG(CASE WHEN n <= 1 OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
+       (SELECT COUNT(*) FROM labeled_scaled)::INTEGER AS anchors
+FROM point"""
+
+PERK_SCORE_TABLE_SQL = f"""WITH {_ASSIGNED}
+SELECT s.user_id, g.segment, a.assigned_perk, {", ".join(f"s.{p}" for p in _PERK_NAMES)}
+FROM scores s JOIN assigned a ON a.user_id = s.user_id LEFT JOIN segments g ON g.user_id = s.user_id"""
+
+
 def labeled_reference_sql() -> dict[str, str]:
     """Report name -> SQL over the sources plus a ``segments`` table of labels."""
     return {
@@ -946,4 +981,7 @@ def labeled_reference_sql() -> dict[str, str]:
         "segment_perk_summary": SEGMENT_PERK_SUMMARY_SQL,
         "segment_fingerprint": SEGMENT_FINGERPRINT_SQL,
         "persona_compact": PERSONA_COMPACT_SQL,
+        "segment_inertia": SEGMENT_INERTIA_SQL,
+        "silhouette_score": SILHOUETTE_SCORE_SQL,
+        "perk_score_table": PERK_SCORE_TABLE_SQL,
     }

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from loyaltylens.plans import segments
+from loyaltylens.plans import perks, segments
 from loyaltylens.plans.reference_sql import labeled_reference_sql
 
 from compare import duck, rows_equal
@@ -23,6 +23,9 @@ REPORTS = {
     "segment_perk_summary": segments.segment_perk_summary,
     "segment_fingerprint": segments.segment_fingerprint,
     "persona_compact": segments.persona_compact,
+    "segment_inertia": segments.segment_inertia,
+    "silhouette_score": segments.silhouette_score,
+    "perk_score_table": perks.perk_score_table,
 }
 
 _labels: dict[str, str] = {}
