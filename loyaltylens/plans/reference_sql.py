@@ -971,6 +971,39 @@ SELECT s.user_id, g.segment, a.assigned_perk, {", ".join(f"s.{p}" for p in _PERK
 FROM scores s JOIN assigned a ON a.user_id = s.user_id LEFT JOIN segments g ON g.user_id = s.user_id"""
 
 
+_OVERVIEW = [
+    "sessions_count", "tenure_days", "age_years", "flight_trips_count", "hotel_trips_count",
+    "total_flight_base_fare_usd", "total_hotel_cost_est_usd", "total_travel_spend_est_usd", "total_distance_km",
+    "total_savings_usd", "seats_sum", "checked_bags_sum", "median_session_duration_sec", "median_page_clicks",
+    "pct_cancellation_sessions", "pct_low_click_sessions", "pct_sessions_flight_discount_offered",
+    "pct_sessions_hotel_discount_offered", "discount_flight_proportion", "average_flight_discount", "ADS_per_km",
+    "scaled_ADS_per_km", "bargain_index", "median_hotel_nights", "median_hotel_rate",
+]
+
+SEGMENT_OVERVIEW_SQL = f"""WITH {_LABELED_FEATURES},
+total AS (SELECT SUM(n) AS t FROM sizes),
+meds AS (SELECT segment, {", ".join(f"quantile_cont({c}::DOUBLE, 0.5) AS {c}" for c in _OVERVIEW)} FROM labeled_features GROUP BY segment),
+family AS (
+  SELECT segment, {_even("AVG(CASE WHEN has_children THEN 1.0 WHEN NOT has_children THEN 0.0 END) * 100", 2)} AS pct_has_children,
+         {_even("AVG(CASE WHEN married THEN 1.0 WHEN NOT married THEN 0.0 END) * 100", 2)} AS pct_married
+  FROM labeled_features GROUP BY segment
+),
+countries AS (
+  SELECT segment, home_country, COUNT(*) AS k,
+         row_number() OVER (PARTITION BY segment ORDER BY COUNT(*) DESC, home_country) AS r
+  FROM labeled_features WHERE home_country IS NOT NULL GROUP BY segment, home_country
+),
+top_countries AS (
+  SELECT segment, string_agg(home_country || ' (' || k || ')', ', ' ORDER BY r) AS top_home_country
+  FROM countries WHERE r <= 3 GROUP BY segment
+)
+SELECT z.segment, z.n::BIGINT AS segment_size, {_even('100.0 * z.n / t', 2)} AS segment_pct,
+       {", ".join(f"d.{c}" for c in _OVERVIEW)}, f.pct_has_children, f.pct_married,
+       COALESCE(c.top_home_country, '') AS top_home_country
+FROM sizes z CROSS JOIN total LEFT JOIN meds d ON d.segment = z.segment LEFT JOIN family f ON f.segment = z.segment
+LEFT JOIN top_countries c ON c.segment = z.segment"""
+
+
 def labeled_reference_sql() -> dict[str, str]:
     """Report name -> SQL over the sources plus a ``segments`` table of labels."""
     return {
@@ -984,4 +1017,5 @@ def labeled_reference_sql() -> dict[str, str]:
         "segment_inertia": SEGMENT_INERTIA_SQL,
         "silhouette_score": SILHOUETTE_SCORE_SQL,
         "perk_score_table": PERK_SCORE_TABLE_SQL,
+        "segment_overview": SEGMENT_OVERVIEW_SQL,
     }
