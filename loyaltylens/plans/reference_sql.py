@@ -8,6 +8,8 @@ table expressions assembled from the building blocks below.
 
 from __future__ import annotations
 
+from loyaltylens.operators.reports import DEFAULT_RATIONALE, PERK_RATIONALE
+
 # Cohort: scoped rows, per-user counts and the users above seven.
 _COHORT = """
 scoped AS (
@@ -1004,6 +1006,35 @@ FROM sizes z CROSS JOIN total LEFT JOIN meds d ON d.segment = z.segment LEFT JOI
 LEFT JOIN top_countries c ON c.segment = z.segment"""
 
 
+_PERSONA = [
+    "sessions_count", "median_session_duration_sec", "median_page_clicks", "pct_cancellation_sessions",
+    "flight_trips_count", "discount_flight_proportion", "average_flight_discount", "bargain_index", "seats_sum",
+    "checked_bags_sum", "hotel_trips_count", "median_hotel_nights", "median_hotel_rate", "total_hotel_cost_est_usd",
+]
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# The rationale texts are the library's own; the SQL checks sizes, perks and medians.
+_RATIONALE = "CASE " + " ".join(
+    f"WHEN o.top_perk = {_quote(p)} THEN {_quote(t)}" for p, t in PERK_RATIONALE.items()
+) + f" ELSE {_quote(DEFAULT_RATIONALE)} END"
+
+PERSONA_REPORT_SQL = f"""WITH {_LABELED_FEATURES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY share DESC, perk) AS r FROM shares),
+tops AS (
+  SELECT segment, MAX(CASE WHEN r = 1 THEN perk END) AS top_perk, MAX(CASE WHEN r = 1 THEN {_even('share * 100', 1)} END) AS top_perk_pct
+  FROM ranked GROUP BY segment
+),
+meds AS (SELECT segment, {", ".join(f"quantile_cont({c}::DOUBLE, 0.5) AS {c}" for c in _PERSONA)} FROM labeled_features GROUP BY segment),
+total AS (SELECT SUM(n) AS t FROM sizes)
+SELECT z.segment, z.n::BIGINT AS segment_size, {_even('100.0 * z.n / t', 2)} AS segment_pct, o.top_perk, o.top_perk_pct,
+       {", ".join(f"{_even(f'd.{c}', 2)} AS {c}" for c in _PERSONA)}, {_RATIONALE} AS perk_rationale
+FROM sizes z CROSS JOIN total LEFT JOIN tops o ON o.segment = z.segment LEFT JOIN meds d ON d.segment = z.segment"""
+
+
 def labeled_reference_sql() -> dict[str, str]:
     """Report name -> SQL over the sources plus a ``segments`` table of labels."""
     return {
@@ -1018,4 +1049,5 @@ def labeled_reference_sql() -> dict[str, str]:
         "silhouette_score": SILHOUETTE_SCORE_SQL,
         "perk_score_table": PERK_SCORE_TABLE_SQL,
         "segment_overview": SEGMENT_OVERVIEW_SQL,
+        "persona_report": PERSONA_REPORT_SQL,
     }
