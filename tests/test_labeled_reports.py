@@ -9,9 +9,12 @@ labels found by the analysis are written once and read by DuckDB as a
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loyaltylens.plans import perks, segments
+from loyaltylens.plans.perks import SAMPLE_COLUMNS
 from loyaltylens.plans.reference_sql import labeled_reference_sql
+from loyaltylens.plans.stages import Stages
 
 from compare import duck, rows_equal
 
@@ -55,3 +58,21 @@ def test_report_matches_sql_on_same_labels(spark, data_root, tmp_path_factory, f
     assert df.columns == cols
     ok, why = rows_equal([tuple(r) for r in df.collect()], expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sample_per_perk_matches_brute_force(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    users = Stages(spark, data_dir).segmented_users()
+    rows = users.select(*SAMPLE_COLUMNS, F.xxhash64(F.lit(42), F.col("user_id")).alias("h")).collect()
+    by_perk: dict = {}
+    for r in rows:
+        by_perk.setdefault(r["assigned_perk"], []).append(r)
+    expected = []
+    for members in by_perk.values():
+        members.sort(key=lambda r: (r["h"], r["user_id"]))
+        expected += [tuple(r[c] for c in SAMPLE_COLUMNS) for r in members[:5]]
+    got = perks.sample_per_perk(spark, data_dir)
+    assert got.columns == SAMPLE_COLUMNS
+    ok, why = rows_equal([tuple(r) for r in got.collect()], expected)
+    assert ok, why
