@@ -1,9 +1,8 @@
 """Shared stages of the analyses: sources -> cohort -> extract -> cleaned sessions -> features.
 
 Global statistics (winsor bounds, the savings-per-km range, score ranges) act as
-barriers, so the reused intermediates are materialized with a reliable
-checkpoint when the session names a checkpoint folder; otherwise the plans stay
-lazy and are recomputed where reused.
+barriers, so the reused intermediates are materialized in the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,12 +23,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a named written result.
 
     The configured output folder, else a folder under the session's shared
-    checkpoint folder, else under its warehouse folder.
+    checkpoint folder.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-        base = os.path.join(shared, "loyaltylens-output")
+        base = os.path.join(checkpoint_dir(spark), "loyaltylens-output")
     return os.path.join(base, name)
 
 

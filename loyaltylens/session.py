@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses rely on; a cluster may override any of them.
@@ -24,24 +26,42 @@ def build_session(master: str | None = None, app_name: str = "loyaltylens", conf
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if the session has one."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    A session that names none in ``spark.checkpoint.dir`` gets one inside its warehouse
+    folder, which executors share as well.
+    """
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found:
+        found = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
+    return found
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cuts the lineage of a reused intermediate by a reliable checkpoint.
+    """Cuts the lineage of a reused intermediate by a reliable checkpoint in the shared folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Folder names of this process's stored intermediates, by session folder.
+_RUN = f"intermediates-{uuid.uuid4().hex}"
 
-    The data lands in the session's checkpoint folder, which survives the loss of
-    an executor. Without a configured folder the plan is returned unchanged and
-    stays correct, only recomputed where it is reused.
+
+def store(df: DataFrame) -> DataFrame:
+    """Writes a reused intermediate as Parquet in the shared folder and reads it back.
+
+    Unlike a checkpoint, later scans read only the columns and rows they need.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    path = f"{checkpoint_dir(df.sparkSession)}/{_RUN}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Removes what ``store`` wrote in this process, once all results that read it are consumed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/{_RUN}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
