@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,63 +15,62 @@ from loyaltylens.llm.text import read
 
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 20
-PIECE_BYTES = 1 << 16
+REMEMBERED = 1_000_000
 
 # A lone space or line feed between two other characters always starts a new piece of a
-# byte-level vocabulary's own splitting, so cutting before it changes no token.
-_BOUNDARY = re.compile(r"(?<=\S)[ \n](?=\S)")
+# byte-level vocabulary's own splitting, so cutting before it changes no token. Other white
+# space stays inside its piece.
+_PIECE = re.compile(r"(?:\A\s+|[ \n])?\S+(?:(?:\s{2,}|[^\S \n])\S+)*(?:\s+\Z)?|\A\s+\Z")
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _counter(path: str) -> TokenCounter:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(path)
     found.no_truncation()
     found.no_padding()
-    return found
+    return TokenCounter(found)
 
 
-def split_safely(text: str, size: int = PIECE_BYTES) -> Iterator[str]:
-    """Cuts a long text into pieces of about ``size`` characters whose token counts add up.
+def split_safely(text: str) -> list[str]:
+    """The pieces of a text between safe boundaries; their token counts add up to the text's."""
+    return _PIECE.findall(text)
 
-    A stretch without any safe boundary stays whole.
-    """
-    start = 0
-    while len(text) - start > size:
-        cut = _BOUNDARY.search(text, start + size)
-        if not cut:
-            break
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def count_batch(tokenizer, texts: list[str], batch_bytes: int = BATCH_BYTES, piece_bytes: int = PIECE_BYTES) -> list[int]:
-    """Token counts of texts, encoded in batches of about equal size in bytes."""
-    counts = [0] * len(texts)
-    pieces: list[str] = []
-    owners: list[int] = []
-    held = 0
-
-    def flush() -> None:
-        for owner, encoded in zip(owners, tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            counts[owner] += len(encoded)
-        pieces.clear()
-        owners.clear()
-
-    for i, text in enumerate(texts):
-        for piece in split_safely(text, piece_bytes):
-            pieces.append(piece)
-            owners.append(i)
+
+class TokenCounter:
+    """Counts tokens of texts, and remembers the counts of pieces that come again."""
+
+    def __init__(self, tokenizer, batch_bytes: int = BATCH_BYTES, remembered: int = REMEMBERED):
+        self.tokenizer, self.batch_bytes, self.remembered = tokenizer, batch_bytes, remembered
+        self.known: dict[str, int] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes pieces in batches of about equal size in bytes."""
+        batch, held = [], 0
+        for i, piece in enumerate(pieces, 1):
+            batch.append(piece)
             held += len(piece.encode())
-            if held >= batch_bytes:
-                flush()
-                held = 0
-    if pieces:
-        flush()
-    return counts
+            if held >= self.batch_bytes or i == len(pieces):
+                encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+                self.known.update(zip(batch, map(len, encoded), strict=True))
+                batch, held = [], 0
+
+    def counts(self, texts: list[str]) -> list[int]:
+        found, start = [], 0
+        while start < len(texts):
+            if len(self.known) > self.remembered:
+                self.known.clear()
+            parts, held, end = [], 0, start
+            while end < len(texts) and (held < self.batch_bytes or not parts):
+                parts.append(split_safely(texts[end]))
+                held += len(texts[end])
+                end += 1
+            self._learn(set().union(*parts).difference(self.known))
+            found += [sum(map(self.known.__getitem__, p)) for p in parts]
+            start = end
+        return found
 
 
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -87,7 +85,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     @arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-        return pa.array(count_batch(_tokenizer(path), [x or "" for x in texts.to_pylist()]), pa.int64())
+        return pa.array(_counter(path).counts([x or "" for x in texts.to_pylist()]), pa.int64())
 
     return count(text)
 
