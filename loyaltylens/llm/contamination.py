@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from loyaltylens.llm.text import alnum_word_spans, alnum_words, read, utf8_list
+from loyaltylens.llm.text import alnum_word_spans, alnum_words, pack, read, unpack, utf8_list
 from loyaltylens.session import materialize
 
 WINDOW = 10
@@ -230,22 +230,12 @@ def remove_passages(
     Documents of which such spans cover more than ``max_coverage`` go as a whole. All columns
     stay; ``n_chars``, where there is one, follows the new text. Other texts don't change.
     """
-    row = find_passages(docs.select(F.struct("*").alias("row"), "text"), items, window=window)
+    found = find_passages(pack(docs), items, window=window)
     long = F.filter("found.spans", lambda s: s.end - s.start > max_span_words)
-    row = row.select("row", "text", "found.n_words", long.alias("spans"))
-    row = row.where(span_words(F.col("spans")) <= max_coverage * F.col("n_words"))
-    row = row.withColumn("text", F.when(F.size("spans") > 0, _cut(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
-    return with_text(row, docs.columns, "row", F.col("text"), F.size("spans") > 0)
-
-
-def with_text(df: DataFrame, columns: list[str], row: str, text: Column, changed: Column) -> DataFrame:
-    """The packed ``columns`` with a new text, and ``n_chars`` counted anew where it ``changed``."""
-    new = {"text": text}
-    if "n_chars" in columns:
-        new["n_chars"] = F.when(changed, F.char_length(text).cast(df.schema[row].dataType["n_chars"].dataType)).otherwise(
-            F.col(row)["n_chars"]
-        )
-    return df.select(*[new.get(c, F.col(row)[c]).alias(c) for c in columns])
+    found = found.select("row", "text", "found.n_words", long.alias("spans"))
+    found = found.where(span_words(F.col("spans")) <= max_coverage * F.col("n_words"))
+    cut = F.when(F.size("spans") > 0, _cut(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return unpack(found.select("row", cut.alias("text"), (F.size("spans") > 0).alias("changed")), docs)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

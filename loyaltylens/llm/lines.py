@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltylens.llm.text import read
+from loyaltylens.llm.text import pack, read, unpack
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -68,6 +68,14 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     )
 
 
+def remove_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``docs`` with the same rows and columns, without lines that other documents keep."""
+    packed = pack(docs).withColumn("missing", F.col("text").isNull())
+    found = drop_shared_lines(packed, min_chars, min_documents)
+    text = F.when(~F.col("missing"), F.col("new_text"))
+    return unpack(found.select("row", text.alias("text"), (F.col("n_dropped") > 0).alias("changed")), docs)
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document before and after, and a digest of the text that stays.
 

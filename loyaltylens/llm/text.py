@@ -6,6 +6,7 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bytes that separate alphanumeric words, and the lower-casing of A-Z alone. Every
 # byte of a multi-byte character is above 0x7F and therefore belongs to a word.
@@ -34,3 +35,20 @@ def utf8_list(column: pa.Array) -> list[bytes]:
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all other columns in the struct ``row``, where their names can't clash."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
+
+
+def unpack(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``row`` and a new ``text``.
+
+    ``n_chars``, where ``docs`` has it, is counted anew in rows that are marked as ``changed``.
+    """
+    columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        count = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("changed"), count).otherwise(columns["n_chars"])
+    return changed.select(*[columns[c].alias(c) for c in docs.columns])
