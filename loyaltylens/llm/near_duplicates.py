@@ -4,12 +4,12 @@ Documents with the same set of shingles become one node. Each node's shingles ar
 global order, by how common they are. Two similar sets share one of their rarest shingles, so
 only nodes that do are compared:
 
-1. Each node is compared with one other node per group, and what links forms components.
-   A large group of near copies is settled here with about one comparison a node.
+1. Each node is compared with one other node, that which shares the most, and what links forms
+   components. A large group of near copies is settled here by its most typical member.
 2. Only pairs from different components that still share a rare shingle are left to compare.
 
-Nodes carry a signature of 64 small counters, which bounds the similarity from above and
-rules out almost all pairs before any set is fetched. What remains is compared in a prefix
+Nodes carry signatures of fixed size, which bound the similarity from above and rule out
+almost all pairs before any set is fetched. What remains is compared in a prefix
 tree of the ordered sets: sets that begin alike share one partial overlap, and a subtree is
 left out as soon as what remains can't reach the similarity asked for.
 """
@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Sizes of what is broadcast or held by each task. They are fixed for any amount of data, and
 # affect speed only.
-SKETCH_BITS = 24
+SKETCH_BITS = 25
 SLICES = 256
 FILTER_BITS = 24
 TREE_SETS = 512
@@ -53,6 +53,12 @@ def _signature(shingles: np.ndarray) -> bytes:
     return np.bincount((shingles & np.uint64(63)).astype(np.int64), minlength=64).astype(np.uint8).tobytes()
 
 
+def _parities(shingles: np.ndarray) -> list[int]:
+    """Whether an odd number of shingles falls in each of 256 classes, as four 64-bit numbers."""
+    odd = np.bincount((shingles >> np.uint64(8) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
@@ -66,10 +72,11 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
     width = (1 << SKETCH_BITS) // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
+        counts = np.zeros(1 << SKETCH_BITS, np.uint8)  # a task's own counts stop at 255
         for batch in batches:
             for data in utf8_list(batch.column(0)):
-                counts[(shingle_set(data, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] += np.uint32(1)
+                place = (shingle_set(data, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                counts[place] += counts[place] < 255
         for i in range(SLICES):
             part = counts[i * width : (i + 1) * width]
             if part.any():
@@ -80,7 +87,7 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for i, part in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
                 sums.setdefault(i, np.zeros(width, np.uint64))
-                sums[i] += np.frombuffer(zlib.decompress(part), np.uint32)
+                sums[i] += np.frombuffer(zlib.decompress(part), np.uint8)
         for i, total in sums.items():
             level = np.minimum(np.round(8 * np.log2(total + 1.0)), 255).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [zlib.compress(level.tobytes(), 1)]})
@@ -94,21 +101,24 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _nodes(text: Column, size: int, percent: int, commonness: Broadcast) -> Column:
-    """A text's node id, number of shingles, signature, and shingles rare enough to be looked up."""
+    """A text's node id, number of shingles, signatures, and shingles rare enough to be looked up."""
 
-    @arrow_udf("struct<node:bigint,n:bigint,signature:binary,rare:array<bigint>>")
+    @arrow_udf("struct<node:bigint,n:bigint,signature:binary,parities:array<bigint>,rare:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        ids, counts, signatures, rare = [], [], [], []
+        ids, counts, signatures, parities, rare = [], [], [], [], []
         for data in utf8_list(texts):
             found = shingle_set(data, size)
             n = len(found)
             ids.append(_node(found) if n else None)
             counts.append(n)
             signatures.append(_signature(found))
+            parities.append(_parities(found))
             # Of any n shingles, so many can be missing in a similar set, and one more can't.
             rare.append(_order(found, commonness.value)[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
-        columns = [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(signatures, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, names=["node", "n", "signature", "rare"])
+        longs = pa.list_(pa.int64())
+        columns = [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(signatures, pa.binary())]
+        columns += [pa.array(parities, longs), pa.array(rare, longs)]
+        return pa.StructArray.from_arrays(columns, names=["node", "n", "signature", "parities", "rare"])
 
     return describe(text)
 
@@ -147,6 +157,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, size: int, commonness: Broadcast)
     needed = texts.sparkSession.sparkContext.broadcast(_needed_filter(nodes))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()  # copies within a task give one set
         for batch in batches:
             ids, sets = [], []
             for data in utf8_list(batch.column(0)):
@@ -154,13 +165,14 @@ def _sets(texts: DataFrame, nodes: DataFrame, size: int, commonness: Broadcast)
                 if len(found):
                     node = _node(found)
                     place = node % (1 << FILTER_BITS)
-                    if needed.value[place >> 3] >> (place & 7) & 1:
+                    if node not in done and needed.value[place >> 3] >> (place & 7) & 1:
+                        done.add(node)
                         ids.append(node)
                         sets.append(_order(found, commonness.value)[::-1].view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    built = texts.mapInArrow(build, "node bigint, shingles array<bigint>")
-    return built.join(nodes.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    built = texts.mapInArrow(build, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
+    return built.join(nodes.select("node").distinct(), "node", "left_semi")
 
 
 def overlapping(probe: list[int], sets: list[tuple[int, list[int]]], percent: int) -> list[int]:
@@ -228,9 +240,14 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
     rows = store(described.select("doc_id", "text_hash", "d.*"))
 
     nodes = rows.where("n > 0").select("node", "n", "signature").dropDuplicates(["node"])
-    looked_up = rows.select("node", F.explode("rare").alias("shingle")).distinct()
-    groups = looked_up.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    shared = store(looked_up.join(groups, "shingle"))
+    looked_up = rows.select("node", F.explode("rare").alias("shingle"))
+    met = looked_up.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = store(looked_up.join(met.select("shingle"), "shingle").distinct())
+    shares = shared.groupBy("node").agg(F.count("*").alias("shares"))
+    groups = shared.join(shares, "node").groupBy("shingle").agg(
+        F.count("*").alias("size"), F.max(F.struct("shares", "node")).alias("typical")
+    )
+    shared = store(shared.join(groups.select("shingle", "size", F.col("typical.node").alias("hub")), "shingle"))
 
     def possible(pairs: DataFrame) -> DataFrame:
         one, other = (nodes.select(*[F.col(c).alias(f"{c}_{x}") for c in nodes.columns]) for x in "ab")
@@ -244,7 +261,8 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
 
     stars = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     likely = store(possible(stars))
-    links = linked(likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    best = likely.join(shares.withColumnRenamed("node", "a"), "a").groupBy("b").agg(F.max(F.struct("shares", "a")).alias("hub"))
+    links = linked(best.select("hub.a", "b"))
     settled = connected_components(links)
 
     def apart(pairs: DataFrame) -> DataFrame:
@@ -257,13 +275,42 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
     member = shared.where("size > 2").join(settled, "node", "left")
     member = member.select("shingle", "node", F.coalesce("root", "node").alias("root"))
     mixed = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    member = store(member.join(mixed.select("shingle"), "shingle", "left_semi"))
-    one, other = (member.select("shingle", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    crossing = one.join(other, "shingle").where("root_a < root_b").select("a", "b").distinct()
+    parities = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), *[F.first(F.col("parities")[i]).alias(f"p{i}") for i in range(4)])
+    member = store(member.join(mixed.select("shingle"), "shingle", "left_semi").join(parities, "node"))
+    one, other = (member.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in member.columns[2:]], F.col("node").alias(x)) for x in "ab")
+    odd = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(4)), F.lit(0))
+    total = F.col("n_a") + F.col("n_b")
+    near = 2 * percent * total <= (100 + percent) * (total - odd)
+    same = one["shingle"] == other["shingle"]
+    crossing = one.join(other, same & (F.col("root_a") < F.col("root_b")) & near).select("a", "b").distinct()
     more = linked(apart(likely).union(possible(crossing)).distinct())
     return rows, connected_components(links.union(more))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of linked documents: that with the smallest id.
+
+    Rows without an id go before others, and equal rows leave one. Texts without words all stay.
+    """
+    rows, roots = link_sets(docs.select("doc_id", "text"), size, percent)
+    placed = rows.join(roots, "node", "left").select("doc_id", "text_hash", F.coalesce("root", "node").alias("root"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = placed.where("root is not null").groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("rows"))
+    kept = store(kept.where("rows > 1").select("root", "kept.doc_id", "kept.text_hash"))
+    gone = placed.join(kept.select("root", F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")), "root")
+    stays = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    gone = gone.where(~stays).select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
+    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash"))
+    left = row.join(gone, same, "left_anti")
+    worded = placed.where("root is not null")
+    if not worded.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        # Equal rows can't be told apart by a join. Texts without words keep theirs.
+        words = F.col("row.text").rlike("[^ \\t-\\r]")
+        left = left.where(words).dropDuplicates(["doc_id", "text_hash"]).union(left.where(~F.coalesce(words, F.lit(False))))
+    return left.select("row.*")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct four-word shingles of every document, and the smallest id it is linked with.
 
