@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Feature set A: discount, hotel, session and baggage behaviour.
@@ -48,7 +48,9 @@ FEATURE_SETS = {"A": FEATURE_SET_A, "B": FEATURE_SET_B}
 # only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_SEED_SAMPLE = 20_000
+# Rounds of seeding over all rows, and points proposed per round for each centre asked for.
+SEED_ROUNDS = 4
+SEED_OVERSAMPLING = 3
 DEFAULT_MAX_ANCHORS = 4_096
 # Rows per distance block inside a task: anchors x rows doubles stay small.
 ROW_CHUNK = 1_024
@@ -113,11 +115,11 @@ class KMeansRun:
     converged: bool = False
 
 
-def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding on an in-memory sample."""
+def _kmeans_pp(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ seeding on weighted points in memory."""
     n = len(sample)
-    centers = [sample[rng.integers(n)]]
-    d2 = ((sample - centers[0]) ** 2).sum(1)
+    centers = [sample[rng.choice(n, p=weights / weights.sum())]]
+    d2 = ((sample - centers[0]) ** 2).sum(1) * weights
     trials = 2 + int(np.log(k))
     for _ in range(1, k):
         total = d2.sum()
@@ -125,7 +127,7 @@ def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
         cand = rng.choice(n, size=trials, p=probs)
         best, best_d2, best_pot = None, None, np.inf
         for c in cand:
-            nd2 = np.minimum(d2, ((sample - sample[c]) ** 2).sum(1))
+            nd2 = np.minimum(d2, ((sample - sample[c]) ** 2).sum(1) * weights)
             pot = nd2.sum()
             if pot < best_pot:
                 best, best_d2, best_pot = c, nd2, pot
@@ -213,30 +215,63 @@ def fit_kmeans_runs(
     return runs
 
 
+def _propose(specs: list[tuple[list[int], int, np.ndarray]], all_cols: list[str], salt: int):
+    """Per task and run, the rows drawn with a chance that grows with their distance to known points."""
+
+    def fn(batches):
+        best = [[] for _ in specs]
+        for pdf in batches:
+            xa, h = pdf[all_cols].to_numpy(dtype=float), pdf["__h"].to_numpy().astype(np.uint64)
+            for i, (idx, size, known) in enumerate(specs):
+                far = _nearest(xa[:, idx], known[:, idx])[1] if len(known) else np.ones(len(xa))
+                u = np.random.Generator(np.random.PCG64([salt, i])).integers(1, 2**63, 1, np.uint64) | np.uint64(1)
+                mixed = (h ^ (h >> np.uint64(31))) * u
+                draw = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(11)) / 2.0**53
+                with np.errstate(divide="ignore"):
+                    order = np.where(far > 1e-12, -np.log(draw + 1e-300) / far, np.inf)
+                taken = np.argsort(order, kind="stable")[:size]
+                best[i] += [(i, float(order[t]), *xa[t].tolist()) for t in taken if np.isfinite(order[t])]
+                best[i] = sorted(best[i])[:size]
+        yield pd.DataFrame([r for rows in best for r in rows], columns=["run", "order", *[f"x{j}" for j in range(len(all_cols))]])
+
+    return fn
+
+
 def seed_runs(
-    x: DataFrame,
-    settings: Sequence[tuple[list[str], int, int]],
-    n_init: int,
-    key: str = "user_id",
-    sample_size: int = DEFAULT_SEED_SAMPLE,
+    x: DataFrame, settings: Sequence[tuple[list[str], int, int]], n_init: int, key: str = "user_id"
 ) -> list[KMeansRun]:
-    """k-means++ starting centres for ``n_init`` restarts of every (cols, k, seed) setting.
+    """Starting centres for ``n_init`` restarts of every (cols, k, seed) setting, from all rows.
 
-    The seeding sample is the ``sample_size`` rows with the smallest key hash, a
-    bounded top-k; with fewer rows it is the whole table.
+    Each round draws a few points per run from the whole table, likelier the farther they lie
+    from those drawn before (as in k-means||), so small remote clusters are found at any size.
+    The points, weighted by how many rows are nearest to them, then go through k-means++.
+    Only these points reach the driver; their number depends on k alone.
     """
     all_cols = sorted({c for cols, _, _ in settings for c in cols})
-    sample = (
-        x.select(key, *all_cols).orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(sample_size).toPandas()
-    )
-    runs = []
-    for cols, k, seed in settings:
-        pts = sample[cols].to_numpy(dtype=float)
-        k_eff = min(k, len(pts))
-        for i in range(n_init):
-            rng = np.random.default_rng([seed, i])
-            runs.append(KMeansRun(list(cols), k, seed, _kmeans_pp(pts, k_eff, rng)))
-    return runs
+    plans = [(list(cols), k, seed, i) for cols, k, seed in settings for i in range(n_init)]
+    data = x.select(F.xxhash64(F.col(key)).alias("__h"), *[F.col(c).cast("double").alias(c) for c in all_cols])
+    known = [np.zeros((0, len(all_cols))) for _ in plans]
+    schema = "run int, order double, " + ", ".join(f"x{j} double" for j in range(len(all_cols)))
+    index = [[all_cols.index(c) for c in cols] for cols, _, _, _ in plans]
+    first = Window.partitionBy("run").orderBy("order", *[f"x{j}" for j in range(len(all_cols))])
+    for round_ in range(SEED_ROUNDS):
+        salt = hash((round_, *[p[2] for p in plans], n_init)) & 0xFFFFFFFF
+        specs = [(idx, SEED_OVERSAMPLING * p[1], old) for idx, p, old in zip(index, plans, known)]
+        drawn = data.mapInPandas(_propose(specs, all_cols, salt), schema).withColumn("__r", F.row_number().over(first))
+        for row in drawn.where(F.col("__r") <= SEED_OVERSAMPLING * max(p[1] for p in plans)).orderBy("run", "__r").collect():
+            if row["__r"] <= specs[row["run"]][1]:
+                known[row["run"]] = np.vstack([known[row["run"]], row[2:-1]])
+    near = [KMeansRun(cols, k, seed, old[:, idx]) for (cols, k, seed, _), old, idx in zip(plans, known, index)]
+    dim = max(map(len, index))
+    schema = "run int, cluster int, n long, sse double, " + ", ".join(f"s{j} double" for j in range(dim))
+    counts = data.mapInPandas(_lloyd_partials(near, all_cols, dim), schema).groupBy("run", "cluster").agg(F.sum("n").alias("n"))
+    weights = [np.zeros(len(r.centers)) for r in near]
+    for row in counts.collect():
+        weights[row["run"]][row["cluster"]] = row["n"]
+    for r, w, (_, k, seed, i) in zip(near, weights, plans):
+        distinct = len(np.unique(r.centers, axis=0))
+        r.centers = _kmeans_pp(r.centers, np.maximum(w, 1e-9), min(k, distinct), np.random.default_rng([seed, i]))
+    return near
 
 
 def best_runs(runs: list[KMeansRun]) -> dict[tuple, KMeansRun]:
