@@ -55,9 +55,10 @@ def parse_double(c: str | Column) -> Column:
 
 
 def parse_long(c: str | Column) -> Column:
-    """Parses a whole number, accepting a zero fraction ('12.0' is 12)."""
-    d = parse_double(c)
-    return F.when(d == F.floor(d), F.floor(d).cast("long"))
+    """Parses a whole number, accepting a zero fraction ('12.0' is 12), exactly for every long."""
+    t, d = strip_text(c), parse_double(c)
+    plain = F.regexp_replace(t, r"\.0*$", "").try_cast("long")
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), plain).when(d == F.floor(d), d.try_cast("long"))
 
 
 def parse_timestamp(c: str | Column) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import interpolate
+from loyaltylens.session import store
 
 DEFAULT_HOT_ROWS = 4_000_000
 # Session setting overriding the row count above which a group takes the narrowing path.
@@ -151,7 +152,7 @@ def _hot_groups(
             lo_rank.alias(_B),
             F.col("k." + _CM).alias(_CM),
         )
-        chosen = chosen.checkpoint(eager=True) if _has_checkpoint_dir(vc) else chosen.cache()
+        chosen = store(chosen)
         widest = chosen.agg(F.max(_CM)).first()[0] or 0
         link = chosen.select(*keys, _TO, _C, _T)
         jcond = _null_safe_on("g", "l", keys) & F.col("g." + _T).eqNullSafe(F.col("l." + _TO)) & (
@@ -189,13 +190,6 @@ def _hot_groups(
     )
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    try:
-        return bool(df.sparkSession.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def grouped_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -52,9 +52,9 @@ def active_cohort(scoped: DataFrame, more_than: int = DEFAULT_MORE_THAN) -> Data
     )
 
 
-def cohort_sessions(scoped: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Scoped rows of cohort users (a semi join; adaptive execution broadcasts a small cohort)."""
-    return scoped.join(cohort.select("user_id"), "user_id", "left_semi")
+def cohort_sessions(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Rows of cohort users (a semi join; adaptive execution broadcasts a small cohort)."""
+    return rows.join(cohort.select("user_id"), "user_id", "left_semi")
 
 
 def cohort_size_stats(cohort: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def cohort_cancellation_share(scoped: DataFrame, more_than: int = DEFAULT_MORE_T
     """Cancelling sessions and users of the cohort, as counts and pct."""
     act = user_activity(scoped).where(F.col("session_count") > more_than)
     agg = act.agg(
-        F.sum("session_count").alias("cohort_sessions"),
-        F.sum("cancellation_sessions").alias("cancellation_sessions"),
+        F.coalesce(F.sum("session_count"), F.lit(0)).alias("cohort_sessions"),
+        F.coalesce(F.sum("cancellation_sessions"), F.lit(0)).alias("cancellation_sessions"),
         F.count(F.lit(1)).alias("cohort_users"),
         F.count_if(F.col("cancellation_sessions") > 0).alias("users_with_any_cancellation"),
     )

@@ -36,23 +36,23 @@ PERSONA_FEATURES = [
 
 # Features of the compact persona table and their short names.
 COMPACT_FEATURES = {
-    "sessions_count": "sessions",
-    "median_session_duration_sec": "session_sec",
+    "median_session_duration_sec": "session_dur_med_s",
+    "median_page_clicks": "clicks_med",
     "pct_cancellation_sessions": "cancel_pct",
-    "flight_trips_count": "flights",
     "discount_flight_proportion": "disc_flight_pct",
-    "bargain_index": "bargain",
-    "checked_bags_sum": "bags",
-    "hotel_trips_count": "hotels",
-    "median_hotel_nights": "hotel_nights",
-    "median_hotel_rate": "hotel_rate",
+    "average_flight_discount": "disc_avg",
+    "bargain_index": "bargain_idx",
+    "hotel_trips_count": "hotel_trips",
+    "median_hotel_rate": "hotel_rate_med",
+    "seats_sum": "seats_sum",
+    "checked_bags_sum": "bags_sum",
 }
 
 # Features of the segment fingerprint.
 FINGERPRINT_FEATURES = [
-    "sessions_count", "median_session_duration_sec", "pct_cancellation_sessions", "flight_trips_count",
-    "discount_flight_proportion", "average_flight_discount", "bargain_index", "seats_sum", "checked_bags_sum",
-    "hotel_trips_count", "median_hotel_nights", "median_hotel_rate",
+    "discount_flight_proportion", "average_flight_discount", "bargain_index", "pct_cancellation_sessions",
+    "median_session_duration_sec", "median_page_clicks", "hotel_trips_count", "median_hotel_nights",
+    "median_hotel_rate", "total_hotel_cost_est_usd", "seats_sum", "checked_bags_sum",
 ]
 
 # Short rationale per dominant perk in the persona table.

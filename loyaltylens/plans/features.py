@@ -42,7 +42,7 @@ def user_hotel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_static_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort user's profile attributes on one row."""
-    return ops.user_static(Stages(spark, data_dir).extract())
+    return ops.user_static(Stages(spark, data_dir, single_pass=True).extract())
 
 
 def trip_distance_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,12 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip features of every user, zero-filled where the user has no flights or no hotel stays."""
+    columns = [*ops.FLIGHT_ZERO_FILL, *ops.HOTEL_ZERO_FILL, "flight_trips_count", "hotel_trips_count"]
+    return Stages(spark, data_dir).user_features().select("user_id", *dict.fromkeys(columns))
+
+
+def feature_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per feature column before and after the imputation rules."""
     st = Stages(spark, data_dir)
     before_cols = ops.FLIGHT_ZERO_FILL + ops.HOTEL_ZERO_FILL + ["flight_trips_count", "hotel_trips_count"]

@@ -66,8 +66,9 @@ def perk_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, segment, ungated perk and the five ungated scores side by side; also written."""
     st = Stages(spark, data_dir)
     t = st.perks().join(st.segments(), "user_id", "left").select("user_id", "segment", "assigned_perk", *PERK_ORDER)
-    t.write.mode("overwrite").parquet(output_dir(spark, "perk_score_table"))
-    return t
+    path = output_dir(spark, "perk_score_table")
+    t.write.mode("overwrite").parquet(path)
+    return spark.read.schema(t.schema).parquet(path)
 
 
 def sample_per_perk(spark: SparkSession, data_dir: str) -> DataFrame:

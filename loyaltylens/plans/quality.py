@@ -35,8 +35,13 @@ def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.join(other, key, "left_anti").agg(F.count(F.lit(1)).alias("orphan_refs"))
 
     users_keys = src.users.select("user_id").distinct()
+    # Counted per user first, so that a user with very many sessions is one row in the join.
+    per_user = src.sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
+    orphan_sessions = per_user.join(users_keys, "user_id", "left_anti").agg(
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("orphan_refs")
+    )
     parts = [
-        report("sessions", src.sessions, "session_id", orphan_count(src.sessions.select("user_id"), users_keys, "user_id")),
+        report("sessions", src.sessions, "session_id", orphan_sessions),
         report("users", src.users, "user_id", spark.range(1).select(F.lit(0).cast("long").alias("orphan_refs"))),
         report("flights", src.flights, "trip_id", orphan_count(src.flights.select("trip_id"), trip_ids, "trip_id")),
         report("hotels", src.hotels, "trip_id", orphan_count(src.hotels.select("trip_id"), trip_ids, "trip_id")),
@@ -88,12 +93,12 @@ def nights_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nights_repair_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous nights among cohort sessions before repair, fixed and remaining."""
-    return q.nights_repair_qc(Stages(spark, data_dir).repaired())
+    return q.nights_repair_qc(Stages(spark, data_dir, single_pass=True).repaired())
 
 
 def session_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract row: booked flight without fare, booked hotel without rate, low clicks."""
-    return Stages(spark, data_dir).repaired().select(
+    return Stages(spark, data_dir, single_pass=True).repaired().select(
         "session_id", "flight_price_missing_when_booked", "hotel_price_missing_when_booked", "low_click_session"
     )
 
@@ -121,14 +126,14 @@ def outlier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_nights_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, zero and negative recorded hotel nights among cohort sessions."""
-    return q.hotel_nights_qc(Stages(spark, data_dir).extract())
+    return q.hotel_nights_qc(Stages(spark, data_dir, single_pass=True).extract())
 
 
 def booking_price_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked flights without fare and booked hotels without rate among cohort sessions."""
-    return q.booking_price_qc(Stages(spark, data_dir).extract())
+    return q.booking_price_qc(Stages(spark, data_dir, single_pass=True).extract())
 
 
 def page_clicks_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum clicks and the share of cohort sessions with fewer than two."""
-    return q.page_clicks_qc(Stages(spark, data_dir).extract())
+    return q.page_clicks_qc(Stages(spark, data_dir, single_pass=True).extract())

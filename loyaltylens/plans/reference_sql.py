@@ -504,7 +504,7 @@ def _imputed(c: str) -> str:
     return f"CASE WHEN COALESCE({gate}, 0) = 0 THEN COALESCE({c}, 0) ELSE {c} END AS {c}"
 
 
-USER_FEATURE_IMPUTATION_SQL = f"""WITH {_TRIPS},
+FEATURE_MISSING_COUNTS_SQL = f"""WITH {_TRIPS},
 before AS (
   SELECT c.user_id, r.discount_flight_proportion, r.average_flight_discount, r.ads AS ADS_per_km,
          r.scaled_ads AS scaled_ADS_per_km,
@@ -684,7 +684,7 @@ def _core_sql() -> dict[str, str]:
         "user_static_attributes": USER_STATIC_ATTRIBUTES_SQL,
         "trip_rollup": TRIP_ROLLUP_SQL,
         "cleaned_session_table": CLEANED_SESSION_TABLE_SQL,
-        "user_feature_imputation": USER_FEATURE_IMPUTATION_SQL,
+        "feature_missing_counts": FEATURE_MISSING_COUNTS_SQL,
         "minmax_scale": MINMAX_SCALE_SQL,
         "user_feature_table": USER_FEATURE_TABLE_SQL,
         "standard_scale": STANDARD_SCALE_SQL,
@@ -896,16 +896,16 @@ FROM sizes z JOIN best m ON m.segment = z.segment CROSS JOIN total"""
 
 
 _FINGERPRINT = [
-    "sessions_count", "median_session_duration_sec", "pct_cancellation_sessions", "flight_trips_count",
-    "discount_flight_proportion", "average_flight_discount", "bargain_index", "seats_sum", "checked_bags_sum",
-    "hotel_trips_count", "median_hotel_nights", "median_hotel_rate",
+    "discount_flight_proportion", "average_flight_discount", "bargain_index", "pct_cancellation_sessions",
+    "median_session_duration_sec", "median_page_clicks", "hotel_trips_count", "median_hotel_nights",
+    "median_hotel_rate", "total_hotel_cost_est_usd", "seats_sum", "checked_bags_sum",
 ]
 # Feature -> short name in the compact persona table.
 _COMPACT = {
-    "sessions_count": "sessions", "median_session_duration_sec": "session_sec", "pct_cancellation_sessions": "cancel_pct",
-    "flight_trips_count": "flights", "discount_flight_proportion": "disc_flight_pct", "bargain_index": "bargain",
-    "checked_bags_sum": "bags", "hotel_trips_count": "hotels", "median_hotel_nights": "hotel_nights",
-    "median_hotel_rate": "hotel_rate",
+    "median_session_duration_sec": "session_dur_med_s", "median_page_clicks": "clicks_med",
+    "pct_cancellation_sessions": "cancel_pct", "discount_flight_proportion": "disc_flight_pct",
+    "average_flight_discount": "disc_avg", "bargain_index": "bargain_idx", "hotel_trips_count": "hotel_trips",
+    "median_hotel_rate": "hotel_rate_med", "seats_sum": "seats_sum", "checked_bags_sum": "bags_sum",
 }
 
 _LABELED_FEATURES = _LABELED + _FEATURE_CTES + """,

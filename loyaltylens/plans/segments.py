@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loyaltylens.operators import reports, segmentation as seg
 from loyaltylens.operators.scoring import PERK_ORDER
 from loyaltylens.plans.stages import Stages, output_dir
+from loyaltylens.session import store
 from loyaltylens.sources.csv import csv_sink, csv_source
 
 SIZES_SCHEMA = "segment string, users bigint, pct double"
@@ -189,5 +190,6 @@ def persona_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def persona_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment persona: size, share, top final perk, fourteen medians and a rationale; also written."""
     t = reports.persona_table(Stages(spark, data_dir).segmented_users(), "segment", "assigned_perk_final", PERK_ORDER)
+    t = store(t)  # a few rows, computed once for both uses
     csv_sink(t, output_dir(spark, "persona_table"))
-    return t
+    return t.orderBy("segment")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loyaltylens.operators import cleaning, cohort, extract, features, scoring, segmentation
-from loyaltylens.session import checkpoint_dir, materialize
+from loyaltylens.session import checkpoint_dir, store
 from loyaltylens.sources.tables import Sources, scan_tables
 
 OUTPUT_DIR_CONF = "spark.loyaltylens.outputDir"
@@ -39,6 +39,8 @@ class Stages:
     data_dir: str
     since: str = cohort.DEFAULT_CUTOFF
     more_than: int = cohort.DEFAULT_MORE_THAN
+    # A report that reads the extract once doesn't store it.
+    single_pass: bool = False
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
@@ -53,7 +55,7 @@ class Stages:
     def _memo(self, key, build, keep=False):
         if key not in self._cache:
             df = build()
-            self._cache[key] = materialize(df) if keep else df
+            self._cache[key] = store(df) if keep else df
         return self._cache[key]
 
     def scoped(self) -> DataFrame:
@@ -64,10 +66,12 @@ class Stages:
 
     def extract(self) -> DataFrame:
         def build():
-            rows = cohort.cohort_sessions(self.scoped(), self.cohort())
-            return extract.session_extract(rows, self.src.users, self.src.flights, self.src.hotels)
+            # Cohort and users meet at one row per user. The sessions then join once, and
+            # adaptive execution can split a user who has very many of them.
+            users = store(cohort.cohort_sessions(self.src.users, self.cohort()))
+            return extract.session_extract(self.scoped(), users, self.src.flights, self.src.hotels)
 
-        return self._memo("extract", build, keep=True)
+        return self._memo("extract", build, keep=not self.single_pass)
 
     def repaired(self) -> DataFrame:
         return self._memo("repaired", lambda: cleaning.quality_flags(cleaning.repair_nights(self.extract())))

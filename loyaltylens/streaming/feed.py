@@ -24,6 +24,7 @@ from loyaltylens.functions.columns import (
 )
 from loyaltylens.operators import cohort as cohort_ops
 from loyaltylens.plans.stages import output_dir
+from loyaltylens.session import store
 from loyaltylens.sources.schemas import SESSION_FEED, SESSIONS
 from loyaltylens.sources.tables import read_table, table_path
 
@@ -109,39 +110,14 @@ def upsert_sessions(base: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return kept.select(*SESSION_COLUMNS).unionByName(newest.select(*SESSION_COLUMNS))
 
 
-def _latest_version(spark: SparkSession, store: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
-
-
 def feed_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the valid feed into the stored sessions table by session_id and returns the new table.
+    """The sessions table merged with the valid feed by session_id, written and read back.
 
-    The store keeps numbered versions; an upsert reads the latest complete one
-    and writes the next, so a failed write never damages the current table and
-    repeating the merge gives the same rows.
+    Both tables are read anew each time, so new sessions are found and repeating the merge
+    changes nothing. Each run writes a folder of its own; a failed one damages no other.
     """
-    store = os.path.join(_run_dir(spark, "feed_upsert_sessions", data_dir), "sessions_store")
-    latest = _latest_version(spark, store)
-    if latest is None:
-        current = read_table(spark, data_dir, "sessions")
-        nxt = 0
-    else:
-        current = spark.read.parquet(os.path.join(store, f"version={latest}"))
-        nxt = latest + 1
-    merged = upsert_sessions(current, valid_feed(parse_feed(read_feed(spark, data_dir))))
-    target = os.path.join(store, f"version={nxt}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*SESSION_COLUMNS)
+    current = read_table(spark, data_dir, "sessions")
+    return store(upsert_sessions(current, valid_feed(parse_feed(read_feed(spark, data_dir)))))
 
 
 def batch_counts(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import haversine_km, normalize_bool, parse_double, parse_long, parse_timestamp
 from loyaltylens.operators import cleaning, cohort, features, reports, scoring, segmentation
+from loyaltylens.sources import csv
 from loyaltylens.sources.schemas import SESSIONS
 
 T0 = dt.datetime(2023, 1, 4)
@@ -238,3 +239,33 @@ def test_batched_silhouettes_equal_single_ones(spark):
         labels = segmentation.assign_segments(df, run)
         single = segmentation.silhouette(df.join(labels, "user_id"), run.cols, "segment").first().silhouette
         assert got == pytest.approx(single, abs=1e-9)
+
+
+def test_seeding_finds_a_small_cluster_among_many_rows(spark):
+    """A cluster of 12 in 30,000 rows gets a centre of its own."""
+    far = F.col("id") % 2500 == 17
+    df = spark.range(30_000).select(
+        F.col("id").alias("user_id"),
+        F.when(far, 60.0).otherwise((F.col("id") % 2) * 8.0).alias("x") + F.rand(1),
+        F.when(far, -40.0).otherwise(0.0).alias("y") + F.rand(2),
+    ).toDF("user_id", "x", "y")
+    labels, _ = segmentation.kmeans_segments(df, ["x", "y"], 3, 0, 2)
+    sizes = sorted(r["count"] for r in labels.groupBy("segment").count().collect())
+    assert sizes[0] == 12
+
+
+def test_persona_and_fingerprint_columns():
+    assert list(reports.COMPACT_FEATURES.values()) == [
+        "session_dur_med_s", "clicks_med", "cancel_pct", "disc_flight_pct", "disc_avg", "bargain_idx", "hotel_trips",
+        "hotel_rate_med", "seats_sum", "bags_sum",
+    ]
+    assert {"median_page_clicks", "total_hotel_cost_est_usd"} <= set(reports.FINGERPRINT_FEATURES)
+    assert not {"sessions_count", "flight_trips_count"} & set(reports.FINGERPRINT_FEATURES)
+
+
+def test_large_whole_numbers_and_empty_text_survive(spark, tmp_path):
+    df = spark.createDataFrame([("9007199254740993",), (" 12.0",), ("12.5",), ("-7.",)], "t string")
+    assert [r[0] for r in df.select(parse_long("t")).collect()] == [9007199254740993, 12, None, -7]
+    rows = [("a", ""), ("b", None), ("c", 'x,"y"\n')]
+    csv.csv_sink(spark.createDataFrame(rows, "k string, v string"), f"{tmp_path}/report")
+    assert sorted(map(tuple, csv.csv_source(spark, f"{tmp_path}/report", spark.createDataFrame(rows, "k string, v string").schema).collect())) == rows

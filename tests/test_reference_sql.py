@@ -39,7 +39,7 @@ ANALYSES = {
     "trip_distance_savings": features.trip_distance_savings,
     "trip_rollup": features.trip_rollup,
     "cleaned_session_table": features.cleaned_session_table,
-    "user_feature_imputation": features.user_feature_imputation,
+    "feature_missing_counts": features.feature_missing_counts,
     "minmax_scale": perks.minmax_scale,
     "user_feature_table": features.user_feature_table,
     "standard_scale": segments.standard_scale,
