@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from loyaltylens.llm.text import alnum_word_spans, alnum_words, pack, read, unpack, utf8_list
+from loyaltylens.llm.text import alnum_word_spans, alnum_words, pack, read, unpack, utf8_texts
 from loyaltylens.session import materialize
 
 WINDOW = 10
@@ -176,7 +176,7 @@ def find_passages(
         def locate(texts: pa.Array, earlier: pa.Array) -> pa.Array:
             automaton = _automaton(shared, window)
             counts, spans, names = [], [], []
-            for data, before in zip(utf8_list(texts), earlier.to_pylist(), strict=True):
+            for data, before in zip(utf8_texts(texts), earlier.to_pylist(), strict=True):
                 words = alnum_words(data)
                 here, owners = automaton.scan(words)
                 if before:

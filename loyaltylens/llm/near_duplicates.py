@@ -29,14 +29,14 @@ from pyspark.sql.functions import arrow_udf
 
 from loyaltylens.llm.components import connected_components
 from loyaltylens.llm.shingles import shingle_set
-from loyaltylens.llm.text import read, utf8_list
+from loyaltylens.llm.text import read, utf8_texts
 from loyaltylens.session import store
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Sizes of what is broadcast or held by each task. They are fixed for any amount of data, and
 # affect speed only.
-SKETCH_BITS = 25
+SKETCH_BITS = 24
 SLICES = 256
 FILTER_BITS = 24
 TREE_SETS = 512
@@ -74,7 +74,7 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint8)  # a task's own counts stop at 255
         for batch in batches:
-            for data in utf8_list(batch.column(0)):
+            for data in utf8_texts(batch.column(0)):
                 place = (shingle_set(data, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
                 counts[place] += counts[place] < 255
         for i in range(SLICES):
@@ -106,7 +106,7 @@ def _nodes(text: Column, size: int, percent: int, commonness: Broadcast) -> Colu
     @arrow_udf("struct<node:bigint,n:bigint,signature:binary,parities:array<bigint>,rare:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
         ids, counts, signatures, parities, rare = [], [], [], [], []
-        for data in utf8_list(texts):
+        for data in utf8_texts(texts):
             found = shingle_set(data, size)
             n = len(found)
             ids.append(_node(found) if n else None)
@@ -160,7 +160,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, size: int, commonness: Broadcast)
         done: set[int] = set()  # copies within a task give one set
         for batch in batches:
             ids, sets = [], []
-            for data in utf8_list(batch.column(0)):
+            for data in utf8_texts(batch.column(0)):
                 found = shingle_set(data, size)
                 if len(found):
                     node = _node(found)

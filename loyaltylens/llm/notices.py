@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from loyaltylens.llm.text import alnum_word_spans, alnum_words, read, utf8_list
+from loyaltylens.llm.text import alnum_word_spans, alnum_words, read, utf8_texts
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def scan_notices(text: Column | str, notices: tuple[Notice, ...] = BASE_NOTICES
     @arrow_udf(f"struct<n_words:bigint,matches:array<{MATCH}>>")
     def scan(texts: pa.Array) -> pa.Array:
         searchers = [_Searcher(n) for n in notices]
-        found = [find_notices(data, searchers) for data in utf8_list(texts)]
+        found = [find_notices(data, searchers) for data in utf8_texts(texts)]
         names = _MATCH_ARROW.names
         matches = [[dict(zip(names, m, strict=True)) for m in ms] for _, ms in found]
         columns = [pa.array([n for n, _ in found], pa.int64()), pa.array(matches, pa.list_(_MATCH_ARROW))]

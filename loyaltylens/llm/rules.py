@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from loyaltylens.llm.text import read, utf8_list
+from loyaltylens.llm.text import read, utf8_texts
 
 MAX_LABELLED = 20_000
 MIN_WORDS = 50
@@ -63,7 +63,7 @@ def text_statistics(text: Column | str) -> Column:
 
     @arrow_udf("struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">")
     def count(texts: pa.Array) -> pa.Array:
-        columns = list(zip(*map(text_counts, utf8_list(texts)), strict=True)) or [()] * len(COUNTS)
+        columns = list(zip(*map(text_counts, utf8_texts(texts)), strict=True)) or [()] * len(COUNTS)
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(COUNTS))
 
     return count(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,25 @@ def alnum_word_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _ALNUM_WORD.finditer(text)]
 
 
-def utf8_list(column: pa.Array) -> list[bytes]:
-    """The texts of one Arrow batch as UTF-8 bytes; a missing text counts as empty."""
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+def utf8_texts(column: pa.Array, rows: int = 256) -> Iterator[bytes]:
+    """The texts of one Arrow batch as UTF-8 bytes, a few at a time; a missing text counts as empty."""
+    for start in range(0, len(column), rows):
+        for text in column.slice(start, rows).cast(pa.binary()).to_pylist():
+            yield text or b""
+    pa.default_memory_pool().release_unused()
+
+
+BATCH_ROWS_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table of the corpus."""
+    """One stored table of the corpus.
+
+    Rows of a corpus are long. A session that keeps Spark's default of 10,000 rows per Arrow
+    batch is set to 1,000, which bounds the memory of Python workers.
+    """
+    if spark.conf.get(BATCH_ROWS_CONF) == "10000":
+        spark.conf.set(BATCH_ROWS_CONF, BATCH_ROWS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
