@@ -15,7 +15,7 @@ from pyspark.sql.functions import arrow_udf
 
 from loyaltylens.llm.rules import ratios, text_statistics
 from loyaltylens.llm.shingles import mix, word_hashes
-from loyaltylens.llm.text import read, utf8_list
+from loyaltylens.llm.text import read, utf8_texts
 
 SAMPLE_DOCUMENTS = 8_000
 FEATURE_BITS = 16
@@ -69,7 +69,7 @@ def fit_trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
                 total = total + np.log(chance / chance.sum())[votes_of_one]
             odds.append(total)
         now = 1 / (1 + np.exp(np.clip(odds[1] - odds[0], -500, 500)))
-        done, good = np.abs(now - good).max() < 1e-9, now
+        done, good = np.abs(now - good).max(initial=0) < 1e-9, now
         if done:
             break
     return good
@@ -116,7 +116,7 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
 
     @arrow_udf("struct<places:array<bigint>,shares:array<double>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        places, shares = zip(*map(features, utf8_list(texts)), strict=True)
+        places, shares = zip(*map(features, utf8_texts(texts)), strict=True)
         columns = [pa.array(places, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))]
         return pa.StructArray.from_arrays(columns, names=["places", "shares"])
 
@@ -134,7 +134,7 @@ def quality_score(text: Column | str, weights: np.ndarray) -> Column:
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         found = []
-        for data in utf8_list(texts):
+        for data in utf8_texts(texts):
             places, shares = features(data)
             odds = weights[places] @ shares + weights[-1]
             found.append(float(1 / (1 + np.exp(-odds))) if len(places) else 0.0)
