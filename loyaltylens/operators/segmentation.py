@@ -7,13 +7,15 @@ assigns its rows to the nearest centre of every run with vectorized NumPy
 them. The driver holds the centres (runs x k x d numbers) and nothing else, so
 240 fits cost as many passes as the longest single fit, not 240 times that.
 
-Seeding is k-means++ on a bounded sample chosen by a hash of the key, as
-MLlib's parallel initializer also reduces its candidates on the driver.
-
-The silhouette uses bounded anchors: distances from at most ``max_anchors``
-hash-chosen users to all users are summed per (anchor, cluster) inside the
-tasks, so no pair of rows is ever materialized. It is exact when every user is
-an anchor, and an unbiased estimate of the mean otherwise.
+Starting centres are drawn from all rows in a few passes (see ``seed_runs``).
+
+There are two silhouettes. ``silhouette`` measures Euclidean distances from at
+most ``max_anchors`` hash-chosen users to all users, summed per (anchor, cluster)
+inside the tasks; it is exact when every user is an anchor, and an unbiased
+estimate of the mean otherwise. ``squared_silhouettes`` takes squared distances,
+whose means follow from each cluster's centroid and spread. It is exact for any
+number of users at linear cost, and scores many models together. Neither ever
+materializes a pair of rows.
 """
 
 from __future__ import annotations
@@ -398,64 +400,57 @@ def silhouette(
     return spark.createDataFrame([(score, len(anc))], "silhouette double, anchors int")
 
 
-def _many_sums(anchors: dict, specs: list, all_cols: list[str]):
-    """Per task and model: distance sums from each anchor to each cluster of that model's labels."""
+def _squared_silhouette_sums(specs: list, all_cols: list[str]):
+    """Per task and model: the summed silhouettes of its rows and their number."""
 
     def fn(batches):
-        acc = [(np.zeros((len(anchors[key]), len(c))), np.zeros(len(c))) for key, _, c in specs]
+        total, rows = np.zeros(len(specs)), 0
         for pdf in batches:
-            xa_all = pdf[all_cols].to_numpy(dtype=float)
-            for lo in range(0, len(xa_all), ROW_CHUNK):
-                xa = xa_all[lo:lo + ROW_CHUNK]
-                dist_cache = {}
-                for (key, idx, c), (dsum, cnt) in zip(specs, acc):
-                    x = xa[:, idx]
-                    if key not in dist_cache:
-                        dist_cache[key] = _distances(anchors[key], x)
-                    d = dist_cache[key]
-                    lab, _ = _nearest(x, c)
-                    for g in range(len(c)):
-                        m = lab == g
-                        if m.any():
-                            dsum[:, g] += d[:, m].sum(1)
-                            cnt[g] += m.sum()
-        rows = []
-        for r, (dsum, cnt) in enumerate(acc):
-            for g in range(dsum.shape[1]):
-                for a in range(dsum.shape[0]):
-                    rows.append((r, a, g, float(dsum[a, g]), int(cnt[g])))
-        yield pd.DataFrame(rows, columns=["run", "anchor", "cluster", "dist", "n"])
+            xa = pdf[all_cols].to_numpy(dtype=float)
+            rows += len(xa)
+            for i, (idx, centers, n, means, spread) in enumerate(specs):
+                x = xa[:, idx]
+                own, _ = _nearest(x, centers)
+                at = np.arange(len(x))
+                # The mean squared distance to a cluster's rows is that to its centroid plus its spread.
+                d = ((x * x).sum(1)[:, None] - 2.0 * x @ means.T + (means * means).sum(1)[None, :]).clip(0.0) + spread
+                inside = d[at, own] * n[own] / np.maximum(n[own] - 1, 1)
+                d[at, own] = np.inf
+                d[:, n == 0] = np.inf
+                outside = d.min(1)
+                larger = np.maximum(inside, outside)
+                total[i] += np.where((n[own] > 1) & (larger > 0), (outside - inside) / np.where(larger > 0, larger, 1.0), 0.0).sum()
+        yield pd.DataFrame({"run": range(len(specs)), "total": total, "n": rows})
 
     return fn
 
 
-def silhouette_many(
-    x: DataFrame, runs: list[KMeansRun], key: str = "user_id", max_anchors: int = DEFAULT_MAX_ANCHORS
-) -> list[float | None]:
-    """Silhouettes of several fitted models in one pass over ``x``, with shared anchors.
+def squared_silhouettes(x: DataFrame, runs: list[KMeansRun]) -> list[float | None]:
+    """Mean silhouette with squared Euclidean distance of several fitted models, over all rows.
 
-    Each task labels its rows by every model's centres and sums anchor distances
-    per (model, anchor, cluster); nothing but those sums leaves the task.
+    One pass finds each cluster's size, centroid and spread, a second one scores the rows.
+    None where a model has fewer than two clusters with rows.
     """
-    all_cols = sorted({c for r in runs for c in r.cols})
-    anc = x.select(key, *all_cols).orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(max_anchors).toPandas()
-    if anc.empty:
-        return [None for _ in runs]
-    anchors = {tuple(r.cols): anc[r.cols].to_numpy(dtype=float) for r in runs}
-    specs = [(tuple(r.cols), [all_cols.index(c) for c in r.cols], r.centers) for r in runs]
-    sums = (
-        x.select(*all_cols)
-        .mapInPandas(_many_sums(anchors, specs, all_cols), "run int, anchor int, cluster int, dist double, n long")
-        .groupBy("run", "anchor", "cluster")
-        .agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
-        .toPandas()
-    )
-    out = []
-    for r_i, r in enumerate(runs):
-        own, _ = _nearest(anchors[tuple(r.cols)], r.centers)
-        part = sums[(sums["run"] == r_i) & (sums["n"] > 0)]
-        out.append(_silhouette_from_sums(part[["anchor", "cluster", "dist", "n"]], own))
-    return out
+    all_cols, dim = sorted({c for r in runs for c in r.cols}), max(len(r.cols) for r in runs)
+    data = x.select(*all_cols)
+    schema = "run int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
+    sums = data.mapInPandas(_lloyd_partials(runs, all_cols, dim), schema).groupBy("run", "cluster")
+    specs = [
+        ([all_cols.index(c) for c in r.cols], r.centers, np.zeros(len(r.centers)), r.centers.copy(), np.zeros(len(r.centers)))
+        for r in runs
+    ]
+    for row in sums.agg(*[F.sum(c).alias(c) for c in ("n", "sse", *[f"s{i}" for i in range(dim)])]).collect():
+        idx, centers, n, means, spread = specs[row["run"]]
+        if row["n"]:
+            g = row["cluster"]
+            n[g] = row["n"]
+            means[g] = np.array([row[f"s{i}"] for i in range(len(idx))]) / row["n"]
+            spread[g] = max(row["sse"] / row["n"] - ((means[g] - centers[g]) ** 2).sum(), 0.0)
+    scored = data.mapInPandas(_squared_silhouette_sums(specs, all_cols), "run int, total double, n long")
+    found = {r["run"]: r for r in scored.groupBy("run").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()}
+    return [
+        found[i]["total"] / found[i]["n"] if (spec[2] > 0).sum() > 1 else None for i, spec in enumerate(specs)
+    ]
 
 
 def pca_fit(scaled: DataFrame, cols: Sequence[str], n: int = 2):

@@ -86,19 +86,22 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, n_init: int = 10, seed: int = 42) -> DataFrame:
-    """Silhouette (4 places) and inertia (2 places) for each k and feature set; all fits run as one batch."""
+    """Silhouette (4 places) and inertia (2 places) for each k and feature set; all fits run as one batch.
+
+    ``squared_silhouette`` uses squared Euclidean distance and covers all users at any size.
+    """
     st = Stages(spark, data_dir)
     x = st.scaled()
     settings = [(list(seg.FEATURE_SETS[name]), k, seed) for name in ("A", "B") for k in ks]
     runs = seg.fit_kmeans_runs(x, seg.seed_runs(x, settings, n_init))
     best = seg.best_runs(runs)
     chosen = [(name, k, best[(tuple(seg.FEATURE_SETS[name]), k, seed)]) for name in ("A", "B") for k in ks]
-    scores = seg.silhouette_many(x, [run for _, _, run in chosen])
+    scores = seg.squared_silhouettes(x, [run for _, _, run in chosen])
     rows = [
         (name, k, None if s is None else round(s, 4), round(run.inertia, 2))
         for (name, k, run), s in zip(chosen, scores)
     ]
-    return spark.createDataFrame(rows, "feature_set string, k int, silhouette double, inertia double")
+    return spark.createDataFrame(rows, "feature_set string, k int, squared_silhouette double, inertia double")
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import haversine_km, normalize_bool, parse_double, parse_long, parse_timestamp
@@ -228,17 +230,23 @@ def test_pca_matches_numpy(spark):
     assert not math.isnan(ev["total"])
 
 
-def test_batched_silhouettes_equal_single_ones(spark):
+def test_squared_silhouettes_equal_mllib(spark):
     rng = np.random.default_rng(11)
-    pts = np.vstack([rng.normal(loc=c, size=(30, 2)) for c in (0.0, 4.0, 9.0)])
+    pts = np.vstack([rng.normal(loc=c, size=(30, 2)) for c in (0.0, 4.0, 9.0)] + [[[50.0, 50.0]]])
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "user_id long, x double, y double")
-    runs = segmentation.fit_kmeans_runs(df, segmentation.seed_runs(df, [(["x", "y"], 2, 0), (["x", "y"], 3, 0), (["x"], 3, 0)], 2))
-    best = list(segmentation.best_runs(runs).values())
-    many = segmentation.silhouette_many(df, best)
-    for run, got in zip(best, many):
-        labels = segmentation.assign_segments(df, run)
-        single = segmentation.silhouette(df.join(labels, "user_id"), run.cols, "segment").first().silhouette
-        assert got == pytest.approx(single, abs=1e-9)
+    settings = [(["x", "y"], 2, 0), (["x", "y"], 4, 0), (["x"], 3, 0)]
+    best = list(segmentation.best_runs(segmentation.fit_kmeans_runs(df, segmentation.seed_runs(df, settings, 2))).values())
+    for run, got in zip(best, segmentation.squared_silhouettes(df, best), strict=True):
+        labelled = df.join(segmentation.assign_segments(df, run), "user_id")
+        vectors = VectorAssembler(inputCols=run.cols, outputCol="features").transform(labelled)
+        assert got == pytest.approx(ClusteringEvaluator(predictionCol="segment").evaluate(vectors), abs=1e-9)
+
+
+def test_squared_silhouette_of_one_cluster_or_equal_points(spark):
+    df = spark.createDataFrame([(i, 1.0) for i in range(5)], "user_id long, x double")
+    one = segmentation.KMeansRun(["x"], 1, 0, np.array([[1.0]]))
+    empty_second = segmentation.KMeansRun(["x"], 2, 0, np.array([[1.0], [9.0]]))
+    assert segmentation.squared_silhouettes(df, [one, empty_second]) == [None, None]
 
 
 def test_seeding_finds_a_small_cluster_among_many_rows(spark):

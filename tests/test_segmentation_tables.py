@@ -9,8 +9,12 @@ symmetric agreement matrix with a unit diagonal.
 import os
 
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 
+from loyaltylens.operators.segmentation import FEATURE_SET_A
 from loyaltylens.plans import segments
+from loyaltylens.plans.stages import Stages
 
 
 def test_sweep_row_equals_final_segmentation(spark, data_root):
@@ -18,10 +22,13 @@ def test_sweep_row_equals_final_segmentation(spark, data_root):
     sweep = {(r.feature_set, r.k): r for r in segments.k_sweep(spark, data_dir).collect()}
     assert set(sweep) == {(s, k) for s in ("A", "B") for k in range(2, 11)}
     for r in sweep.values():
-        assert -1.0 <= r.silhouette <= 1.0 and r.inertia >= 0.0
-    sil = segments.silhouette_score(spark, data_dir).first().silhouette
+        assert -1.0 <= r.squared_silhouette <= 1.0 and r.inertia >= 0.0
+    stages = Stages(spark, data_dir)
+    labelled = stages.scaled().join(stages.segments(), "user_id")
+    vectors = VectorAssembler(inputCols=FEATURE_SET_A, outputCol="features").transform(labelled)
+    sil = ClusteringEvaluator(predictionCol="segment").evaluate(vectors)
     inertia = segments.segment_inertia(spark, data_dir).first().inertia
-    assert sweep[("A", 4)].silhouette == pytest.approx(round(sil, 4), abs=1e-9)
+    assert sweep[("A", 4)].squared_silhouette == pytest.approx(round(sil, 4), abs=1e-9)
     assert sweep[("A", 4)].inertia == pytest.approx(inertia, abs=0.006)
 
 
