@@ -2,7 +2,7 @@
 
 The feed arrives as text in daily batches. Parsing is pure column expressions.
 Loads are restart-safe: every write either replaces exactly the slice it owns
-(one batch, one micro-batch epoch) or is recorded in a commit log, so a job
+(batches without a commit record, one micro-batch epoch) or is recorded in a commit log, so a job
 stopped at any point and started again neither loses nor repeats a batch.
 """
 
@@ -31,6 +31,11 @@ from loyaltylens.sources.tables import read_table, table_path
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]
 BOOL_COLUMNS = ["flight_discount", "hotel_discount", "flight_booked", "hotel_booked", "cancellation"]
 LATE_AFTER_HOURS = 24
+COMMIT_SCHEMA = (
+    "batch_id long, rows_read long, rows_valid long, rows_quarantined long, distinct_sessions long, late_rows long"
+)
+# Most input that a stream takes into one micro-batch; a single larger file is still taken whole.
+MAX_BYTES_PER_TRIGGER = 64 << 30
 
 
 def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -136,48 +141,57 @@ def batch_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_feed_batches(spark: SparkSession, data_dir: str, base: str, stop_after: int | None = None) -> None:
-    """Appends each feed batch to the typed store exactly once, in batch order, with a commit log.
+def load_feed_batches(spark: SparkSession, data_dir: str, base: str, max_batches: int | None = None) -> None:
+    """Appends all feed batches without a commit record to the typed store, exactly once.
 
-    A batch's rows land in its own partition of the store (replaced on retry),
-    and only then is its commit record written; batches with a record are
-    skipped on restart. ``stop_after`` ends the run after that many batches,
-    which is how an interrupted load is exercised.
+    One write puts every pending batch into a partition of its own, and only then one file with
+    all their commit records appears. A load that stops in between is repeated as a whole and
+    replaces the partitions it left. ``max_batches`` loads the earliest pending batches only.
+    Rows without a batch id belong to no batch and aren't loaded.
     """
     commits = os.path.join(base, "_commits")
-    store = os.path.join(base, "store")
-    feed = read_feed(spark, data_dir)
-    done = set()
-    if _latest_exists(spark, commits):
-        done = {r["batch_id"] for r in spark.read.parquet(commits).select("batch_id").distinct().collect()}
-    pending = [r["batch_id"] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect() if r["batch_id"] not in done]
-    for i, b in enumerate(pending):
-        if stop_after is not None and i >= stop_after:
-            return
-        parsed = parse_feed(feed.where(F.col("batch_id") == F.lit(b)))
-        valid_feed(parsed).drop("batch_id").write.mode("overwrite").parquet(os.path.join(store, f"batch_id={b}"))
-        batch_counts(parsed).write.mode("overwrite").parquet(os.path.join(commits, f"batch={b}"))
-
-
-def _latest_exists(spark: SparkSession, path: str) -> bool:
+    feed = read_feed(spark, data_dir).where(F.col("batch_id").isNotNull())
+    started = _exists(spark, commits)
+    done = {r["batch_id"] for r in _commits(spark, base).select("batch_id").collect()} if started else set()
+    pending = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect() if r["batch_id"] not in done)
+    pending = pending[:max_batches]
+    if started and not pending:
+        return
+    parsed = parse_feed(feed.where(F.col("batch_id").isin(pending)))
+    # Rebalancing gives each batch few files and splits a very large batch over several tasks.
+    (
+        valid_feed(parsed)
+        .hint("rebalance", "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(os.path.join(base, "store"))
+    )
+    batch_counts(parsed).coalesce(1).write.mode("append").parquet(commits)
+
+
+def _commits(spark: SparkSession, base: str) -> DataFrame:
+    """Commit records; the declared schema also reads a log that a stopped load left without files."""
+    return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, "_commits"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the feed batch by batch (resuming after the last committed batch) and reports the counts."""
+    """Loads all batches that have no commit record yet and reports the counts of every batch."""
     base = _run_dir(spark, "feed_batch_audit", data_dir)
     load_feed_batches(spark, data_dir, base)
-    return spark.read.parquet(os.path.join(base, "_commits")).select(
-        "batch_id", "rows_read", "rows_valid", "rows_quarantined", "distinct_sessions", "late_rows"
-    ).orderBy("batch_id")
+    return _commits(spark, base).orderBy("batch_id")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Reads a stored table as a file stream with its declared schema."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():

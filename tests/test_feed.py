@@ -27,7 +27,7 @@ def _rows(df):
 def test_batch_audit_resumes_without_loss_or_repeat(spark, data_root, out_dir):
     data = os.path.join(data_root, "odd")
     stopped = os.path.join(out_dir, "stopped")
-    feed.load_feed_batches(spark, data, stopped, stop_after=3)
+    feed.load_feed_batches(spark, data, stopped, max_batches=3)
     assert spark.read.parquet(os.path.join(stopped, "_commits")).count() == 3
     feed.load_feed_batches(spark, data, stopped)
     whole = os.path.join(out_dir, "whole")
@@ -39,6 +39,40 @@ def test_batch_audit_resumes_without_loss_or_repeat(spark, data_root, out_dir):
     assert audit.agg(F.sum("rows_read")).first()[0] == raw.count()
 
 
+def test_load_stopped_before_its_commit_is_repeated(spark, data_root, out_dir, monkeypatch):
+    data = os.path.join(data_root, "odd")
+    base, whole = os.path.join(out_dir, "broken"), os.path.join(out_dir, "unbroken")
+    feed.load_feed_batches(spark, data, base, max_batches=2)
+
+    def fail(parsed):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(feed, "batch_counts", fail)
+        with pytest.raises(RuntimeError):
+            feed.load_feed_batches(spark, data, base)
+    assert spark.read.parquet(os.path.join(base, "_commits")).count() == 2
+    feed.load_feed_batches(spark, data, base)
+    feed.load_feed_batches(spark, data, base)
+    feed.load_feed_batches(spark, data, whole)
+    for part in ("_commits", "store"):
+        assert _rows(spark.read.parquet(os.path.join(base, part))) == _rows(spark.read.parquet(os.path.join(whole, part)))
+
+
+def test_jobs_of_a_load_do_not_grow_with_its_batches(spark, data_root, out_dir):
+    data, tracker = os.path.join(data_root, "odd"), spark.sparkContext.statusTracker()
+
+    def jobs(group, n):
+        spark.sparkContext.setJobGroup(group, group)
+        feed.load_feed_batches(spark, data, os.path.join(out_dir, group), max_batches=n)
+        return len(tracker.getJobIdsForGroup(group))
+
+    try:
+        assert jobs("all-batches", None) <= jobs("two-batches", 2) + 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_feed_ingest_splits_valid_and_quarantined(spark, data_root, out_dir):
     data = os.path.join(data_root, "odd")
     valid = feed.feed_ingest(spark, data)
