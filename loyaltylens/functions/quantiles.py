@@ -18,7 +18,9 @@ a single task. This module computes the same numbers without that limit:
 
 Only per-level maxima (one number) reach the driver. The split and target
 tables hold one row per hot group and target; they are broadcast only when the
-hot group count (measured first) keeps them under ``broadcast_rows``.
+hot group count (measured first) keeps them under ``broadcast_bytes``. Each
+level stores its split points and the candidates it leaves, so no level repeats
+the work of an earlier one.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ DEFAULT_HOT_ROWS = 4_000_000
 # Session setting overriding the row count above which a group takes the narrowing path.
 HOT_ROWS_CONF = "spark.loyaltylens.quantiles.hotGroupRows"
 DEFAULT_GRID = 256
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# Assumed size of a row of group keys and a few numbers, chosen high.
+_ROW_BYTES = 256
 MAX_LEVELS = 12
 
 _V, _W, _N, _CUM, _T, _R, _B, _F, _S, _C, _CW, _CM, _CB, _TO, _VAL = (
@@ -62,8 +66,9 @@ def _lower_bound(splits: str, value: str, length: int) -> list[tuple[str, Column
     return steps
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
+def _maybe_broadcast(df: DataFrame, rows: int, limit: int, numbers: int = 0) -> DataFrame:
+    """Broadcasts ``rows`` rows, each with an array of ``numbers`` doubles, if they fit in ``limit`` bytes."""
+    return F.broadcast(df) if rows * (_ROW_BYTES + 8 * numbers) <= limit else df
 
 
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
@@ -105,7 +110,7 @@ def _hot_groups(
     hot_count: int,
     hot_rows: int,
     grid: int,
-    broadcast_rows: int,
+    broadcast_bytes: int,
 ) -> DataFrame:
     """Exact quantiles of groups too large for one task, by sketch-guided exact narrowing."""
     n_targets = 2 * len(probs)
@@ -120,15 +125,15 @@ def _hot_groups(
     state = sizes.select(*keys, F.explode(F.array(*entries)).alias("__e")).select(
         *keys, "__e." + _T, "__e." + _R, "__e." + _F, F.lit(0).cast("long").alias(_B)
     )
-    cand = vc.select(*keys, F.lit(None).cast("int").alias(_T), _V, _W)
+    cand = store(vc.select(*keys, F.lit(None).cast("int").alias(_T), _V, _W))
     gkeys = keys + [_T]
     fractions = [k / grid for k in range(1, grid)]
     accuracy = grid * 40
 
     for _level in range(MAX_LEVELS):
-        splits = cand.groupBy(*gkeys).agg(F.percentile_approx(_V, fractions, accuracy).alias(_S))
+        splits = store(cand.groupBy(*gkeys).agg(F.percentile_approx(_V, fractions, accuracy).alias(_S)))
         tagged = cand.alias("c").join(
-            _maybe_broadcast(splits.alias("s"), target_rows, broadcast_rows), _null_safe_on("c", "s", gkeys)
+            _maybe_broadcast(splits.alias("s"), target_rows, broadcast_bytes, grid), _null_safe_on("c", "s", gkeys)
         ).select(*[F.col(f"c.{k}") for k in gkeys], F.col("c." + _V), F.col("c." + _W), F.col("s." + _S))
         for name, expr in _lower_bound(_S, _V, grid - 1):
             tagged = tagged.withColumn(name, expr)
@@ -142,7 +147,7 @@ def _hot_groups(
         cond = cond & (F.col("k." + _T).isNull() | (F.col("k." + _T) == F.col("t." + _T)))
         lo_rank = F.col("t." + _B) + F.col("k." + _CB)
         cond = cond & (lo_rank <= F.col("t." + _R)) & (F.col("t." + _R) < lo_rank + F.col("k." + _CW))
-        chosen = cells.alias("k").join(_maybe_broadcast(state.alias("t"), target_rows, broadcast_rows), cond).select(
+        chosen = cells.alias("k").join(_maybe_broadcast(state.alias("t"), target_rows, broadcast_bytes), cond).select(
             *[F.col(f"k.{k}") for k in keys],
             F.col("k." + _T).alias(_TO),
             F.col("t." + _T).alias(_T),
@@ -158,9 +163,10 @@ def _hot_groups(
         jcond = _null_safe_on("g", "l", keys) & F.col("g." + _T).eqNullSafe(F.col("l." + _TO)) & (
             F.col("g." + _C) == F.col("l." + _C)
         )
-        cand = tagged.alias("g").join(_maybe_broadcast(link.alias("l"), target_rows, broadcast_rows), jcond).select(
+        cand = tagged.alias("g").join(_maybe_broadcast(link.alias("l"), target_rows, broadcast_bytes), jcond).select(
             *[F.col(f"g.{k}") for k in keys], F.col("l." + _T).alias(_T), F.col("g." + _V), F.col("g." + _W)
         )
+        cand = store(cand)
         state = chosen.select(*keys, _T, _R, _F, _B)
         if widest <= hot_rows:
             break
@@ -169,7 +175,7 @@ def _hot_groups(
     ranked = cand.select(*gkeys, _V, F.sum(_W).over(w_run).alias(_CUM))
     picked = (
         ranked.alias("r")
-        .join(_maybe_broadcast(state.alias("t"), target_rows, broadcast_rows), _null_safe_on("r", "t", gkeys))
+        .join(_maybe_broadcast(state.alias("t"), target_rows, broadcast_bytes), _null_safe_on("r", "t", gkeys))
         .groupBy(*[F.col(f"r.{k}").alias(k) for k in gkeys])
         .agg(
             F.min(F.when(F.col("t." + _B) + F.col("r." + _CUM) > F.col("t." + _R), F.col("r." + _V))).alias(_VAL),
@@ -198,7 +204,7 @@ def grouped_quantiles(
     names: Sequence[str] | None = None,
     hot_rows: int | None = None,
     grid: int = DEFAULT_GRID,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group with linear interpolation between order statistics.
 
@@ -221,16 +227,16 @@ def grouped_quantiles(
     if hot_count == 0:
         return _small_groups(vc, keys, probs, names)
     if not keys:
-        return _hot_groups(vc, hot, keys, probs, names, hot_count, hot_rows, grid, broadcast_rows)
+        return _hot_groups(vc, hot, keys, probs, names, hot_count, hot_rows, grid, broadcast_bytes)
     hot_keys = hot.select(*keys)
     small_vc = vc.alias("v").join(
-        _maybe_broadcast(hot_keys.alias("h"), hot_count, broadcast_rows), _null_safe_on("v", "h", keys), "left_anti"
+        _maybe_broadcast(hot_keys.alias("h"), hot_count, broadcast_bytes), _null_safe_on("v", "h", keys), "left_anti"
     )
     hot_vc = vc.alias("v").join(
-        _maybe_broadcast(hot_keys.alias("h"), hot_count, broadcast_rows), _null_safe_on("v", "h", keys), "left_semi"
+        _maybe_broadcast(hot_keys.alias("h"), hot_count, broadcast_bytes), _null_safe_on("v", "h", keys), "left_semi"
     )
     small = _small_groups(small_vc, keys, probs, names)
-    big = _hot_groups(hot_vc, hot, keys, probs, names, hot_count, hot_rows, grid, broadcast_rows)
+    big = _hot_groups(hot_vc, hot, keys, probs, names, hot_count, hot_rows, grid, broadcast_bytes)
     return small.unionByName(big)
 
 

@@ -36,6 +36,12 @@ def test_global_quantile_hot_path(spark):
     assert out["hi"] == pytest.approx(495.0)
 
 
+def test_hot_path_without_broadcasts(spark):
+    df = spark.range(0, 2002).select((F.col("id") % 2).alias("g"), F.floor(F.col("id") / 2).cast("double").alias("x"))
+    out = grouped_quantiles(df, ["g"], "x", [0.25, 0.999], ["lo", "hi"], hot_rows=10, grid=4, broadcast_bytes=0).collect()
+    assert sorted((r["g"], r["lo"], r["hi"]) for r in out) == [(0, 250.0, 999.0), (1, 250.0, 999.0)]
+
+
 def test_column_quantiles_bounds_1_to_100(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)] + [(None,)], "x double")
     row = column_quantiles(df, ["x"], [0.01, 0.99], ["lower", "upper"]).first()
