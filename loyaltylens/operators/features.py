@@ -9,6 +9,8 @@ sessions never lands in one buffer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ USER_FEATURE_COLUMNS = [
 ]
 
 
+def select_features(df: DataFrame, cols: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
+    """Those of the listed columns that ``df`` has, in the listed order, with optional new names."""
+    return df.select(*[c for c in cols if c in df.columns]).withColumnsRenamed(rename or {})
+
+
 def _share_pct(c) -> F.Column:
     return round_half_even(F.avg(flag(c).cast("double")) * F.lit(100.0), 2)
 

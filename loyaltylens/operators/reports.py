@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import bool_to_int, pct_half_even, round_half_even
 from loyaltylens.functions.quantiles import grouped_medians, grouped_quantiles
+from loyaltylens.operators.features import select_features
 
 # Numeric features summarized by the segment overview, in report order.
 OVERVIEW_FEATURES = [
@@ -264,7 +265,7 @@ def sample_per_perk(df: DataFrame, perk: str, key: str, cols: Sequence[str], n:
 
 def segment_overview(users: DataFrame, seg: str) -> DataFrame:
     """Size, pct, 25 feature medians, pct with children and married (of known values), top home countries."""
-    cols = [c for c in OVERVIEW_FEATURES if c in users.columns]
+    cols = select_features(users, OVERVIEW_FEATURES).columns
     sizes = segment_sizes(users, seg).withColumnsRenamed({"segment": seg, "users": "segment_size", "pct": "segment_pct"})
     med = feature_medians(users, seg, cols)
     fam = users.groupBy(seg).agg(

@@ -159,9 +159,14 @@ def score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_profile(Stages(spark, data_dir).segmented_users(), "segment", PERK_ORDER)
 
 
-def perk_mix(spark: SparkSession, data_dir: str, places: int | None = 3) -> DataFrame:
-    """Segment x final perk crosstab of user shares, rounded to three places."""
-    return reports.perk_mix(Stages(spark, data_dir).segmented_users(), "segment", "assigned_perk_final", PERK_ORDER, places)
+def perk_mix(
+    spark: SparkSession, data_dir: str, places: int | None = 3, perk: str = "assigned_perk_final"
+) -> DataFrame:
+    """Segment x perk crosstab of user shares, rounded to three places.
+
+    ``perk`` is the final perk, or ``assigned_perk`` for the choice before gating.
+    """
+    return reports.perk_mix(Stages(spark, data_dir).segmented_users(), "segment", perk, PERK_ORDER, places)
 
 
 def top_perks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loyaltylens.operators.scoring import PERK_ORDER
 from loyaltylens.plans import perks, segments
 from loyaltylens.plans.perks import SAMPLE_COLUMNS
 from loyaltylens.plans.reference_sql import labeled_reference_sql
@@ -76,3 +77,12 @@ def test_sample_per_perk_matches_brute_force(spark, data_root, folder):
     assert got.columns == SAMPLE_COLUMNS
     ok, why = rows_equal([tuple(r) for r in got.collect()], expected)
     assert ok, why
+
+
+def test_perk_mix_before_gating_counts_the_ungated_choice(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    users = Stages(spark, data_dir).segmented_users().select("segment", "assigned_perk").collect()
+    for row in segments.perk_mix(spark, data_dir, places=None, perk="assigned_perk").collect():
+        chosen = [u["assigned_perk"] for u in users if u["segment"] == row["segment"]]
+        for perk in PERK_ORDER:
+            assert row[perk] == pytest.approx(chosen.count(perk) / len(chosen))

@@ -262,6 +262,12 @@ def test_seeding_finds_a_small_cluster_among_many_rows(spark):
     assert sizes[0] == 12
 
 
+def test_select_features_keeps_present_columns_in_order(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0)], "user_id long, b double, a double")
+    got = features.select_features(df, ["a", "gone", "user_id"], {"a": "short", "other": "unused"})
+    assert got.columns == ["short", "user_id"] and tuple(got.first()) == (3.0, 1)
+
+
 def test_persona_and_fingerprint_columns():
     assert list(reports.COMPACT_FEATURES.values()) == [
         "session_dur_med_s", "clicks_med", "cancel_pct", "disc_flight_pct", "disc_avg", "bargain_idx", "hotel_trips",

@@ -1,16 +1,21 @@
-"""The skew-safe quantile path gives the same answers as the reference SQL on the odd tables.
+"""Hot keys: exact quantiles without one large group in one task, and a split session join.
 
 A tiny hot-group threshold sends the agency account, every large user and the
-global bounds through the narrowing path that a cluster would use.
+global bounds through the narrowing path that a cluster would use; results must
+equal the reference SQL on the odd tables.
 """
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loyaltylens.functions.quantiles import HOT_ROWS_CONF
+from loyaltylens.operators.extract import session_extract
 from loyaltylens.plans import cohort, features, quality
 from loyaltylens.plans.reference_sql import all_reference_sql
+from loyaltylens.session import store
+from loyaltylens.sources.tables import scan_tables
 
 from compare import duck, rows_equal
 
@@ -33,3 +38,35 @@ def test_hot_path_matches_reference(spark, data_root, name):
     cols, expected = duck(all_reference_sql()[name], data_dir)
     ok, why = rows_equal(got, expected)
     assert ok, why
+
+
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+def test_sessions_of_one_large_account_are_split_in_the_extract(spark, data_root):
+    src = scan_tables(spark, os.path.join(data_root, "odd"))
+    user = src.users.where("user_id is not null").agg(F.min("user_id")).first()[0]
+    ids = spark.range(0, 40_000, numPartitions=8)
+    own = {"session_id": F.col("id").cast("string"), "user_id": F.when(F.col("id") % 3 == 0, user).otherwise(F.col("id"))}
+    rows = ids.select(
+        *[own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in src.sessions.schema.fields]
+    )
+    users = store(src.users.dropDuplicates(["user_id"]))  # stored, as in the analyses
+    before = {k: spark.conf.get(k) for k in SMALL_CLUSTER}
+    try:
+        for k, v in SMALL_CLUSTER.items():
+            spark.conf.set(k, v)
+        found = session_extract(rows, users, src.flights, src.hotels)
+        held = [r["user_id"] for r in found.collect()]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert held.count(user) >= 40_000 // 3
+    assert "SortMergeJoin(skew=true)" in plan
