@@ -6,7 +6,7 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text tokens accepted as booleans after trimming and lower-casing.
@@ -135,6 +135,16 @@ def rint_long(c: str | Column) -> Column:
     return F.rint(_col(c)).cast("long")
 
 
+def with_fit(df: DataFrame, fit: DataFrame, by: str | None = None) -> DataFrame:
+    """Adds fitted values to every row: those of the one row of ``fit``, or of the row for the same ``by``.
+
+    ``fit`` is broadcast. It has one row for each population that was fitted, which are few.
+    """
+    if by is None:
+        return df.crossJoin(F.broadcast(fit))
+    return df.join(F.broadcast(fit), F.col(by) == F.col("__by"), "left").drop("__by")
+
+
 def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation between two order statistics, as numpy's linear method computes it."""
     diff = hi - lo

@@ -205,10 +205,12 @@ def grouped_quantiles(
     hot_rows: int | None = None,
     grid: int = DEFAULT_GRID,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group with linear interpolation between order statistics.
 
-    Nulls and NaN are skipped. Groups without a value have no row. Returns the key
+    Nulls and NaN are skipped. ``weight`` names a column that says how many values a row stands
+    for. Groups without a value have no row. Returns the key
     columns and one double column per probability, named by ``names`` or ``q<p>``.
     ``hot_rows`` defaults to the session setting ``spark.loyaltylens.quantiles.hotGroupRows``.
     Runs one small job to count groups above ``hot_rows``; when there are none the
@@ -219,9 +221,11 @@ def grouped_quantiles(
         hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     names = list(names) if names is not None else [quantile_name(p) for p in probs]
     val = F.col(value) if isinstance(value, str) else value
-    x = df.select(*keys, val.cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
-    vc = x.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_W))
-    sizes = x.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N))
+    rows = F.col(weight) if weight else F.lit(1)
+    x = df.select(*keys, val.cast("double").alias(_V), rows.cast("long").alias(_W))
+    x = x.where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
+    vc = x.groupBy(*keys, _V).agg(F.sum(_W).alias(_W))
+    sizes = x.groupBy(*keys).agg(F.sum(_W).alias(_N))
     hot = sizes.where(F.col(_N) > hot_rows)
     hot_count = hot.count()
     if hot_count == 0:
@@ -255,28 +259,38 @@ def grouped_medians(df: DataFrame, keys: Sequence[str], cols: dict[str, str], **
     return med.groupBy(*keys).agg(*[F.max(F.when(F.col("__feature") == c, F.col("__m"))).alias(out) for c, out in cols.items()])
 
 
-def column_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    label: str = "column_name",
-    **kwargs,
+def value_counts(df: DataFrame, cols: Sequence[str], by: dict[str, str] | None = None) -> DataFrame:
+    """How often each value of several numeric columns occurs: ``column_name``, ``value``, ``n``.
+
+    ``by`` maps new key columns to the columns they are taken from. Nulls and NaN are left out.
+    The result is small next to the rows, and all quantiles, counts and shares follow from it.
+    """
+    keys = [F.col(c).alias(name) for name, c in (by or {}).items()]
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    long = df.select(*keys, F.inline(entries)).where("value is not null and not isnan(value)")
+    counts = long.groupBy(*(by or {}), "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return store(counts)
+
+
+def counted_quantiles(
+    counts: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str], by: Sequence[str] = (), **kwargs
 ) -> DataFrame:
-    """Exact quantiles of several numeric columns in one pass, one output row per column.
+    """Exact quantiles of each column in a result of ``value_counts``, columns in the given order.
 
-    The columns are unpivoted to (label, value) so a single grouped computation
-    covers them all. Columns without any value get null quantiles.
+    A column without any value has null quantiles, or no row where there are keys ``by``.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias(label), F.col(c).cast("double").alias("__x")) for c in cols])
-        ).alias("__e")
-    ).select("__e.*")
-    q = grouped_quantiles(long, [label], "__x", probs, names, **kwargs)
-    spark = df.sparkSession
-    labels = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], f"{label} string, __ord int")
-    return labels.join(q, label, "left").orderBy("__ord").drop("__ord")
+    q = grouped_quantiles(counts, [*by, "column_name"], "value", probs, names, weight="n", **kwargs)
+    if by:
+        return q
+    labels = counts.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __ord int")
+    return labels.join(q, "column_name", "left").orderBy("__ord").drop("__ord")
+
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str] | None = None, **kwargs
+) -> DataFrame:
+    """Exact quantiles of several numeric columns in one pass, one output row per column."""
+    return counted_quantiles(value_counts(df, cols), cols, probs, names or [quantile_name(p) for p in probs], **kwargs)
 
 
 def approx_column_quantiles(

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltylens.functions.columns import clip, flag, rint_long
-from loyaltylens.functions.quantiles import approx_column_quantiles, column_quantiles
+from loyaltylens.functions.columns import clip, flag, rint_long, with_fit
+from loyaltylens.functions.quantiles import approx_column_quantiles, counted_quantiles, value_counts
 
 # Session measures clipped to their 1st and 99th percentiles.
 WINSOR_COLUMNS = [
@@ -62,10 +62,15 @@ def quality_flags(df: DataFrame, min_clicks: int = 2) -> DataFrame:
 
 
 def fit_winsor_bounds(
-    df: DataFrame, cols: Sequence[str] = WINSOR_COLUMNS, lo: float = DEFAULT_LOW, hi: float = DEFAULT_HIGH
+    df: DataFrame, cols: Sequence[str] = WINSOR_COLUMNS, lo: float = DEFAULT_LOW, hi: float = DEFAULT_HIGH,
+    by: str | None = None,
 ) -> DataFrame:
-    """Exact ``lo`` and ``hi`` quantiles per column: rows (column_name, lower, upper)."""
-    return column_quantiles(df, cols, [lo, hi], ["lower", "upper"])
+    """Exact ``lo`` and ``hi`` quantiles per column: rows (column_name, lower, upper).
+
+    With ``by``, each of its values has bounds of its own, in rows that carry it as ``__by``.
+    """
+    counts = value_counts(df, cols, {"__by": by} if by else {})
+    return counted_quantiles(counts, cols, [lo, hi], ["lower", "upper"], ["__by"] if by else [])
 
 
 def fit_winsor_bounds_approx(
@@ -85,13 +90,14 @@ def apply_winsor(
     cols: Sequence[str] = WINSOR_COLUMNS,
     int_cols: Sequence[str] = INT_WINSOR_COLUMNS,
     suffix: str = "_winsor",
+    by: str | None = None,
 ) -> DataFrame:
     """Adds ``<col>_winsor`` clipped to the fitted bounds, keeping nulls; count columns rounded half to even."""
-    wide = bounds.groupBy().agg(
+    wide = bounds.groupBy(*(["__by"] if by else [])).agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("lower"))).alias(f"__lo_{c}") for c in cols],
         *[F.max(F.when(F.col("column_name") == c, F.col("upper"))).alias(f"__hi_{c}") for c in cols],
     )
-    out = df.crossJoin(F.broadcast(wide))
+    out = with_fit(df, wide, by)
     new = {}
     for c in cols:
         clipped = clip(F.col(c).cast("double"), F.col(f"__lo_{c}"), F.col(f"__hi_{c}"))

@@ -31,6 +31,14 @@ def scope_sessions(sessions: DataFrame, since: str = DEFAULT_CUTOFF) -> DataFram
     return sessions.where(F.col("session_start") >= cutoff_literal(since))
 
 
+def at_snapshots(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Each row once for every date it starts before, with ``user_id`` as a struct of ``snapshot`` and ``user_id``."""
+    days = F.array(*[F.lit(d).cast("date") for d in dates])
+    later = F.filter(days, lambda d: F.col("session_start") < d.cast("timestamp_ntz"))
+    seen = rows.select(*rows.columns, F.explode(later).alias("__snapshot"))
+    return seen.withColumn("user_id", F.struct(F.col("__snapshot").alias("snapshot"), "user_id")).drop("__snapshot")
+
+
 def user_activity(scoped: DataFrame) -> DataFrame:
     """Per user: scoped rows and whether any row booked, flew, stayed or cancelled."""
     fb, hb, cx = flag("flight_booked"), flag("hotel_booked"), flag("cancellation")

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltylens.functions.columns import flag, haversine_km, round_half_even, safe_divide, whole_days_between
+from loyaltylens.functions.columns import (
+    flag,
+    haversine_km,
+    round_half_even,
+    safe_divide,
+    whole_days_between,
+    with_fit,
+)
 from loyaltylens.functions.quantiles import grouped_medians
 
 STATIC_COLUMNS = [
@@ -40,7 +47,6 @@ TRIP_MAXIMA = {
     "hotel_nights_trip": "hotel_nights_clean_winsor",
     "hotel_rooms_trip": "hotel_rooms_winsor",
     "hotel_rate_trip": "hotel_per_room_usd_winsor",
-    "hotel_name_trip": "hotel_name",
 }
 
 # Flight metrics that are zero for a user without flight trips.
@@ -71,12 +77,8 @@ def _share_pct(c) -> F.Column:
     return round_half_even(F.avg(flag(c).cast("double")) * F.lit(100.0), 2)
 
 
-def user_session_features(cleaned: DataFrame, with_static: bool = False) -> DataFrame:
-    """Per user: session count, first and last start, clipped medians and session shares in pct.
-
-    ``with_static`` also carries the profile attributes (their maximum per user)
-    in the same aggregation, saving a second pass over the session rows.
-    """
+def user_session_features(cleaned: DataFrame) -> DataFrame:
+    """Per user: session count, first and last start, clipped medians and session shares in pct."""
     aggs = [
         F.count(F.lit(1)).alias("sessions_count"),
         F.min("session_start").alias("first_session_start"),
@@ -86,8 +88,6 @@ def user_session_features(cleaned: DataFrame, with_static: bool = False) -> Data
         _share_pct("flight_discount").alias("pct_sessions_flight_discount_offered"),
         _share_pct("hotel_discount").alias("pct_sessions_hotel_discount_offered"),
     ]
-    if with_static:
-        aggs += [F.max(c).alias(c) for c in STATIC_COLUMNS]
     base = cleaned.groupBy("user_id").agg(*aggs)
     med = grouped_medians(
         cleaned,
@@ -95,8 +95,8 @@ def user_session_features(cleaned: DataFrame, with_static: bool = False) -> Data
         {"session_duration_sec_winsor": "median_session_duration_sec", "page_clicks_winsor": "median_page_clicks"},
     )
     out = base.join(med, "user_id", "left")
-    cols = ["user_id"] + (STATIC_COLUMNS if with_static else []) + [
-        "sessions_count", "first_session_start", "last_session_start", "median_session_duration_sec",
+    cols = [
+        "user_id", "sessions_count", "first_session_start", "last_session_start", "median_session_duration_sec",
         "median_page_clicks", "pct_cancellation_sessions", "pct_low_click_sessions",
         "pct_sessions_flight_discount_offered", "pct_sessions_hotel_discount_offered",
     ]
@@ -112,12 +112,14 @@ def trip_rollup(cleaned: DataFrame) -> DataFrame:
     """One row per (user, trip) with trip maxima, distance, discount savings and hotel cost.
 
     Grouping on the pair never concentrates a hot user, since the trip id is part
-    of the shuffle key.
+    of the shuffle key. All aggregated values have a fixed width, so Spark aggregates by
+    hashing; ``hotel_trip`` says that the trip has a hotel, and ``hotel_names`` gives its name.
     """
     trips = (
         cleaned.where(F.col("trip_id").isNotNull())
         .groupBy("user_id", "trip_id")
-        .agg(F.min("session_start").alias("trip_first_session"), *[F.max(v).alias(k) for k, v in TRIP_MAXIMA.items()])
+        .agg(F.min("session_start").alias("trip_first_session"), *[F.max(v).alias(k) for k, v in TRIP_MAXIMA.items()],
+             F.max(F.col("hotel_name").isNotNull()).alias("hotel_trip"))
     )
     trips = trips.withColumns(
         {
@@ -140,6 +142,13 @@ def trip_rollup(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def hotel_names(trips: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Replaces ``hotel_trip`` by ``hotel_name_trip``, the last name in alphabetic order if a trip has several."""
+    names = hotels.groupBy("trip_id").agg(F.max("hotel_name").alias("hotel_name_trip"))
+    cols = [F.col("hotel_name_trip" if c == "hotel_trip" else c) for c in trips.columns]
+    return trips.join(names, "trip_id", "left").select(*cols)
+
+
 def trip_distance_savings(trips: DataFrame) -> DataFrame:
     """Distance and discount savings of every booked flight trip."""
     return trips.where(F.col("flight_booked_any")).select(
@@ -165,18 +174,20 @@ def user_flight_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_minmax(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row with the min and max of each column over the given rows."""
-    return df.agg(*[F.min(c).alias(f"__min_{c}") for c in cols], *[F.max(c).alias(f"__max_{c}") for c in cols])
+def fit_minmax(df: DataFrame, cols: list[str], by: str | None = None) -> DataFrame:
+    """The min and max of each column: one row over all rows, or one for each value of ``by``."""
+    return df.groupBy(*([F.col(by).alias("__by")] if by else [])).agg(*[F.min(c).alias(f"__min_{c}") for c in cols], *[F.max(c).alias(f"__max_{c}") for c in cols])
 
 
-def apply_minmax(df: DataFrame, fit: DataFrame, cols: list[str], out_names: list[str] | None = None) -> DataFrame:
+def apply_minmax(
+    df: DataFrame, fit: DataFrame, cols: list[str], out_names: list[str] | None = None, by: str | None = None
+) -> DataFrame:
     """``(x - min) / (max - min)``; a constant (or empty) column maps to 0.0; nulls stay null otherwise.
 
-    The fit is one row, broadcast to every task.
+    The fit is one row, or one for each value of ``by``, broadcast to every task.
     """
     out_names = out_names or cols
-    out = df.crossJoin(F.broadcast(fit))
+    out = with_fit(df, fit, by)
     new = {}
     for c, name in zip(cols, out_names):
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
@@ -192,15 +203,21 @@ def minmax_scale(
     return apply_minmax(df, fit_minmax(population if population is not None else df, cols), cols, out_names)
 
 
-def discount_ratios(flight_users: DataFrame) -> DataFrame:
-    """Discounted-trip proportion, savings per km, its min-max form over flight users, bargain index."""
+def discount_ratios(flight_users: DataFrame, ads_range: DataFrame | None = None, by: str | None = None) -> DataFrame:
+    """Discounted-trip proportion, savings per km, its min-max form, bargain index.
+
+    The range of savings per km is that of the given users (with ``by``, of those that share its
+    value), or ``ads_range``, which ``fit_minmax`` found earlier.
+    """
     base = flight_users.withColumns(
         {
             "discount_flight_proportion": safe_divide("discounted_flight_trips", "flight_trips_count"),
             "ADS_per_km": safe_divide("total_savings_usd", "total_distance_km"),
         }
     )
-    scaled = minmax_scale(base, ["ADS_per_km"], out_names=["scaled_ADS_per_km"])
+    if ads_range is None:
+        ads_range = fit_minmax(base, ["ADS_per_km"], by)
+    scaled = apply_minmax(base, ads_range, ["ADS_per_km"], ["scaled_ADS_per_km"], by)
     return scaled.withColumn(
         "bargain_index",
         F.col("discount_flight_proportion")
@@ -211,7 +228,7 @@ def discount_ratios(flight_users: DataFrame) -> DataFrame:
 
 def user_hotel_features(trips: DataFrame) -> DataFrame:
     """Per user with a hotel trip (a hotel row, booked or not): count, cost, median nights and rate."""
-    ht = trips.where(F.col("hotel_name_trip").isNotNull())
+    ht = trips.where("hotel_trip")
     base = ht.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("hotel_trips_count"),
         F.coalesce(F.sum("hotel_cost_est_usd"), F.lit(0.0)).alias("total_hotel_cost_est_usd"),
@@ -272,11 +289,16 @@ def impute_features(users: DataFrame) -> DataFrame:
     return out.withColumns(final)
 
 
-def user_feature_table(cleaned: DataFrame, trips: DataFrame | None = None) -> DataFrame:
-    """The 37-column per-user feature table with imputation; one row per user in the cleaned table."""
-    trips = trips if trips is not None else trip_rollup(cleaned)
-    sess = user_session_features(cleaned, with_static=True)
-    flights = discount_ratios(user_flight_features(trips))
+def user_feature_table(
+    cleaned: DataFrame, trips: DataFrame, profiles: DataFrame, ads_range: DataFrame | None = None, by: str | None = None
+) -> DataFrame:
+    """The 37-column per-user feature table with imputation; one row per user in the cleaned table.
+
+    ``profiles`` has one row per user with the profile attributes. See ``discount_ratios`` for
+    ``ads_range`` and ``by``.
+    """
+    sess = user_session_features(cleaned).join(profiles.select("user_id", *STATIC_COLUMNS), "user_id", "left")
+    flights = discount_ratios(user_flight_features(trips), ads_range, by)
     hotels = user_hotel_features(trips)
     users = sess.join(flights, "user_id", "left").join(hotels, "user_id", "left")
     users = tenure_age(users)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import pct_half_even
-from loyaltylens.functions.quantiles import column_quantiles
+from loyaltylens.functions.quantiles import counted_quantiles
+from loyaltylens.session import store
 
 
 def _long(row: DataFrame, entries: list[Column]) -> DataFrame:
@@ -149,90 +150,42 @@ def page_clicks_qc(extract: DataFrame, min_clicks: int = 2) -> DataFrame:
     return row.select("min_clicks", "low_click_rows", pct_half_even("low_click_rows", "__all").alias("pct_low_click"))
 
 
-def _bounds_wide(bounds: DataFrame, cols: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return bounds.groupBy().agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col(n))).alias(f"__{n}_{i}") for i, c in enumerate(cols) for n in names]
-    )
+def _outside(low: str, high: str) -> Column:
+    return F.coalesce(F.sum(F.when((F.col("value") < F.col(low)) | (F.col("value") > F.col(high)), F.col("n"))), F.lit(0))
 
 
-def winsor_report(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: bounds, non-null count, values capped low and high, pct capped."""
-    wide = _bounds_wide(bounds, cols, ["lower", "upper"])
-    j = df.select(*cols).crossJoin(F.broadcast(wide))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.first(f"__lower_{i}").alias(f"lo{i}"),
-            F.first(f"__upper_{i}").alias(f"hi{i}"),
-            F.count(x).alias(f"nn{i}"),
-            F.count_if(x < F.col(f"__lower_{i}")).alias(f"cl{i}"),
-            F.count_if(x > F.col(f"__upper_{i}")).alias(f"ch{i}"),
-        ]
-    row = j.agg(*aggs)
-    return _long(
-        row,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"lo{i}").alias("lower"),
-                F.col(f"hi{i}").alias("upper"),
-                F.col(f"nn{i}").cast("long").alias("non_null"),
-                F.col(f"cl{i}").cast("long").alias("capped_low"),
-                F.col(f"ch{i}").cast("long").alias("capped_high"),
-                pct_half_even(F.col(f"cl{i}") + F.col(f"ch{i}"), F.col(f"nn{i}")).alias("pct_capped"),
-            )
-            for i, c in enumerate(cols)
-        ],
+def winsor_report(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: bounds, non-null count, values capped low and high, pct capped.
+
+    ``counts`` is a result of ``value_counts``. A column without values has counts of 0.
+    """
+    bounds = store(counted_quantiles(counts, cols, [0.01, 0.99], ["lower", "upper"]))  # one row per column
+    capped = lambda outside: F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0))
+    found = counts.join(F.broadcast(bounds), "column_name").groupBy("column_name").agg(
+        F.sum("n").alias("non_null"),
+        capped(F.col("value") < F.col("lower")).alias("capped_low"),
+        capped(F.col("value") > F.col("upper")).alias("capped_high"),
     )
+    found = bounds.join(found, "column_name", "left").na.fill(0, ["non_null", "capped_low", "capped_high"])
+    return found.withColumn("pct_capped", pct_half_even(F.col("capped_low") + F.col("capped_high"), F.col("non_null")))
 
 
-def outlier_comparison(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Percentile clipping against the 1.5 x IQR rule per column, worst IQR share first."""
-    q = column_quantiles(df, cols, [0.01, 0.99, 0.25, 0.75], ["q01", "q99", "q25", "q75"])
-    q = q.withColumns(
-        {
-            "iqr": F.col("q75") - F.col("q25"),
-        }
-    ).withColumns(
-        {
-            "iqr_low": F.col("q25") - F.lit(1.5) * F.col("iqr"),
-            "iqr_high": F.col("q75") + F.lit(1.5) * F.col("iqr"),
-        }
-    )
-    names = ["q01", "q99", "iqr_low", "iqr_high"]
-    wide = _bounds_wide(q, cols, names + ["q25", "q75", "iqr"])
-    j = df.select(*cols).crossJoin(F.broadcast(wide))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(f"nn{i}"),
-            F.count_if((x < F.col(f"__q01_{i}")) | (x > F.col(f"__q99_{i}"))).alias(f"op{i}"),
-            F.count_if((x < F.col(f"__iqr_low_{i}")) | (x > F.col(f"__iqr_high_{i}"))).alias(f"oi{i}"),
-            *[F.first(f"__{n}_{i}").alias(f"{n}{i}") for n in names + ["q25", "q75", "iqr"]],
-        ]
-    row = j.agg(*aggs)
-    out = _long(
-        row,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"nn{i}").cast("long").alias("non_null"),
-                F.col(f"q01{i}").alias("q01"),
-                F.col(f"q99{i}").alias("q99"),
-                F.col(f"q25{i}").alias("q25"),
-                F.col(f"q75{i}").alias("q75"),
-                F.col(f"iqr{i}").alias("iqr"),
-                F.col(f"iqr_low{i}").alias("iqr_low"),
-                F.col(f"iqr_high{i}").alias("iqr_high"),
-                pct_half_even(F.col(f"op{i}"), F.col(f"nn{i}")).alias("pct_outside_pct"),
-                pct_half_even(F.col(f"oi{i}"), F.col(f"nn{i}")).alias("pct_outside_iqr"),
-            )
-            for i, c in enumerate(cols)
-        ],
+def outlier_comparison(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Percentile clipping against the 1.5 x IQR rule per column, worst IQR share first.
+
+    ``counts`` is a result of ``value_counts``. Columns without values are left out.
+    """
+    q = counted_quantiles(counts, cols, [0.01, 0.99, 0.25, 0.75], ["q01", "q99", "q25", "q75"])
+    q = q.withColumn("iqr", F.col("q75") - F.col("q25"))
+    q = q.withColumns({"iqr_low": F.col("q25") - 1.5 * F.col("iqr"), "iqr_high": F.col("q75") + 1.5 * F.col("iqr")})
+    found = counts.join(F.broadcast(q), "column_name").groupBy(*q.columns).agg(
+        F.sum("n").alias("non_null"), _outside("q01", "q99").alias("by_pct"), _outside("iqr_low", "iqr_high").alias("by_iqr")
     )
-    return out.where(F.col("non_null") > 0).orderBy(F.desc("pct_outside_iqr"), F.asc("column_name"))
+    return found.select(
+        "column_name", "non_null", *q.columns[1:],
+        pct_half_even(F.col("by_pct"), F.col("non_null")).alias("pct_outside_pct"),
+        pct_half_even(F.col("by_iqr"), F.col("non_null")).alias("pct_outside_iqr"),
+    ).orderBy(F.desc("pct_outside_iqr"), F.asc("column_name"))
 
 
 def unit_range_qc(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -257,7 +210,7 @@ def unit_range_qc(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def spend_distribution(users: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per spend column (nulls as 0): min, median, p95, p99, max and pct of zero values."""
     filled = users.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    q = column_quantiles(filled, cols, [0.5, 0.95, 0.99], ["median", "p95", "p99"])
+    q = counted_quantiles(filled, cols, [0.5, 0.95, 0.99], ["median", "p95", "p99"])
     row = filled.agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.min(c).alias(f"mn{i}") for i, c in enumerate(cols)],

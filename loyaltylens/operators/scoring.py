@@ -122,15 +122,19 @@ def perk_inputs(cohort: DataFrame, features: DataFrame) -> DataFrame:
     return joined.withColumns(fills)
 
 
-def perk_scores(inputs: DataFrame, spec: PerkSpec = PerkSpec()) -> DataFrame:
-    """Adds the five ungated scores; normalization is fitted over all rows of ``inputs``."""
+def perk_scores(inputs: DataFrame, spec: PerkSpec = PerkSpec(), by: str | None = None) -> DataFrame:
+    """Adds the five ungated scores; normalization is fitted over all rows of ``inputs``.
+
+    With ``by``, the rows of each of its values are a population of their own. A missing
+    feature leaves the scores that use it missing, also where all other users share one value.
+    """
     feats = sorted({feat for terms in spec.weights.values() for _, feat, _ in terms})
-    normed = apply_minmax(inputs, fit_minmax(inputs, feats), feats, [f"__n_{c}" for c in feats])
+    normed = apply_minmax(inputs, fit_minmax(inputs, feats, by), feats, [f"__n_{c}" for c in feats], by)
     scores = {}
     for perk in spec.order:
         total = None
         for w, feat, inverted in spec.weights[perk]:
-            x = F.col(f"__n_{feat}")
+            x = F.when(F.col(feat).isNotNull(), F.col(f"__n_{feat}"))
             term = F.lit(w) * ((F.lit(1.0) - x) if inverted else x)
             total = term if total is None else total + term
         scores[perk] = total
@@ -160,9 +164,9 @@ def assign_perk(
     return df.withColumn(out, choice)
 
 
-def final_assignment(inputs: DataFrame, spec: PerkSpec = PerkSpec()) -> DataFrame:
+def final_assignment(inputs: DataFrame, spec: PerkSpec = PerkSpec(), by: str | None = None) -> DataFrame:
     """Adds ungated scores, gated scores (``gated_<perk>``) and both choices, in one projection."""
-    scored = perk_scores(inputs, spec)
+    scored = perk_scores(inputs, spec, by)
     ungated = assign_perk(scored, spec.order, "assigned_perk")
     gated = gate_scores(ungated, spec, prefix="gated_")
     return assign_perk(gated, spec.order, "assigned_perk_final", prefix="gated_")

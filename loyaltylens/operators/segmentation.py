@@ -67,7 +67,11 @@ def fit_standard(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def standard_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ("user_id",)) -> DataFrame:
     """Z-scores with population std; a constant column becomes 0 and a missing value the mean (0)."""
-    fit = fit_standard(df, cols)
+    return apply_standard(df, fit_standard(df, cols), cols, keep)
+
+
+def apply_standard(df: DataFrame, fit: DataFrame, cols: Sequence[str], keep: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Z-scores with the means and deviations that ``fit_standard`` found, here or in an earlier run."""
     j = df.crossJoin(F.broadcast(fit))
     out = []
     for c in cols:
@@ -272,6 +276,8 @@ def seed_runs(
         weights[row["run"]][row["cluster"]] = row["n"]
     for r, w, (_, k, seed, i) in zip(near, weights, plans):
         distinct = len(np.unique(r.centers, axis=0))
+        if not distinct:
+            continue  # no rows, so no centres
         r.centers = _kmeans_pp(r.centers, np.maximum(w, 1e-9), min(k, distinct), np.random.default_rng([seed, i]))
     return near
 
@@ -287,9 +293,14 @@ def best_runs(runs: list[KMeansRun]) -> dict[tuple, KMeansRun]:
 
 
 def assign_segments(x: DataFrame, run: KMeansRun, key: str = "user_id", label: str = "segment") -> DataFrame:
-    """Labels every row by its nearest centre; labels are renumbered by cluster size, largest first."""
+    """Labels every row by its nearest centre; labels are renumbered by cluster size, largest first.
+
+    ``run.centers`` is put in the order of the labels. Without rows there are no labels.
+    """
     centers = run.centers
     cols = run.cols
+    if not len(centers):
+        return x.select(key, F.lit(None).cast("int").alias(label)).limit(0)
 
     def fn(batches):
         for pdf in batches:
@@ -301,6 +312,7 @@ def assign_segments(x: DataFrame, run: KMeansRun, key: str = "user_id", label: s
     sizes = raw.groupBy("__raw").count().collect()
     order = sorted(sizes, key=lambda r: (-r["count"], tuple(centers[r["__raw"]])))
     mapping = {r["__raw"]: i for i, r in enumerate(order)}
+    run.centers = centers[[r["__raw"] for r in order]]
     expr = F.create_map(*[F.lit(v) for kv in mapping.items() for v in kv])
     return raw.select(key, expr[F.col("__raw")].cast("int").alias(label))
 
@@ -346,8 +358,8 @@ def _anchor_sums(anchors: np.ndarray, cols: list[str], label: str):
     return fn
 
 
-def _silhouette_from_sums(sums: pd.DataFrame, own: np.ndarray) -> float | None:
-    """Mean silhouette of the anchors from per-(anchor, cluster) distance sums and counts."""
+def _silhouettes_from_sums(sums: pd.DataFrame, own: np.ndarray) -> np.ndarray | None:
+    """Silhouette of each anchor from per-(anchor, cluster) distance sums and counts."""
     if sums["cluster"].nunique() < 2:
         return None
     pivot_d = sums.pivot_table(index="anchor", columns="cluster", values="dist", aggfunc="sum", fill_value=0.0)
@@ -366,7 +378,7 @@ def _silhouette_from_sums(sums: pd.DataFrame, own: np.ndarray) -> float | None:
         b_val = float(others.min())
         denom = max(a_val, b_val)
         scores[a] = 0.0 if denom == 0 else (b_val - a_val) / denom
-    return float(scores.mean())
+    return scores
 
 
 def silhouette(
@@ -374,19 +386,21 @@ def silhouette(
 ) -> DataFrame:
     """Mean Euclidean silhouette; exact when rows <= ``max_anchors``, else estimated on hash-chosen anchors.
 
-    One row: ``silhouette`` (null with fewer than two labels) and ``anchors`` used.
+    Each label has its own anchors, equally many where it has enough rows, so small segments are
+    measured as well as large ones. One row: ``silhouette`` (null with fewer than two labels),
+    ``anchors`` used, and ``standard_error`` of the estimate, which is 0 where it is exact.
     """
     cols = list(cols)
-    anc = (
-        df.where(F.col(label).isNotNull())
-        .select(key, label, *cols)
-        .orderBy(F.xxhash64(F.col(key)), F.col(key))
-        .limit(max_anchors)
-        .toPandas()
-    )
-    spark = df.sparkSession
-    if anc.empty:
-        return spark.createDataFrame([(None, 0)], "silhouette double, anchors int")
+    spark, schema = df.sparkSession, "silhouette double, anchors int, standard_error double"
+    labelled = df.where(F.col(label).isNotNull())
+    sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
+    total = sum(sizes.values())
+    if not total:
+        return spark.createDataFrame([(None, 0, None)], schema)
+    each = max_anchors if total <= max_anchors else max(max_anchors // len(sizes), 2)
+    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key)), F.col(key))
+    ranked = labelled.select(key, label, *cols, F.row_number().over(order).alias("__r"))
+    anc = ranked.where(F.col("__r") <= each).toPandas()
     pts = anc[cols].to_numpy(dtype=float)
     sums = (
         df.where(F.col(label).isNotNull())
@@ -396,8 +410,17 @@ def silhouette(
         .agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
         .toPandas()
     )
-    score = _silhouette_from_sums(sums, anc[label].to_numpy())
-    return spark.createDataFrame([(score, len(anc))], "silhouette double, anchors int")
+    own = anc[label].to_numpy()
+    scores = _silhouettes_from_sums(sums, own)
+    if scores is None:
+        return spark.createDataFrame([(None, len(anc), None)], schema)
+    mean, variance = 0.0, 0.0
+    for name, size in sizes.items():
+        drawn = scores[own == name]
+        mean += size / total * float(drawn.mean())
+        if len(drawn) < size:
+            variance += (size / total) ** 2 * float(drawn.var(ddof=1)) / len(drawn) * (1 - len(drawn) / size)
+    return spark.createDataFrame([(mean, len(anc), variance**0.5)], schema)
 
 
 def _squared_silhouette_sums(specs: list, all_cols: list[str]):

@@ -14,6 +14,7 @@ from loyaltylens.functions.quantiles import grouped_quantiles
 from loyaltylens.operators import cohort as ops
 from loyaltylens.operators.extract import EXTRACT_COLUMNS
 from loyaltylens.plans.stages import Stages, output_dir
+from loyaltylens.session import store
 
 
 def active_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def cohort_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_session_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the enriched cohort session extract (replacing an earlier run) and reads it back."""
     path = output_dir(spark, "session_extract")
-    Stages(spark, data_dir).extract().select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(path)
+    Stages(spark, data_dir, single_pass=True).extract().select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -73,9 +74,13 @@ def _cohort_profiles(st: Stages) -> DataFrame:
 
 def tenure_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure in days and age in years of each cohort user, as of their last in-window session."""
-    prof = _cohort_profiles(Stages(spark, data_dir))
-    return prof.select(
+    return _tenure_age(Stages(spark, data_dir)).drop("session_count")
+
+
+def _tenure_age(st: Stages) -> DataFrame:
+    return _cohort_profiles(st).select(
         "user_id",
+        "session_count",
         whole_days_between(F.col("sign_up_date"), F.col("last_session_start")).alias("tenure_days"),
         round_half_even(whole_days_between(F.col("birthdate"), F.col("last_session_start")) / F.lit(365.25), 1).alias(
             "age_years"
@@ -85,9 +90,7 @@ def tenure_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_plausibility_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible ages, negative tenure and the spread of session counts among cohort users."""
-    t = tenure_age(spark, data_dir)
-    prof = _cohort_profiles(Stages(spark, data_dir)).select("user_id", "session_count")
-    both = t.join(prof, "user_id")
+    both = store(_tenure_age(Stages(spark, data_dir)))  # one row per user, read for the counts and the median
     stats = both.agg(
         F.min("age_years").alias("age_min"),
         F.max("age_years").alias("age_max"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.operators import features as ops
 from loyaltylens.operators import quality as q
+from loyaltylens.operators.segmentation import FEATURE_SET_B
 from loyaltylens.plans.stages import Stages
 
 SPEND_COLUMNS = ["total_flight_base_fare_usd", "total_hotel_cost_est_usd", "total_travel_spend_est_usd"]
@@ -24,7 +27,15 @@ def user_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and trip with booking flags, clipped values, distance, savings and hotel cost."""
-    return Stages(spark, data_dir).trips()
+    st = Stages(spark, data_dir)
+    return ops.hotel_names(st.trips(), st.src.hotels)
+
+
+def select_features(
+    spark: SparkSession, data_dir: str, cols: Sequence[str] = FEATURE_SET_B, rename: dict[str, str] | None = None
+) -> DataFrame:
+    """The modelling features of each cohort user, in the given order and under optional new names."""
+    return ops.select_features(Stages(spark, data_dir).user_features(), ["user_id", *cols], rename)
 
 
 def user_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyaltylens.functions.quantiles import value_counts
 from loyaltylens.operators import cleaning
 from loyaltylens.operators import quality as q
 from loyaltylens.plans.stages import Stages
@@ -17,8 +18,9 @@ REPORT_COLUMNS = [
 ]
 
 
-def _measures(st: Stages) -> DataFrame:
-    return st.repaired().withColumnRenamed("hotel_nights_clean", "nights_clean").select(*REPORT_COLUMNS)
+def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight measures of each extract row, read once by whoever counts their values."""
+    return Stages(spark, data_dir, single_pass=True).repaired().withColumnRenamed("hotel_nights_clean", "nights_clean").select(*REPORT_COLUMNS)
 
 
 def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,23 +107,22 @@ def session_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 1st and 99th percentile bounds of the eight session measures."""
-    return cleaning.fit_winsor_bounds(_measures(Stages(spark, data_dir)), REPORT_COLUMNS)
+    return cleaning.fit_winsor_bounds(_measures(spark, data_dir), REPORT_COLUMNS)
 
 
 def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same bounds from bounded-memory sketches, for inputs too large for exact percentiles."""
-    return cleaning.fit_winsor_bounds_approx(_measures(Stages(spark, data_dir)), REPORT_COLUMNS)
+    return cleaning.fit_winsor_bounds_approx(_measures(spark, data_dir), REPORT_COLUMNS)
 
 
 def winsor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds and capped counts per winsorized column."""
-    m = _measures(Stages(spark, data_dir))
-    return q.winsor_report(m, cleaning.fit_winsor_bounds(m, REPORT_COLUMNS), REPORT_COLUMNS)
+    return q.winsor_report(value_counts(_measures(spark, data_dir), REPORT_COLUMNS), REPORT_COLUMNS)
 
 
 def outlier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile clipping against the 1.5 x IQR rule, per session measure."""
-    return q.outlier_comparison(_measures(Stages(spark, data_dir)), REPORT_COLUMNS)
+    return q.outlier_comparison(value_counts(_measures(spark, data_dir), REPORT_COLUMNS), REPORT_COLUMNS)
 
 
 def hotel_nights_qc(spark: SparkSession, data_dir: str) -> DataFrame:

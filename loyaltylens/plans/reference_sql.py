@@ -652,7 +652,7 @@ FROM t"""
 
 def all_reference_sql() -> dict[str, str]:
     """Analysis name -> reference SQL."""
-    return {**_core_sql(), **_FEED_SQL}
+    return {**_core_sql(), **_FEED_SQL, **_CHANGES_SQL}
 
 
 def _core_sql() -> dict[str, str]:
@@ -800,6 +800,76 @@ SELECT session_id, user_id, trip_id, session_start, session_end, page_clicks, fl
 STREAM_ACTIVE_COHORT_SQL = ACTIVE_COHORT_SQL
 
 
+SELECT_FEATURES_SQL = f"WITH {_FEATURES} SELECT user_id, {', '.join(_SET_B)} FROM features"
+
+_RULE_LABELS = """,
+labels AS (
+  SELECT c.user_id, LEAST(COALESCE(h.hotel_trips_count, 0), 3)::BIGINT AS segment
+  FROM cohort c LEFT JOIN hotel_users h ON h.user_id = c.user_id
+)
+"""
+SEGMENT_RULE_LABELS_SQL = f"WITH {_TRIPS}{_RULE_LABELS} SELECT * FROM labels"
+
+_PERKS = ["no_cancellation_fees", "exclusive_discounts", "free_hotel_meal", "one_night_free_hotel_with_flight", "free_checked_bag"]
+PERK_MIX_UNGATED_SQL = f"WITH {_ASSIGNED}{_RULE_LABELS} SELECT segment, " + ", ".join(
+    f"round_even(COUNT(*) FILTER (WHERE assigned_perk = '{p}')::DOUBLE / COUNT(*), 3) AS {p}" for p in _PERKS
+) + " FROM labels JOIN assigned USING (user_id) GROUP BY segment"
+
+TRIP_OUTCOMES_SQL = """
+WITH trips AS (
+  SELECT user_id, trip_id,
+         MIN(session_start) FILTER (WHERE (flight_booked IS TRUE OR hotel_booked IS TRUE) AND cancellation IS NOT TRUE) AS booked_at,
+         MIN(session_start) FILTER (WHERE cancellation IS TRUE) AS cancelled_at
+  FROM sessions WHERE trip_id IS NOT NULL GROUP BY user_id, trip_id
+),
+flown AS (SELECT DISTINCT ON (trip_id) trip_id, departure_time, base_fare_usd FROM flights),
+stays AS (
+  SELECT trip_id, check_in_time, hotel_per_room_usd * rooms * CASE WHEN nights > 0 THEN nights
+         WHEN nights <= 0 AND date_diff('day', check_in_time::DATE, check_out_time::DATE) > 0
+         THEN date_diff('day', check_in_time::DATE, check_out_time::DATE) END AS cost
+  FROM hotels
+),
+joined AS (
+  SELECT t.*, CASE WHEN f.trip_id IS NULL THEN h.check_in_time ELSE f.departure_time END AS departs_at,
+         COALESCE(f.base_fare_usd, 0) + COALESCE(h.cost, 0) AS value_usd
+  FROM trips t LEFT JOIN flown f ON f.trip_id = t.trip_id LEFT JOIN stays h ON h.trip_id = t.trip_id
+)
+SELECT user_id, trip_id, booked_at, cancelled_at, departs_at,
+       date_diff('day', cancelled_at::DATE, departs_at::DATE) AS notice_days, value_usd
+FROM joined"""
+
+
+def _assigned_over(sessions: str) -> str:
+    """The perk assignment over another table of sessions."""
+    return f"(WITH {_ASSIGNED.replace('FROM sessions', f'FROM {sessions}')} SELECT * FROM assigned)"
+
+
+_SNAPSHOTS = ["2023-05-01", "2023-06-01", "2023-07-01", "2023-08-01"]
+PERK_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS snapshot, user_id, assigned_perk_final FROM "
+    + _assigned_over(f"(SELECT * FROM sessions WHERE session_start < TIMESTAMP '{d} 00:00:00') s")
+    for d in _SNAPSHOTS
+)
+
+REWARD_REFRESH_SQL = f"""WITH loaded AS (SELECT DISTINCT ON (session_id) * FROM sessions),
+merged AS ({FEED_UPSERT_SESSIONS_SQL}),
+old AS (SELECT * FROM {_assigned_over('loaded')}),
+new AS (SELECT * FROM {_assigned_over('merged')})
+SELECT user_id, old.assigned_perk_final AS perk_before, new.assigned_perk_final AS perk_after,
+       CASE WHEN old.user_id IS NULL THEN 'joined' WHEN new.user_id IS NULL THEN 'left'
+            WHEN old.assigned_perk_final IS NOT DISTINCT FROM new.assigned_perk_final THEN 'kept' ELSE 'changed' END AS change
+FROM old FULL JOIN new USING (user_id)"""
+
+_CHANGES_SQL = {
+    "select_features": SELECT_FEATURES_SQL,
+    "segment_rule_labels": SEGMENT_RULE_LABELS_SQL,
+    "perk_mix_ungated": PERK_MIX_UNGATED_SQL,
+    "trip_outcomes": TRIP_OUTCOMES_SQL,
+    "perk_history": PERK_HISTORY_SQL,
+    "reward_refresh": REWARD_REFRESH_SQL,
+}
+
+
 def _missing(table: str, cols: list[str]) -> str:
     parts = [
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS nulls, "
@@ -965,7 +1035,7 @@ point AS (
   FROM means m JOIN cluster_sizes z ON z.segment = m.own GROUP BY m.user_id
 )
 SELECT AVG(CASE WHEN n <= 1 OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-       (SELECT COUNT(*) FROM labeled_scaled)::INTEGER AS anchors
+       (SELECT COUNT(*) FROM labeled_scaled)::INTEGER AS anchors, 0.0::DOUBLE AS standard_error
 FROM point"""
 
 PERK_SCORE_TABLE_SQL = f"""WITH {_ASSIGNED}

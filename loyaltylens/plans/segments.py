@@ -100,6 +100,7 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, n_init: int = 10, s
     rows = [
         (name, k, None if s is None else round(s, 4), round(run.inertia, 2))
         for (name, k, run), s in zip(chosen, scores)
+        if len(run.centers)  # none without users
     ]
     return spark.createDataFrame(rows, "feature_set string, k int, squared_silhouette double, inertia double")
 
@@ -169,6 +170,29 @@ def perk_mix(
     return reports.perk_mix(Stages(spark, data_dir).segmented_users(), "segment", perk, PERK_ORDER, places)
 
 
+def segment_rule_labels(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """A segment label by a fixed rule: the user's number of hotel trips, ``top`` for all above it.
+
+    The labels fit wherever a report takes a segment, and make its result exactly checkable.
+    """
+    return _rule_labels(Stages(spark, data_dir), top)
+
+
+def _rule_labels(st: Stages, top: int = 3) -> DataFrame:
+    trips = F.least(F.coalesce("hotel_trips_count", F.lit(0)), F.lit(top)).cast("long")
+    return st.cohort().join(st.hotel_users(), "user_id", "left").select("user_id", trips.alias("segment"))
+
+
+def perk_mix_ungated(spark: SparkSession, data_dir: str, seg: DataFrame | None = None) -> DataFrame:
+    """Per segment, the share of users with each perk before gating; segments are those of ``seg``.
+
+    By default they follow from the number of hotel trips.
+    """
+    st = Stages(spark, data_dir)
+    labelled = st.perks().select("user_id", "assigned_perk").join(_rule_labels(st) if seg is None else seg, "user_id")
+    return reports.perk_mix(labelled, "segment", "assigned_perk", PERK_ORDER, 3)
+
+
 def top_perks(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and second final perk per segment with shares to one place."""
     t = reports.top_perks(Stages(spark, data_dir).segmented_users(), "segment", "assigned_perk_final", PERK_ORDER)

@@ -24,9 +24,9 @@ from loyaltylens.functions.columns import (
 )
 from loyaltylens.operators import cohort as cohort_ops
 from loyaltylens.plans.stages import output_dir
-from loyaltylens.session import store
 from loyaltylens.sources.schemas import SESSION_FEED, SESSIONS
 from loyaltylens.sources.tables import read_table, table_path
+from loyaltylens.sources.versions import read_current, write_version
 
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]
 BOOL_COLUMNS = ["flight_discount", "hotel_discount", "flight_booked", "hotel_booked", "cancellation"]
@@ -116,13 +116,19 @@ def upsert_sessions(base: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 
 def feed_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions table merged with the valid feed by session_id, written and read back.
+    """The sessions table merged with the valid feed by session_id, stored as the current version.
 
     Both tables are read anew each time, so new sessions are found and repeating the merge
-    changes nothing. Each run writes a folder of its own; a failed one damages no other.
+    changes nothing. ``merged_sessions`` finds the result, also from another process.
     """
     current = read_table(spark, data_dir, "sessions")
-    return store(upsert_sessions(current, valid_feed(parse_feed(read_feed(spark, data_dir)))))
+    merged = upsert_sessions(current, valid_feed(parse_feed(read_feed(spark, data_dir))))
+    return write_version(merged, _run_dir(spark, "merged_sessions", data_dir))
+
+
+def merged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last complete run of ``feed_upsert_sessions`` stored."""
+    return read_current(spark, _run_dir(spark, "merged_sessions", data_dir))
 
 
 def batch_counts(parsed: DataFrame) -> DataFrame:

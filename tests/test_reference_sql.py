@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from loyaltylens.plans import cohort, features, perks, quality, segments
+from loyaltylens.plans import changes, cohort, features, perks, quality, segments
 from loyaltylens.streaming import feed
 from loyaltylens.plans.reference_sql import all_reference_sql
 
@@ -66,6 +66,12 @@ ANALYSES = {
     "feed_upsert_sessions": feed.feed_upsert_sessions,
     "stream_active_cohort": feed.stream_active_cohort,
     "table_missingness": quality.table_missingness,
+    "select_features": features.select_features,
+    "segment_rule_labels": segments.segment_rule_labels,
+    "perk_mix_ungated": segments.perk_mix_ungated,
+    "trip_outcomes": changes.trip_outcomes,
+    "perk_history": changes.perk_history,
+    "reward_refresh": changes.reward_refresh,
 }
 
 SQL = all_reference_sql()
