@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,26 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Sizes of what is broadcast or held by each task. They are fixed for any amount of data, and
 # affect speed only.
-SKETCH_BITS = 24
+LEVEL_BITS = 24
 SLICES = 256
+# Documents that hold a shingle before it counts as common.
+COMMON_FROM = 3
 FILTER_BITS = 24
 TREE_SETS = 512
 
 
-def _order(shingles: np.ndarray, commonness: np.ndarray) -> np.ndarray:
+@dataclass
+class _Commonness:
+    """How common shingles are. Those from ``counted_below`` on aren't counted, and come last."""
+
+    counted_below: np.uint64
+    levels: np.ndarray
+
+
+def _order(shingles: np.ndarray, commonness: _Commonness) -> np.ndarray:
     """A set's shingles in global order, the rarest first and ties by hash."""
-    rank = commonness[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+    rank = commonness.levels[(shingles >> np.uint64(16) & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)]
+    rank = np.where(shingles < commonness.counted_below, rank, 255)
     return shingles[np.argsort(rank, kind="stable")]
 
 
@@ -63,41 +75,41 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
-def _commonness(texts: DataFrame, size: int) -> np.ndarray:
-    """How common shingles are, by the first bits of their hash, on a logarithmic scale.
+def _commonness(texts: DataFrame, size: int, percent: int) -> _Commonness:
+    """How many documents hold a shingle, counted exactly, on a logarithmic scale.
 
-    Covers all texts. Each task counts its own shingles; the counts are added up slice by
-    slice, and the result has the same size for any amount of data.
+    A set is looked up by its first few shingles, so only a fixed share of all shingles, chosen
+    by hash, has to be counted; it is twice what a set needs. Of these only common ones have a
+    level. Where two of them meet in one place of the table, the higher level holds for both.
     """
-    width = (1 << SKETCH_BITS) // SLICES
+    counted_below = np.uint64((100 - percent) * 2**64 // 50)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint8)  # a task's own counts stop at 255
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in utf8_texts(batch.column(0)):
-                place = (shingle_set(data, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                counts[place] += counts[place] < 255
-        for i in range(SLICES):
-            part = counts[i * width : (i + 1) * width]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [zlib.compress(part.tobytes(), 1)]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+                found = shingle_set(data, size)
+                yield pa.RecordBatch.from_arrays([pa.array(found[: np.searchsorted(found, counted_below)].view(np.int64))], ["shingle"])
+
+    width = (1 << LEVEL_BITS) // SLICES
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, part in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                sums.setdefault(i, np.zeros(width, np.uint64))
-                sums[i] += np.frombuffer(zlib.decompress(part), np.uint8)
-        for i, total in sums.items():
-            level = np.minimum(np.round(8 * np.log2(total + 1.0)), 255).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [zlib.compress(level.tobytes(), 1)]})
-
-    schema = "slice bigint, counts binary"
-    parts = texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()  # SLICES rows
+            at, level = batch["place"].to_numpy(), batch["level"].to_numpy().astype(np.uint8)
+            for i in np.unique(at // width).tolist():
+                here = at // width == i
+                np.maximum.at(slices.setdefault(i, np.zeros(width, np.uint8)), at[here] % width, level[here])
+        for i, levels in slices.items():
+            yield pa.RecordBatch.from_pydict({"slice": [i], "levels": [zlib.compress(levels.tobytes(), 1)]})
+
+    counts = texts.mapInArrow(held, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_FROM)
+    place = F.shiftrightunsigned("shingle", 16).bitwiseAND(F.lit((1 << LEVEL_BITS) - 1))
+    levels = counts.select(place.alias("place"), F.least(F.rint(6 * F.log2("n")), F.lit(254)).cast("long").alias("level"))
+    parts = levels.repartition((F.col("place") / width).cast("long")).mapInArrow(fill, "slice bigint, levels binary").collect()
     found = np.zeros((SLICES, width), np.uint8)
-    for i, level in parts:
-        found[i] = np.frombuffer(zlib.decompress(level), np.uint8)
-    return found.reshape(-1)
+    for i, packed in parts:  # at most one for each slice
+        found[i] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return _Commonness(counted_below, found.reshape(-1))
 
 
 def _nodes(text: Column, size: int, percent: int, commonness: Broadcast) -> Column:
@@ -235,7 +247,7 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
     """``doc_id``, ``text_hash``, ``node`` and ``n`` of each row; and the components of linked nodes."""
     context = docs.sparkSession.sparkContext
     texts = docs.select("text").where("text is not null")
-    commonness = context.broadcast(_commonness(texts, size))
+    commonness = context.broadcast(_commonness(texts, size, percent))
     described = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _nodes(F.col("text"), size, percent, commonness).alias("d"))
     rows = store(described.select("doc_id", "text_hash", "d.*"))
 
