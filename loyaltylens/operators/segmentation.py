@@ -183,6 +183,8 @@ def fit_kmeans_runs(
     ``x`` holds the scaled feature columns. Stops a run when its centres move by
     less than ``tol`` times the mean feature variance, like scikit-learn.
     """
+    if not any(len(r.centers) for r in runs):
+        return runs  # no rows
     all_cols = sorted({c for r in runs for c in r.cols})
     dim = max(len(r.cols) for r in runs)
     data = x.select(*all_cols)
