@@ -87,7 +87,7 @@ def fit_weights(
 def mix(
     docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = 1.0, seed: int = 17
 ) -> DataFrame:
-    """Adds ``topic``, ``weight`` and ``copies`` to ``docs``.
+    """Adds ``topic``, ``weight`` and ``copies`` to ``docs``, in place of columns that have these names.
 
     ``weight`` is how often a document is expected in a mix of ``keep`` times the present
     tokens. ``copies`` is the next whole number above or below it, drawn by a hash of id and
@@ -111,8 +111,8 @@ def mix(
         same &= F.col(n).eqNullSafe(F.col(f"{n}_value"))
     expected = F.coalesce("weight", F.lit(1.0)) * keep
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", F.xxhash64("row.text")), F.lit(1 << 40)) / (1 << 40)
-    found = rows.join(weights, same, "left").select("row.*", "topic", expected.alias("weight"), draw.alias("draw"))
-    return found.withColumn("copies", F.floor(F.col("weight") + F.col("draw")).cast("long")).drop("draw")
+    copies = F.floor(expected + draw).cast("long")
+    return rows.join(weights, same, "left").select("row.*", "topic", expected.alias("weight"), copies.alias("copies"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -252,7 +252,7 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
     rows = store(described.select("doc_id", "text_hash", "d.*"))
 
     nodes = rows.where("n > 0").select("node", "n", "signature").dropDuplicates(["node"])
-    looked_up = rows.select("node", F.explode("rare").alias("shingle"))
+    looked_up = rows.select("node", F.posexplode("rare").alias("position", "shingle"))
     met = looked_up.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = store(looked_up.join(met.select("shingle"), "shingle").distinct())
     shares = shared.groupBy("node").agg(F.count("*").alias("shares"))
@@ -285,14 +285,26 @@ def link_sets(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PER
 
     # A group of two has its one pair in ``likely``; larger groups have more than those with the hub.
     member = shared.where("size > 2").join(settled, "node", "left")
-    member = member.select("shingle", "node", F.coalesce("root", "node").alias("root"))
+    member = member.select("shingle", "node", F.coalesce("root", "node").alias("root"), "position")
     mixed = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    parities = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), *[F.first(F.col("parities")[i]).alias(f"p{i}") for i in range(4)])
-    member = store(member.join(mixed.select("shingle"), "shingle", "left_semi").join(parities, "node"))
+    member = store(member.join(mixed.select("shingle"), "shingle", "left_semi"))
+    crowded = rows.join(member.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    crowded = crowded.select("node", "n", "rare", *[F.col("parities")[i].alias(f"p{i}") for i in range(4)])
+    member = member.join(crowded, "node").withColumns(
+        {"before": F.slice("rare", F.lit(1), F.col("position")), "last": F.get("rare", F.col("position") - 1)}
+    ).drop("rare")
+    member = store(member.select("node", "shingle", *[c for c in member.columns if c not in ("node", "shingle")]))
     one, other = (member.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in member.columns[2:]], F.col("node").alias(x)) for x in "ab")
     odd = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(4)), F.lit(0))
     total = F.col("n_a") + F.col("n_b")
     near = 2 * percent * total <= (100 + percent) * (total - odd)
+    # What two sets share begins with their first shared shingle, so the rest of both from there on
+    # must be long enough. Common shingles stand late in a set's order and seldom pass.
+    rest = F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
+    near = near & ((100 + percent) * rest >= percent * total)
+    # A pair meets at the first shingle that both look up, and at no other. Near copies mostly share
+    # the one before as well, which is quicker to see.
+    near = near & F.coalesce(F.col("last_a") != F.col("last_b"), F.lit(True)) & ~F.arrays_overlap("before_a", "before_b")
     same = one["shingle"] == other["shingle"]
     crossing = one.join(other, same & (F.col("root_a") < F.col("root_b")) & near).select("a", "b").distinct()
     more = linked(apart(likely).union(possible(crossing)).distinct())

@@ -253,6 +253,12 @@ def test_mix_reaches_its_targets(spark, tables):
     assert mixed.count() == len(tables[1]) and mixed.where("weight is null or copies is null").isEmpty()
 
 
+def test_mix_keeps_columns_of_any_name(spark, tables):
+    docs = spark.read.parquet(f"{tables[0]}/documents.parquet").withColumns({"draw": F.lit("own"), "tokens": F.lit(1)})
+    mixed = mixing.mix(docs)
+    assert mixed.columns == [*docs.columns, "topic", "weight", "copies"] and mixed.where("draw <> 'own'").isEmpty()
+
+
 def test_shared_lines(spark, tables):
     folder, docs, _ = tables
     key = lambda x: lower(x.strip(" \t\n\x0b\x0c\r"))
