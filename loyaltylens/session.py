@@ -50,18 +50,23 @@ def materialize(df: DataFrame) -> DataFrame:
 _RUN = f"intermediates-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The name of an unused folder among the stored intermediates, for files in other formats."""
+    return f"{checkpoint_dir(spark)}/{_RUN}/{uuid.uuid4().hex}"
+
+
 def store(df: DataFrame) -> DataFrame:
     """Writes a reused intermediate as Parquet in the shared folder and reads it back.
 
     Unlike a checkpoint, later scans read only the columns and rows they need.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{_RUN}/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_intermediates(spark: SparkSession) -> None:
-    """Removes what ``store`` wrote in this process, once all results that read it are consumed."""
+    """Removes the stored intermediates of this process, once all results that read them are consumed."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/{_RUN}")
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
