@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, over small made-up documents with odd rows."""
 
+import gzip
 import hashlib
 import random
 import re
@@ -209,6 +210,62 @@ def test_personal_data(spark, tables):
     assert found[20].spans == "" and found[20].base_sha256 == sha("")
 
 
+def test_proven_personal_data_equals_the_plain_patterns():
+    """Made-up strings of the characters that the patterns tell apart."""
+    def plain(text):
+        found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+            found += [(m.start(), 1, m.end())] if all(int(x) <= 255 for x in m[0].split(".")) else []
+        for kind, pattern, low, high in ((2, r"[0-9]([\x20-]?[0-9])+", 12, 19), (3, r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+            for m in re.finditer(pattern, text):
+                digits = [int(x) for x in m[0] if x in "0123456789"]
+                doubled = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits)))
+                found += [(m.start(), kind, m.end())] if low <= len(digits) <= high and (kind == 3 or doubled % 10 == 0) else []
+        return sorted(found)
+
+    rng, kinds = random.Random(11), Counter()
+    for alphabet in ("0123456789 -", "12.", "+12 ()-.", "a1@.-é ", "0123456789+@. -a"):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
+            assert personal.strict_spans(text) == plain(text), text
+            kinds.update(kind for _, kind, _ in plain(text))
+    assert min(kinds[k] for k in range(4)) > 50
+
+
+def test_model_finds_personal_data_that_the_patterns_miss(spark):
+    """All names and numbers are made up. Those that are looked for, and the words around them, were not learned from."""
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    card = lambda: next(x for x in iter(lambda: "4" + digits(15), None) if personal.luhn(x))
+    filler = lambda n: " ".join(rng.choice(["report", "on", "the", "garden", "was", "long", "and", "green"]) for _ in range(n))
+    texts = []
+    for i in range(400):
+        data = (f"ann.{digits(2)}@mail.example.com", f"10.{i % 256}.0.{i % 200}", card(), f"+1 ({digits(3)}) 555-{digits(4)}")[i % 4]
+        texts.append(f"{filler(8)} {data} {filler(6)} {digits(16)} {filler(3)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = personal.fit_model(docs)
+
+    hidden = {
+        0: lambda: f"bo{digits(2)} (at) post.example.org",
+        2: lambda: ".".join(re.findall("....", card())),
+        3: lambda: f"({digits(3)}) 555-{digits(4)}",
+    }
+    harmless = [
+        lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-1{digits(1)}",
+        lambda: f"1{digits(1)}.0{rng.randint(1, 9)}.20{digits(2)}",
+        lambda: f"{rng.randint(1, 9)}.{rng.randint(300, 999)}.{rng.randint(300, 999)}.{rng.randint(1, 9)}",
+    ]
+    for kind, form in hidden.items():
+        caught = 0
+        for _ in range(100):
+            before, data = filler(5), form()
+            added = model.added(f"{before} {data} {filler(4)}", [])
+            caught += (len(before) + 1, kind, len(before) + 1 + len(data)) in added
+        assert caught >= 90, (personal.KINDS[kind], caught)
+    wrong = [t for t in (f"{filler(5)} {rng.choice(harmless)()} {filler(4)}" for _ in range(300)) if model.added(t, [])]
+    assert len(wrong) <= 6, wrong[:5]
+
+
 def test_boosted_trees_separate_held_out_rows():
     rng = np.random.default_rng(3)
     rows = rng.random((2000, 4))
@@ -230,9 +287,12 @@ def test_archives_round_trip(spark, tables, tmp_path):
         original = len(payload.encode()) < 100 or i == first
         expected.append((i, len(payload.encode()), sha(payload), "response" if original else "revisit", None if original else first))
     same(archives.page_archives(spark, folder), expected)
-    archives.write_archives(archives.mark_revisits(spark.read.parquet(f"{folder}/pages.parquet")), f"{tmp_path}/warc")
-    blocks = archives.read_archives(spark, f"{tmp_path}/warc").where("record_type = 'response'").collect()
-    assert {bytes(b.block).decode() for b in blocks} == set(groups)
+    archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), f"{tmp_path}/warc")
+    responses = archives.read_archives(spark, f"{tmp_path}/warc").where("record_type = 'response'").collect()
+    assert {bytes(r.payload).decode() for r in responses} == set(groups)
+    raw = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("warc/part-*"))
+    kinds = Counter(re.findall(rb"WARC/1.1\r\nWARC-Type: ([a-z]+)\r\n", raw))
+    assert kinds == Counter(kind.encode() for *_, kind, _ in expected)
 
 
 def test_weak_labels_find_junk_on_held_out_labels(spark, data_root):
