@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,13 +70,14 @@ class _Searcher:
                 start = at - offset
                 if start >= 0 and text.startswith(self.pattern, start):
                     exact[start] = (start + size, 0)
-                elif k and not any(start - k <= s <= start + k for s in found):
+                elif k and not any(s in found for s in range(start - k, start + k + 1)):
                     low = max(0, start - k)
                     hit = self.fuzzy.search(text, low, start + size + k)
                     if hit and sum(hit.fuzzy_counts):
                         found[hit.start()] = (hit.end(), sum(hit.fuzzy_counts))
                 at = text.find(seed, at + 1)
-        clear = {s: x for s, x in found.items() if not any(a < x[0] - 1 and s < b[0] - 1 for a, b in exact.items())}
+        # Exact matches all have the pattern's size, so only a few starts can overlap another match.
+        clear = {s: x for s, x in found.items() if not any(a in exact for a in range(s - size + 2, x[0] - 1))}
         return exact | clear
 
 
@@ -84,14 +86,16 @@ def find_notices(data: bytes, searchers: list[_Searcher]) -> tuple[int, list[tup
     words = alnum_words(data)
     text = b" " + b" ".join(words) + b" "
     matches = []
-    spans = None
+    spans = blanks = None
     for s in searchers:
         for start, (end, errors) in s.places(text).items():
-            spans = spans or alnum_word_spans(data.decode())
+            if spans is None:
+                spans = alnum_word_spans(data.decode())
+                blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
             # An edit may have taken a blank at either end of the phrase.
             inner = start + (text[start : start + 1] == b" ")
-            first = text.count(b" ", 0, inner) - 1
-            last = max(first + 1, text.count(b" ", 0, end - (text[end - 1 : end] == b" ")))
+            first = int(np.searchsorted(blanks, inner)) - 1
+            last = max(first + 1, int(np.searchsorted(blanks, end - (text[end - 1 : end] == b" "))))
             matches.append(
                 (s.notice.label, first, last, spans[first][0], spans[last - 1][1], errors, 1 - errors / len(s.pattern))
             )

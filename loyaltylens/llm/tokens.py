@@ -15,7 +15,8 @@ from loyaltylens.llm.text import read
 
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 20
-REMEMBERED = 1_000_000
+# Remembered pieces are forgotten beyond this size; each takes about so much besides its text.
+REMEMBERED_BYTES, PIECE_BYTES = 160 << 20, 150
 
 # A lone space or line feed between two other characters always starts a new piece of a
 # byte-level vocabulary's own splitting, so cutting before it changes no token. Other white
@@ -42,9 +43,10 @@ def split_safely(text: str) -> list[str]:
 class TokenCounter:
     """Counts tokens of texts, and remembers the counts of pieces that come again."""
 
-    def __init__(self, tokenizer, batch_bytes: int = BATCH_BYTES, remembered: int = REMEMBERED):
-        self.tokenizer, self.batch_bytes, self.remembered = tokenizer, batch_bytes, remembered
+    def __init__(self, tokenizer, batch_bytes: int = BATCH_BYTES, remembered_bytes: int = REMEMBERED_BYTES):
+        self.tokenizer, self.batch_bytes, self.remembered_bytes = tokenizer, batch_bytes, remembered_bytes
         self.known: dict[str, int] = {}
+        self.known_bytes = 0
 
     def _learn(self, pieces: set[str]) -> None:
         """Encodes pieces in batches of about equal size in bytes."""
@@ -55,13 +57,15 @@ class TokenCounter:
             if held >= self.batch_bytes or i == len(pieces):
                 encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
                 self.known.update(zip(batch, map(len, encoded), strict=True))
+                self.known_bytes += held + PIECE_BYTES * len(batch)
                 batch, held = [], 0
 
     def counts(self, texts: list[str]) -> list[int]:
         found, start = [], 0
         while start < len(texts):
-            if len(self.known) > self.remembered:
+            if self.known_bytes > self.remembered_bytes:
                 self.known.clear()
+                self.known_bytes = 0
             parts, held, end = [], 0, start
             while end < len(texts) and (held < self.batch_bytes or not parts):
                 parts.append(split_safely(texts[end]))

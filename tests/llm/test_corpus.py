@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +98,20 @@ def test_notices(spark, tables):
     assert found.where("doc_id = 41").first().labels == "gpl"  # one letter differs
 
 
+def test_notices_take_time_in_proportion_to_a_text():
+    """A misspelt notice, over and over: eight times the text may take twice its share, at most."""
+    searchers = [notices._Searcher(n) for n in notices.BASE_NOTICES + notices.MORE_NOTICES]
+
+    def seconds(copies):
+        data = b"all rights resurved and general public license too " * copies
+        start = time.process_time()
+        words, matches = notices.find_notices(data, searchers)
+        assert (words, len(matches)) == (8 * copies, 2 * copies)
+        return time.process_time() - start
+
+    assert min(seconds(8000) for _ in range(2)) < 16 * min(seconds(1000) for _ in range(3))
+
+
 def test_notice_spans_are_code_points():
     searchers = [notices._Searcher(n) for n in notices.BASE_NOTICES]
     text = "É: All  Rights\nReserved, and all rihgts reserved"
@@ -345,7 +360,7 @@ def test_token_counts(spark, tables):
     count = lambda t: len(whole.encode(t or "", add_special_tokens=False).ids)
     same(tokens.token_counts(spark, folder), [(d[0], len((d[1] or "").encode()), count(d[1]), count(d[1]) > 1024) for d in docs])
     odd = ["  a", "a  b c\n\nd", " \n ", "a\tb c  ", "don't  stop<|endoftext|> x", "\x1c a b  c", "　x y", "a  b"]
-    assert tokens.TokenCounter(whole, batch_bytes=4, remembered=2).counts(odd) == [count(t) for t in odd]
+    assert tokens.TokenCounter(whole, batch_bytes=4, remembered_bytes=300).counts(odd) == [count(t) for t in odd]
 
 
 def test_pipeline(spark, tables):
