@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.llm.text import pack, read, unpack
+from loyaltylens.session import store
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -49,8 +50,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         # Two hashes: among many billions of lines a single one would meet by chance.
         .select("doc_id", "text_hash", "position", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
     )
+    # Stored, since a join can split a very common line's rows only if neither side is aggregated in it.
+    shared = store(shared_lines(lines, min_documents))
     dropped = (
-        lines.join(shared_lines(lines, min_documents), ["key_a", "key_b"])
+        lines.join(shared, ["key_a", "key_b"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
         .agg(F.collect_set("position").alias("dropped"))

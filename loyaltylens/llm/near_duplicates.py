@@ -345,6 +345,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, roots = link_sets(read(spark, data_dir, "documents").select("doc_id", "text"), size=4, percent=85)
     placed = rows.join(roots, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("root"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("rows"))
-    return placed.join(smallest.where("rows > 1"), "root", "left").select(
+    smallest = store(smallest.where("rows > 1"))  # so that a very large group's rows can be split
+    return placed.join(smallest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
