@@ -16,7 +16,9 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base)]), dtype=np.uint64)
 
 
-_TABLES = [_powers(_BASE, 1 << 16), _powers(_INVERSE, 1 << 16)]
+# Long texts are read in blocks of so many bytes, which bounds what a byte takes in memory.
+BLOCK_BYTES = 1 << 16
+_POWERS, _INVERSES = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -33,13 +35,33 @@ def word_hashes(data: bytes) -> np.ndarray:
     for all words at once, times a power that takes out where the word stands.
     """
     codes = np.frombuffer(data, np.uint8)
-    if len(codes) >= len(_TABLES[0]):
-        _TABLES[:] = _powers(_BASE, 2 * len(codes)), _powers(_INVERSE, 2 * len(codes))
+    if len(codes) > BLOCK_BYTES:
+        return _hashes_by_block(codes)
     inside = np.concatenate([[False], ~_SPACES[codes], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[codes] * _TABLES[0][: len(codes)], dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * _TABLES[1][starts])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[codes] * _POWERS[: len(codes)], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * _INVERSES[starts])
+
+
+def _hashes_by_block(codes: np.ndarray) -> np.ndarray:
+    """The same hashes for a long text: sums and powers run on from block to block, also within a word."""
+    before, after, scales = [], [], []
+    total, power, inverse, inside = np.zeros(1, np.uint64), _POWERS[:1], _INVERSES[:1], 0
+    for at in range(0, len(codes), BLOCK_BYTES):
+        block = codes[at : at + BLOCK_BYTES]
+        solid = np.concatenate([[bool(inside)], ~_SPACES[block]])
+        edges = np.flatnonzero(solid[1:] != solid[:-1])
+        starts, ends = edges[inside::2], edges[1 - inside :: 2]
+        steps = np.cumsum(_BYTE[block] * _POWERS[: len(block)], dtype=np.uint64)
+        sums = total + power * np.concatenate([np.zeros(1, np.uint64), steps])
+        before.append(sums[starts])
+        after.append(sums[ends])
+        scales.append(inverse * _INVERSES[starts])
+        total, power, inverse, inside = sums[-1:], power * _POWERS[-1:], inverse * _INVERSES[-1:], int(solid[-1])
+    if inside:
+        after.append(total)
+    return mix((np.concatenate(after) - np.concatenate(before)) * np.concatenate(scales))
 
 
 def shingle_set(data: bytes, size: int) -> np.ndarray:

@@ -41,7 +41,9 @@ def votes(counts: str = "counts") -> Column:
     """Each labeller's vote: 1 for good, 0 for bad, 2 for no opinion.
 
     A heuristic knows only its own kind of fault, so it votes against a document or abstains.
-    The last labeller votes for texts that raise no doubt at all. Texts without words get no vote.
+    The last labeller votes for texts that raise no doubt at all. It depends on the others, and
+    has to: a text mostly has one kind of fault, so without it the heuristics that agree most
+    would pass for the only ones that find bad texts. Texts without words get no vote.
     """
     found, worded = ratios(counts), F.col(f"{counts}.n_words") > 0
     clean = worded
@@ -75,6 +77,13 @@ def fit_trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
     return good
 
 
+def accuracies(patterns: np.ndarray, counts: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Each labeller's estimated share of right votes among those it gave; not a number if it gave none."""
+    right = np.where(patterns == 1, good[:, None], np.where(patterns == 0, 1 - good[:, None], 0))
+    given = counts @ (patterns != 2)
+    return np.divide(counts @ right, given, out=np.full(len(given), np.nan), where=given > 0)
+
+
 def features(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of a whole text and their shares: forms of words, and whether a word repeats."""
     words = word_hashes(data)

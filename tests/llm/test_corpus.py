@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loyaltylens.llm import archives, contamination, lines, mixing, near_duplicates, notices, personal, rules, tokens
-from loyaltylens.llm import weak_labels
+from loyaltylens.llm import shingles, weak_labels
 
 ALNUM = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 SOLID = re.compile("[^\x20\x09-\x0d]+")
@@ -206,6 +207,30 @@ def test_one_of_each_group_stays(spark, tables):
     assert ids[3] == 1 and ids[None] == 0 and not any(ids[i] for i in (72, 73, 74, 75)) and ids[7] == 2
 
 
+def test_words_keep_their_hash_wherever_they_stand(monkeypatch):
+    rng = random.Random(4)
+    words = [bytes(rng.choice(b"abc\xc3\xa9") for _ in range(rng.choice([1, 3, 30, 150]))) for _ in range(300)]
+    alone = [shingles.word_hashes(w)[0] for w in words]
+    text = b"".join(w + rng.choice([b" ", b"\n\t", b"   "]) for w in words)
+    assert shingles.word_hashes(text).tolist() == alone
+    for size in (1, 7, 64, len(text) - 1):  # words begin, end and run on at the edges of blocks
+        monkeypatch.setattr(shingles, "BLOCK_BYTES", size)
+        monkeypatch.setattr(shingles, "_POWERS", shingles._powers(shingles._BASE, size))
+        monkeypatch.setattr(shingles, "_INVERSES", shingles._powers(shingles._INVERSE, size))
+        assert shingles._hashes_by_block(np.frombuffer(text, np.uint8)).tolist() == alone
+        assert shingles._hashes_by_block(np.frombuffer(text.rstrip(), np.uint8)).tolist() == alone
+
+
+@pytest.mark.parametrize("unit", [b"%d ", b"%d"])
+def test_very_long_texts_take_bounded_memory(unit):
+    text = b"".join(unit % i for i in range(2_600_000))  # about 20 MB, as words or as a single one
+    tracemalloc.start()
+    found = shingles.shingle_set(text, 5)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) and peak < 10 * len(text) and held < len(found) * 8 + 1_000_000
+
+
 def test_prefix_tree_agrees_with_sets():
     rng = random.Random(2)
     for _ in range(200):
@@ -317,6 +342,17 @@ def test_weak_labels_find_junk_on_held_out_labels(spark, data_root):
     assert right > 0.95
 
 
+@pytest.mark.parametrize("share", [0.5, 0.8])
+def test_accuracies_of_planted_labellers_are_found(share):
+    rng, planted = np.random.default_rng(3), np.array([0.95, 0.9, 0.85, 0.8, 0.75])
+    good = (rng.random(100_000) < share)[:, None]
+    votes = np.where(rng.random((100_000, 5)) < planted, good, ~good).astype(int)
+    votes[rng.random(votes.shape) < 0.3] = 2
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    found = weak_labels.accuracies(patterns, counts, weak_labels.fit_trust(patterns, counts, rounds=2000))
+    assert found == pytest.approx(planted, abs=0.015)
+
+
 def test_mix_reaches_its_targets(spark, tables):
     cells = spark.createDataFrame([("a", "x", 70), ("a", "y", 10), ("b", "x", 15), ("b", "y", 5), ("c", "x", 0)], "source string, lang string, tokens long")
     target = lambda shares: spark.createDataFrame(list(shares.items()), "value string, share double")
