@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import pct_half_even
-from loyaltylens.functions.quantiles import counted_quantiles
+from loyaltylens.functions.quantiles import column_quantiles, counted_quantiles
 from loyaltylens.session import store
 
 
@@ -210,7 +210,7 @@ def unit_range_qc(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def spend_distribution(users: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per spend column (nulls as 0): min, median, p95, p99, max and pct of zero values."""
     filled = users.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    q = counted_quantiles(filled, cols, [0.5, 0.95, 0.99], ["median", "p95", "p99"])
+    q = column_quantiles(filled, cols, [0.5, 0.95, 0.99], ["median", "p95", "p99"])
     row = filled.agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.min(c).alias(f"mn{i}") for i, c in enumerate(cols)],

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import haversine_km, normalize_bool, parse_double, parse_long, parse_timestamp
-from loyaltylens.operators import cleaning, cohort, features, reports, scoring, segmentation
+from loyaltylens.operators import cleaning, cohort, features, quality, reports, scoring, segmentation
 from loyaltylens.sources import csv
 from loyaltylens.sources.schemas import SESSIONS
 
@@ -268,6 +268,13 @@ def test_select_features_keeps_present_columns_in_order(spark):
     assert got.columns == ["short", "user_id"] and tuple(got.first()) == (3.0, 1)
 
 
+def test_spend_distribution_by_hand(spark):
+    spend = spark.createDataFrame([(float(v), 5.0) for v in range(1, 5)] + [(None, 5.0)], "fare double, hotel double")
+    got = {r[0]: tuple(r)[1:] for r in quality.spend_distribution(spend, ["fare", "hotel"]).collect()}
+    assert got["fare"] == pytest.approx((0.0, 2.0, 3.8, 3.96, 4.0, 20.0))
+    assert got["hotel"] == (5.0, 5.0, 5.0, 5.0, 5.0, 0.0)
+
+
 def test_persona_and_fingerprint_columns():
     assert list(reports.COMPACT_FEATURES.values()) == [
         "session_dur_med_s", "clicks_med", "cancel_pct", "disc_flight_pct", "disc_avg", "bargain_idx", "hotel_trips",
