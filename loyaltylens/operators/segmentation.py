@@ -54,6 +54,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEED_ROUNDS = 4
 SEED_OVERSAMPLING = 3
 DEFAULT_MAX_ANCHORS = 4_096
+# Distances to centres that a task holds at a time.
+BLOCK_DISTANCES = 60_000
 # Rows per distance block inside a task: anchors x rows doubles stay small.
 ROW_CHUNK = 1_024
 
@@ -148,25 +150,49 @@ def _nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lab, np.maximum(d2[np.arange(len(x)), lab], 0.0)
 
 
+def _row_blocks(batches, cols: list[str], centers: int):
+    """Rows as matrices, so short that their distances to that many centres stay in the processor's cache."""
+    size = max(64, BLOCK_DISTANCES // max(centers, 1))
+    for pdf in batches:
+        xa = pdf[cols].to_numpy(dtype=float)
+        for lo in range(0, len(xa), size):
+            yield np.ascontiguousarray(xa[lo:lo + size])
+
+
 def _lloyd_partials(runs: list[KMeansRun], all_cols: list[str], dim: int):
-    """Per-task partial sums (count, squared error, coordinate sums) per run and cluster."""
-    specs = [([all_cols.index(c) for c in r.cols], r.centers) for r in runs]
+    """Per-task partial sums (count, squared error, coordinate sums) per run and cluster.
+
+    Runs with equally many centres are stacked, with 0 for columns that a run doesn't use. One
+    matrix product then gives the distances of all of them, and another one their sums.
+    """
+    index = [[all_cols.index(c) for c in r.cols] for r in runs]
+    used = np.array(sorted({tuple(np.isin(range(len(all_cols)), idx).astype(float)) for idx in index}))
+    stacks = []
+    for k in sorted({len(r.centers) for r in runs} - {0}):
+        ids = [i for i, r in enumerate(runs) if len(r.centers) == k]
+        c = np.zeros((len(ids), k, len(all_cols)))
+        for at, i in enumerate(ids):
+            c[at][:, index[i]] = runs[i].centers
+        stacks.append((ids, c, (c * c).sum(2)))
 
     def fn(batches):
-        acc = [(np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), dim))) for _, c in specs]
-        for pdf in batches:
-            xa = pdf[all_cols].to_numpy(dtype=float)
-            for (idx, c), (cnt, sse, sums) in zip(specs, acc):
-                x = xa[:, idx]
-                lab, d2 = _nearest(x, c)
-                cnt += np.bincount(lab, minlength=len(c))
-                sse += np.bincount(lab, weights=d2, minlength=len(c))
-                for j in range(x.shape[1]):
-                    sums[:, j] += np.bincount(lab, weights=x[:, j], minlength=len(c))
+        found = [np.zeros((c.shape[0] * c.shape[1], 1 + len(all_cols) + len(used))) for _, c, _ in stacks]
+        for x in _row_blocks(batches, all_cols, max((c.shape[0] * c.shape[1] for _, c, _ in stacks), default=0)):
+            summed = np.hstack([np.ones((len(x), 1)), x, (x * x) @ used.T])
+            for (ids, c, norms), total in zip(stacks, found):
+                near = (c.reshape(len(total), -1) @ x.T).reshape(*norms.shape, len(x)) - norms[:, :, None] / 2
+                own = near == near.max(1, keepdims=True)
+                if np.count_nonzero(own) > len(ids) * len(x):
+                    own &= own.cumsum(1) == 1  # of equally near centres the first one counts
+                total += own.reshape(len(total), -1).astype(float) @ summed
         rows = []
-        for ri, (cnt, sse, sums) in enumerate(acc):
-            for j in range(len(cnt)):
-                rows.append([ri, j, int(cnt[j]), float(sse[j]), *sums[j].tolist()])
+        for (ids, c, norms), total in zip(stacks, found):
+            for at, i in enumerate(ids):
+                squares = 1 + len(all_cols) + int(np.flatnonzero((used == np.isin(range(len(all_cols)), index[i])).all(1))[0])
+                for j, t in enumerate(total[at * c.shape[1]:(at + 1) * c.shape[1]]):
+                    sse = t[squares] - 2 * t[1:1 + len(all_cols)] @ c[at, j] + t[0] * norms[at, j]
+                    sums = t[1:][index[i]].tolist()
+                    rows.append([i, j, int(t[0]), max(float(sse), 0.0), *sums, *[0.0] * (dim - len(sums))])
         yield pd.DataFrame(rows, columns=["run", "cluster", "n", "sse", *[f"s{i}" for i in range(dim)]])
 
     return fn
@@ -223,6 +249,13 @@ def fit_kmeans_runs(
     return runs
 
 
+def _gap(x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Squared distance from each row to the nearest known point."""
+    half, size = (known * known).sum(1)[:, None] / 2, max(64, BLOCK_DISTANCES // len(known))
+    near = [(known @ x[lo:lo + size].T - half).max(0) for lo in range(0, len(x), size)]
+    return np.maximum((x * x).sum(1) - 2 * np.concatenate(near), 0.0)
+
+
 def _propose(specs: list[tuple[list[int], int, np.ndarray]], all_cols: list[str], salt: int):
     """Per task and run, the rows drawn with a chance that grows with their distance to known points."""
 
@@ -230,16 +263,19 @@ def _propose(specs: list[tuple[list[int], int, np.ndarray]], all_cols: list[str]
         best = [[] for _ in specs]
         for pdf in batches:
             xa, h = pdf[all_cols].to_numpy(dtype=float), pdf["__h"].to_numpy().astype(np.uint64)
+            own = {tuple(idx): np.ascontiguousarray(xa[:, idx]) for idx, _, _ in specs}
             for i, (idx, size, known) in enumerate(specs):
-                far = _nearest(xa[:, idx], known[:, idx])[1] if len(known) else np.ones(len(xa))
+                far = _gap(own[tuple(idx)], known[:, idx]) if len(known) else np.ones(len(xa))
                 u = np.random.Generator(np.random.PCG64([salt, i])).integers(1, 2**63, 1, np.uint64) | np.uint64(1)
                 mixed = (h ^ (h >> np.uint64(31))) * u
                 draw = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(11)) / 2.0**53
                 with np.errstate(divide="ignore"):
                     order = np.where(far > 1e-12, -np.log(draw + 1e-300) / far, np.inf)
-                taken = np.argsort(order, kind="stable")[:size]
-                best[i] += [(i, float(order[t]), *xa[t].tolist()) for t in taken if np.isfinite(order[t])]
-                best[i] = sorted(best[i])[:size]
+                limit = best[i][-1][1] if len(best[i]) == size else np.inf
+                taken = np.flatnonzero(order < limit)
+                if len(taken) > size:
+                    taken = taken[np.argpartition(order[taken], size)[:size]]
+                best[i] = sorted(best[i] + [(i, o, *row) for o, row in zip(order[taken].tolist(), xa[taken].tolist())])[:size]
         yield pd.DataFrame([r for rows in best for r in rows], columns=["run", "order", *[f"x{j}" for j in range(len(all_cols))]])
 
     return fn

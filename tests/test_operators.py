@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -262,6 +264,27 @@ def test_seeding_finds_a_small_cluster_among_many_rows(spark):
     assert sizes[0] == 12
 
 
+def test_runs_share_their_distance_computation():
+    rng = np.random.default_rng(4)
+    cols = [f"c{i}" for i in range(19)]
+    rows = pd.DataFrame(rng.normal(size=(20_000, 19)), columns=cols)
+    own = lambda i: cols[: 13 + 6 * (i % 2)]
+    runs = [segmentation.KMeansRun(own(i), k, 0, rng.normal(size=(k, len(own(i))))) for k in range(2, 11) for i in range(20)]
+    runs[-1].centers[3] = runs[-1].centers[1]  # of equal centres the first one gets the rows
+    begun = time.process_time()
+    got = pd.concat(segmentation._lloyd_partials(runs, cols, 19)(iter([rows[:9_000], rows[9_000:]])))
+    together, begun = time.process_time() - begun, time.process_time()
+    for i, run in enumerate(runs):
+        x = rows[run.cols].to_numpy()
+        label, gap = segmentation._nearest(x, run.centers)
+        sums = np.array([np.bincount(label, x[:, j], run.k) for j in range(x.shape[1])]).T
+        part = got[got.run == i].sort_values("cluster")
+        assert part.n.tolist() == np.bincount(label, minlength=run.k).tolist()
+        np.testing.assert_allclose(part[[f"s{j}" for j in range(x.shape[1])]], sums, atol=1e-7)
+        np.testing.assert_allclose(part.sse, np.bincount(label, gap, run.k), atol=1e-6)
+    assert together < 0.7 * (time.process_time() - begun)
+
+
 def test_select_features_keeps_present_columns_in_order(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0)], "user_id long, b double, a double")
     got = features.select_features(df, ["a", "gone", "user_id"], {"a": "short", "other": "unused"})
