@@ -38,6 +38,8 @@ HOTEL_RENAMES = {
     "check_out_time": "hotel_check_out_time",
     "hotel_per_room_usd": "hotel_per_room_usd",
 }
+# Key values that sessions without a trip are spread over.
+SPREAD = 1 << 20
 EXTRACT_COLUMNS = SESSION_COLUMNS + USER_COLUMNS + list(FLIGHT_RENAMES.values()) + list(HOTEL_RENAMES.values())
 
 
@@ -46,19 +48,16 @@ def session_extract(cohort_rows: DataFrame, users: DataFrame, flights: DataFrame
 
     Users join inner on ``user_id``; flights and hotels join left on ``trip_id``.
     Most sessions have no trip, and null keys would all hash to one shuffle
-    partition. The trip joins therefore use a two-part key: the trip id with a
-    false flag for real trips, and the session id with a true flag for sessions
-    without one. Those rows match nothing, as a null key would, but spread evenly,
-    and the sessions table is scanned once.
+    partition. The trip joins therefore use a two-part key: the trip id, and a number
+    that is 0 for real trips and follows from the session id for sessions without one.
+    Those rows match nothing but spread evenly, and the sessions table is scanned once.
+    A reader that doesn't need the session ids doesn't shuffle them either.
     """
     s = cohort_rows.withColumn("session_duration_sec", seconds_between("session_start", "session_end"))
     s = s.join(users.select("user_id", *USER_COLUMNS), "user_id", "inner")
-    s = s.withColumns({"__trip_key": F.coalesce(F.col("trip_id"), F.col("session_id")), "__no_trip": F.col("trip_id").isNull()})
-    keys = ["__trip_key", "__no_trip"]
-    f = flights.select(
-        F.col("trip_id").alias("__trip_key"), F.lit(False).alias("__no_trip"), *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()]
-    )
-    h = hotels.select(
-        F.col("trip_id").alias("__trip_key"), F.lit(False).alias("__no_trip"), *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()]
-    )
+    spread = F.when(F.col("trip_id").isNull(), F.pmod(F.xxhash64("session_id"), F.lit(SPREAD)).cast("int") + 1).otherwise(0)
+    s = s.withColumn("__spread", spread)
+    keys = ["trip_id", "__spread"]
+    f = flights.select("trip_id", F.lit(0).alias("__spread"), *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()])
+    h = hotels.select("trip_id", F.lit(0).alias("__spread"), *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()])
     return s.join(f, keys, "left").join(h, keys, "left").select(*EXTRACT_COLUMNS)

@@ -49,6 +49,15 @@ TRIP_MAXIMA = {
     "hotel_rate_trip": "hotel_per_room_usd_winsor",
 }
 
+# Columns of the repaired and flagged sessions that the features of users and trips are built from.
+SESSION_INPUTS = [
+    "user_id", "trip_id", "session_start", "session_duration_sec", "page_clicks", "low_click_session", "cancellation",
+    "flight_booked", "hotel_booked", "flight_discount", "hotel_discount", "flight_discount_amount",
+    "hotel_discount_amount", "flight_base_fare_usd", "flight_seats", "flight_checked_bags",
+    "flight_return_flight_booked", "flight_destination_airport_lat", "flight_destination_airport_lon",
+    "home_airport_lat", "home_airport_lon", "hotel_name", "hotel_nights_clean", "hotel_rooms", "hotel_per_room_usd",
+]
+
 # Flight metrics that are zero for a user without flight trips.
 FLIGHT_ZERO_FILL = [
     "discount_flight_proportion", "average_flight_discount", "ADS_per_km", "scaled_ADS_per_km", "bargain_index",

@@ -88,7 +88,7 @@ class Stages:
             found = cohort.active_cohort(cohort.at_snapshots(rows, self.snapshots) if self.snapshots else rows, self.more_than)
             return found if self.except_users is None else found.join(self.except_users, "user_id", "left_anti")
 
-        return self._memo("cohort", build, keep=bool(self.snapshots))
+        return self._memo("cohort", build, keep=bool(self.snapshots) or self.sessions is not None)
 
     def profiles(self) -> DataFrame:
         """The cohort's rows of ``users``, one per user."""
@@ -102,30 +102,47 @@ class Stages:
         # adaptive execution can split a user who has very many of them.
         return self._memo("profiles", build, keep=True)
 
-    def extract(self) -> DataFrame:
-        def build():
-            if not self.snapshots:
-                return extract.session_extract(self.scoped(), self.profiles(), self.src.flights, self.src.hotels)
-            members = self.cohort().select("user_id.user_id").distinct()
-            users = store(cohort.cohort_sessions(self.src.users, members))
-            rows = extract.session_extract(self.scoped(), users, self.src.flights, self.src.hotels)
-            return cohort.cohort_sessions(cohort.at_snapshots(rows, self.snapshots), self.cohort())
+    def _joined(self) -> DataFrame:
+        if not self.snapshots:
+            return extract.session_extract(self.scoped(), self.profiles(), self.src.flights, self.src.hotels)
+        members = self.cohort().select("user_id.user_id").distinct()
+        users = store(cohort.cohort_sessions(self.src.users, members))
+        rows = extract.session_extract(self.scoped(), users, self.src.flights, self.src.hotels)
+        return cohort.cohort_sessions(cohort.at_snapshots(rows, self.snapshots), self.cohort())
 
-        return self._memo("extract", build, keep=not self.single_pass)
+    def extract(self) -> DataFrame:
+        return self._memo("extract", self._joined, keep=not self.single_pass)
 
     def repaired(self) -> DataFrame:
         return self._memo("repaired", lambda: cleaning.quality_flags(cleaning.repair_nights(self.extract())))
 
+    def measures(self) -> DataFrame:
+        """The repaired sessions with only those columns that features are built from.
+
+        Features take several passes over the sessions. The texts and dates of the extract,
+        most of its volume, are neither shuffled nor written for them.
+        """
+        def build():
+            return cleaning.quality_flags(cleaning.repair_nights(self._joined())).select(*features.SESSION_INPUTS)
+
+        return self._memo("measures", build, keep=True)
+
     def bounds(self) -> DataFrame:
         if self.fitted:
             return self.fitted.bounds
-        return self._memo("bounds", lambda: cleaning.fit_winsor_bounds(self.repaired(), by=self.by), keep=True)
+        rows = self.repaired if "extract" in self._cache else self.measures
+        return self._memo("bounds", lambda: cleaning.fit_winsor_bounds(rows(), by=self.by), keep=True)
 
     def cleaned(self) -> DataFrame:
+        """The whole session table, cleaned, flagged and winsorized."""
         return self._memo("cleaned", lambda: cleaning.apply_winsor(self.repaired(), self.bounds(), by=self.by), keep=True)
 
+    def clipped(self) -> DataFrame:
+        """What ``cleaned`` holds in the columns that features are built from."""
+        return self._memo("clipped", lambda: cleaning.apply_winsor(self.measures(), self.bounds(), by=self.by))
+
     def trips(self) -> DataFrame:
-        return self._memo("trips", lambda: features.trip_rollup(self.cleaned()), keep=True)
+        return self._memo("trips", lambda: features.trip_rollup(self.clipped()), keep=True)
 
     def flight_users(self) -> DataFrame:
         return self._memo("flight_users", lambda: features.user_flight_features(self.trips()))
@@ -137,11 +154,11 @@ class Stages:
         return self._memo("hotel_users", lambda: features.user_hotel_features(self.trips()), keep=True)
 
     def session_users(self) -> DataFrame:
-        return self._memo("session_users", lambda: features.user_session_features(self.cleaned()), keep=True)
+        return self._memo("session_users", lambda: features.user_session_features(self.clipped()), keep=True)
 
     def user_features(self) -> DataFrame:
         ads_range = self.fitted.ads_range if self.fitted else None
-        build = lambda: features.user_feature_table(self.cleaned(), self.trips(), self.profiles(), ads_range, self.by)
+        build = lambda: features.user_feature_table(self.clipped(), self.trips(), self.profiles(), ads_range, self.by)
         return self._memo("user_features", build, keep=True)
 
     def perk_inputs(self) -> DataFrame:

@@ -135,6 +135,15 @@ def test_trips_are_aggregated_by_hashing(spark, data_root):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_features_carry_only_the_session_columns_they_need(spark, data_root):
+    st = Stages(spark, f"{data_root}/sf0.001")
+    st.perks()
+    assert "extract" not in st._cache and "cleaned" not in st._cache
+    lean, whole = st.clipped(), Stages(spark, f"{data_root}/sf0.001").cleaned()
+    assert len(lean.columns) < 35 < len(whole.columns)
+    assert lean.exceptAll(whole.select(*lean.columns)).count() == 0 and lean.count() == whole.count()
+
+
 def test_small_segments_have_anchors_and_the_error_is_stated(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(0, 1, (1500, 2)), rng.normal(3, 1, (1500, 2)), rng.normal(-9, 0.3, (4, 2))])
