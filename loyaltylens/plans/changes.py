@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltylens.operators import trips
+from loyaltylens.operators import cohort, trips
 from loyaltylens.operators.segment_model import label_users, load_segment_model
 from loyaltylens.plans.stages import Stages, output_dir
 from loyaltylens.sources.tables import scan_tables
@@ -18,8 +18,13 @@ SNAPSHOTS = ("2023-05-01", "2023-06-01", "2023-07-01", "2023-08-01")
 
 
 def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[Stages, DataFrame]:
-    """The stages over the sessions loaded so far, each once, and the sessions with the feed merged in."""
-    sessions = scan_tables(spark, data_dir).sessions.dropDuplicates(["session_id"])
+    """The stages over the sessions loaded so far, each once, and the sessions with the feed merged in.
+
+    Copies only raise a user's number of sessions. They are therefore looked for among the users
+    who have enough sessions with them, and the sessions of all others aren't shuffled.
+    """
+    rows = cohort.scope_sessions(scan_tables(spark, data_dir).sessions)
+    sessions = cohort.cohort_sessions(rows, cohort.active_cohort(rows)).dropDuplicates(["session_id"])
     return Stages(spark, data_dir, sessions=sessions), feed_upsert_sessions(spark, data_dir)
 
 

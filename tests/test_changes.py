@@ -144,6 +144,20 @@ def test_features_carry_only_the_session_columns_they_need(spark, data_root):
     assert lean.exceptAll(whole.select(*lean.columns)).count() == 0 and lean.count() == whole.count()
 
 
+def test_copies_are_dropped_among_possible_members_only(spark, tmp_path):
+    start = dt.datetime(2023, 2, 1)
+    # User 1 has eight sessions, one of them twice; user 2 has eight rows of four sessions; user 3 has three sessions.
+    ids = [(1, i) for i in range(8)] + [(1, 0)] + [(2, i % 4) for i in range(8)] + [(3, i) for i in range(3)]
+    rows = [(f"{u}-{i}", u, None, start, start, 3, False, False, None, None, False, False, False) for u, i in ids]
+    spark.createDataFrame(rows, SCHEMAS["sessions"]).write.parquet(f"{tmp_path}/sessions.parquet")
+    for name in ("users", "flights", "hotels"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], SESSION_FEED).write.parquet(f"{tmp_path}/session_feed.parquet")
+    before, merged = changes._before_and_after(spark, str(tmp_path))
+    assert {(r[0], r[1]) for r in before.src.sessions.groupBy("user_id").count().collect()} == {(1, 8), (2, 4)}
+    assert [tuple(r) for r in before.cohort().collect()] == [(1, 8)] and merged.count() == 15
+
+
 def test_small_segments_have_anchors_and_the_error_is_stated(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(0, 1, (1500, 2)), rng.normal(3, 1, (1500, 2)), rng.normal(-9, 0.3, (4, 2))])
