@@ -25,10 +25,12 @@ from pyspark.sql.functions import arrow_udf
 
 from loyaltylens.llm.boosting import BoostedTrees
 from loyaltylens.llm.text import read
+from loyaltylens.session import store
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 20_000
 MIN_PRECISION = 0.98
+# Numbers that describe a candidate, the largest value they take, and steps of likelihood for thresholds.
+FEATURES, MOST, STEPS = 17, 500, 10_000
 
 _HINT = re.compile("[0-9@]")
 _DIGITS = re.compile("[^0-9]+")
@@ -208,30 +210,36 @@ def _examples(texts: Column) -> Column:
     return build(texts)
 
 
-def fit_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, min_precision: float = MIN_PRECISION) -> PersonalModel:
-    """Learns from candidates in at most ``sample`` documents, chosen by a hash of their id.
+def fit_model(docs: DataFrame, min_precision: float = MIN_PRECISION) -> PersonalModel:
+    """Learns from the candidates in all documents.
 
     Two thirds of the candidates fit the trees. The rest set each kind's threshold: the lowest
     at which ``min_precision`` of them are personal. A kind without such a threshold adds nothing.
+    Equal candidates are counted, so the passes that fit the trees read each of them once.
     """
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by the sample
-    found = texts.select(F.explode(_examples(F.col("text"))).alias("row")).orderBy(F.xxhash64("row")).limit(sample).collect()
-    rows = np.array(sorted(r[0] for r in found), float)
+    found = docs.select("doc_id", F.posexplode(_examples(F.col("text"))).alias("at", "row"))
+    whole = F.transform(F.slice("row", 1, FEATURES), lambda v: F.least(v, F.lit(MOST)).cast("int"))
+    held_out = F.pmod(F.xxhash64("doc_id", "at"), F.lit(3)) == 2
+    rows = found.select(whole.alias("row"), F.element_at("row", -1).alias("hit"), held_out.alias("held_out"))
+    data = store(rows.groupBy("row", "held_out").agg(F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits")))
     thresholds = np.full(len(KINDS), np.inf)
-    if len(rows) < 30:
+    if (data.agg(F.sum("n")).first()[0] or 0) < 30:
         return PersonalModel(BoostedTrees(), thresholds)
-    rows = rows[np.random.default_rng(0).permutation(len(rows))]
-    held_out = np.arange(len(rows)) % 3 == 2
-    trees = BoostedTrees().fit(rows[~held_out, :-1], rows[~held_out, -1])
-    likely, truth = trees.probability(rows[held_out, :-1]), rows[held_out, -1]
+    trees = BoostedTrees().fit_table(data.where("not held_out"), FEATURES, MOST + 1)
+
+    @arrow_udf("int")
+    def likely(rows: pa.Array) -> pa.Array:
+        return pa.array((trees.probability(np.array(rows.to_pylist(), float)) * STEPS).astype("int32"))
+
+    scored = data.where("held_out").select(F.col("row")[0].alias("kind"), likely("row").alias("step"), "n", "hits")
+    counts = np.zeros((2, len(KINDS), STEPS + 1))
+    for kind, step, *both in scored.groupBy("kind", "step").agg(F.sum("n"), F.sum("hits")).collect():
+        counts[:, kind, step] = both
+    n, hits = counts[:, :, ::-1].cumsum(2)[:, :, ::-1]  # at this likelihood or above
     for kind in range(len(KINDS)):
-        own = rows[held_out, 0] == kind
-        order = np.argsort(-likely[own], kind="stable")
-        precision = np.cumsum(truth[own][order]) / np.arange(1, own.sum() + 1)
-        good = np.flatnonzero(precision >= min_precision)
+        good = np.flatnonzero((counts[0, kind] > 0) & (hits[kind] >= min_precision * n[kind]))
         if len(good):
-            thresholds[kind] = max(likely[own][order][good[-1]], 0.5)
+            thresholds[kind] = max(good[0] / STEPS, 0.5)
     return PersonalModel(trees, thresholds)
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -306,6 +307,14 @@ def test_model_finds_personal_data_that_the_patterns_miss(spark):
     assert len(wrong) <= 6, wrong[:5]
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    """The addresses are made up. Only documents that come last by the hash of their id have any."""
+    ids = spark.range(20_300).withColumn("h", F.row_number().over(Window.orderBy(F.xxhash64("id"))))
+    text = F.when(F.col("h") > 20_000, F.format_string("write to ann%d@mail.example.com today", "id")).otherwise("nothing here")
+    model = personal.fit_model(ids.select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert np.isfinite(model.thresholds[0]) and model.added("write to bob12 (at) mail.example.com today", [])
+
+
 def test_boosted_trees_separate_held_out_rows():
     rng = np.random.default_rng(3)
     rows = rng.random((2000, 4))
