@@ -11,6 +11,7 @@ from loyaltylens.operators import segmentation as seg
 from loyaltylens.operators.features import trip_rollup
 from loyaltylens.operators.trips import trip_outcomes
 from loyaltylens.plans import changes, segments
+from loyaltylens.plans.features import spend_distribution
 from loyaltylens.plans.stages import Stages
 from loyaltylens.sources.schemas import SCHEMAS, SESSION_FEED
 from loyaltylens.sources.versions import read_current, write_version
@@ -158,6 +159,16 @@ def test_copies_are_dropped_among_possible_members_only(spark, tmp_path):
     assert [tuple(r) for r in before.cohort().collect()] == [(1, 8)] and merged.count() == 15
 
 
+def test_members_without_trips_spend_nothing(spark, tmp_path):
+    start = dt.datetime(2023, 2, 1)
+    rows = [(f"s{i}", 1, None, start, start, 3, False, False, None, None, False, False, False) for i in range(8)]
+    spark.createDataFrame(rows, SCHEMAS["sessions"]).write.parquet(f"{tmp_path}/sessions.parquet")
+    for name in ("users", "flights", "hotels"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = [tuple(r) for r in spend_distribution(spark, str(tmp_path)).collect()]
+    assert len(found) == 3 and {r[1:] for r in found} == {(0.0, 0.0, 0.0, 0.0, 0.0, 100.0)}
+
+
 def test_small_segments_have_anchors_and_the_error_is_stated(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(0, 1, (1500, 2)), rng.normal(3, 1, (1500, 2)), rng.normal(-9, 0.3, (4, 2))])
