@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loyaltylens.operators import cohort, trips
 from loyaltylens.operators.segment_model import label_users, load_segment_model
 from loyaltylens.plans.stages import Stages, output_dir
+from loyaltylens.session import store
 from loyaltylens.sources.tables import scan_tables
 from loyaltylens.sources.versions import write_version
 from loyaltylens.streaming.feed import feed_upsert_sessions
@@ -21,11 +22,12 @@ def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[Stages, DataF
     """The stages over the sessions loaded so far, each once, and the sessions with the feed merged in.
 
     Copies only raise a user's number of sessions. They are therefore looked for among the users
-    who have enough sessions with them, and the sessions of all others aren't shuffled.
+    who have enough sessions with them, and the sessions of all others aren't shuffled. The
+    result is stored, since both the cohort and its features are built from it.
     """
     rows = cohort.scope_sessions(scan_tables(spark, data_dir).sessions)
     sessions = cohort.cohort_sessions(rows, cohort.active_cohort(rows)).dropDuplicates(["session_id"])
-    return Stages(spark, data_dir, sessions=sessions), feed_upsert_sessions(spark, data_dir)
+    return Stages(spark, data_dir, sessions=store(sessions)), feed_upsert_sessions(spark, data_dir)
 
 
 def compare_assignments(before: DataFrame, after: DataFrame) -> DataFrame:

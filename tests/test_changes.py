@@ -159,6 +159,21 @@ def test_copies_are_dropped_among_possible_members_only(spark, tmp_path):
     assert [tuple(r) for r in before.cohort().collect()] == [(1, 8)] and merged.count() == 15
 
 
+def test_sessions_before_the_feed_are_deduplicated_once(spark, tmp_path):
+    start = dt.datetime(2023, 2, 1)
+    # User 1 has eight sessions, one of them twice, and two rows without an id; eight rows have no user.
+    ids = [(1, f"s{i % 8}") for i in range(9)] + [(1, None)] * 2 + [(None, f"n{i}") for i in range(8)]
+    session = lambda user, key: {"session_id": key, "user_id": user, "session_start": start}
+    rows(spark, "sessions", *[session(*i) for i in ids]).write.parquet(f"{tmp_path}/sessions.parquet")
+    for name in ("users", "flights", "hotels"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], SESSION_FEED).write.parquet(f"{tmp_path}/session_feed.parquet")
+    found = changes._before_and_after(spark, str(tmp_path))[0].src.sessions
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    assert sorted((r.user_id, r.session_id or "") for r in found.collect()) == [(1, ""), *((1, f"s{i}") for i in range(8))]
+
+
 def test_members_without_trips_spend_nothing(spark, tmp_path):
     start = dt.datetime(2023, 2, 1)
     rows = [(f"s{i}", 1, None, start, start, 3, False, False, None, None, False, False, False) for i in range(8)]
