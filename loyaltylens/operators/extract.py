cohort_session_extract: spread sessions without a trip over all tasks

Symptom: one task held every session without a trip while the extract was joined and sorted, so it is the first to spill as tables grow.
Evidence: Spark dropped the constant part of the join key and shuffled by trip_id alone; the largest task needed 169 MB over 0.06 GB, and with hot keys it read 35,812 of 109,324 rows (median 349).
Fix: make that part of the key follow from the trip id, or from the session id without a trip, in the reports that read the extract once.
Effect: at 1 GB of input CPU 514 -> 429 s, shuffle 0.98 -> 1.19 GB, spill 0.21 -> 0.00 GB, read 1.15 -> 1.22 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 941 -> 185 MB; at 6 GB of input CPU 1483 -> 1393 s, shuffle 9.82 -> 11.12 GB, spill 0.92 -> 0.00 GB, read 6.90 -> 7.41 GB, longest task 156 -> 17 s, peak JVM execution memory of a task 2957 -> 303 MB; with hot keys, at 1 GB of input CPU 446 -> 439 s, shuffle 0.96 -> 1.14 GB, spill 0.21 -> 0.00 GB, read 1.15 -> 1.22 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 907 -> 189 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.columns import seconds_between
@@ -38,26 +38,36 @@ HOTEL_RENAMES = {
     "check_out_time": "hotel_check_out_time",
     "hotel_per_room_usd": "hotel_per_room_usd",
 }
-# Key values that sessions without a trip are spread over.
+# Key values that sessions are spread over in the trip joins.
 SPREAD = 1 << 20
 EXTRACT_COLUMNS = SESSION_COLUMNS + USER_COLUMNS + list(FLIGHT_RENAMES.values()) + list(HOTEL_RENAMES.values())
 
 
-def session_extract(cohort_rows: DataFrame, users: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
+def _spread(key: str | Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SPREAD)).cast("int")
+
+
+def session_extract(
+    cohort_rows: DataFrame, users: DataFrame, flights: DataFrame, hotels: DataFrame, spread_tripless: bool = False
+) -> DataFrame:
     """One row per cohort session with a users row, times every matching flights and hotels row.
 
     Users join inner on ``user_id``; flights and hotels join left on ``trip_id``.
-    Most sessions have no trip, and null keys would all hash to one shuffle
-    partition. The trip joins therefore use a two-part key: the trip id, and a number
-    that is 0 for real trips and follows from the session id for sessions without one.
-    Those rows match nothing but spread evenly, and the sessions table is scanned once.
+    Most sessions have no trip, and null keys all hash to one shuffle partition. With
+    ``spread_tripless``, the trip joins use a two-part key: the trip id, and a number that follows
+    from the trip id, or from the session id for sessions without a trip. Those rows match nothing
+    but spread evenly. Without it that number is constant for flights and hotels, so Spark
+    drops it from the keys and one task gets all sessions without a trip.
     A reader that doesn't need the session ids doesn't shuffle them either.
     """
     s = cohort_rows.withColumn("session_duration_sec", seconds_between("session_start", "session_end"))
     s = s.join(users.select("user_id", *USER_COLUMNS), "user_id", "inner")
-    spread = F.when(F.col("trip_id").isNull(), F.pmod(F.xxhash64("session_id"), F.lit(SPREAD)).cast("int") + 1).otherwise(0)
+    if spread_tripless:
+        spread, trip_spread = _spread(F.coalesce("trip_id", "session_id")), _spread("trip_id")
+    else:
+        spread, trip_spread = F.when(F.col("trip_id").isNull(), _spread("session_id") + 1).otherwise(0), F.lit(0)
     s = s.withColumn("__spread", spread)
     keys = ["trip_id", "__spread"]
-    f = flights.select("trip_id", F.lit(0).alias("__spread"), *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()])
-    h = hotels.select("trip_id", F.lit(0).alias("__spread"), *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()])
+    f = flights.select("trip_id", trip_spread.alias("__spread"), *[F.col(k).alias(v) for k, v in FLIGHT_RENAMES.items()])
+    h = hotels.select("trip_id", trip_spread.alias("__spread"), *[F.col(k).alias(v) for k, v in HOTEL_RENAMES.items()])
     return s.join(f, keys, "left").join(h, keys, "left").select(*EXTRACT_COLUMNS)

@@ -104,7 +104,8 @@ class Stages:
 
     def _joined(self) -> DataFrame:
         if not self.snapshots:
-            return extract.session_extract(self.scoped(), self.profiles(), self.src.flights, self.src.hotels)
+            src = self.src
+            return extract.session_extract(self.scoped(), self.profiles(), src.flights, src.hotels, self.single_pass)
         members = self.cohort().select("user_id.user_id").distinct()
         users = store(cohort.cohort_sessions(self.src.users, members))
         rows = extract.session_extract(self.scoped(), users, self.src.flights, self.src.hotels)

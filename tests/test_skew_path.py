@@ -5,7 +5,9 @@ global bounds through the narrowing path that a cluster would use; results must
 equal the reference SQL on the odd tables.
 """
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from loyaltylens.functions.quantiles import HOT_ROWS_CONF
 from loyaltylens.operators.extract import session_extract
 from loyaltylens.plans import cohort, features, quality
 from loyaltylens.plans.reference_sql import all_reference_sql
+from loyaltylens.plans.stages import Stages
 from loyaltylens.session import store
+from loyaltylens.sources.schemas import SCHEMAS
 from loyaltylens.sources.tables import scan_tables
 
 from compare import duck, rows_equal
@@ -70,3 +74,32 @@ def test_sessions_of_one_large_account_are_split_in_the_extract(spark, data_root
             spark.conf.set(k, v)
     assert held.count(user) >= 40_000 // 3
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_sessions_without_a_trip_are_spread_over_the_tasks(spark, tmp_path):
+    start = dt.datetime(2023, 2, 1)
+    # Most sessions have no trip; "twice" has two equal flights, "unknown" has none, and "stay" has a hotel.
+    trips = {0: "twice", 1: "unknown", 2: "stay"}
+    made = {
+        "sessions": [{"session_id": f"s{i}", "user_id": 1, "trip_id": trips.get(i), "session_start": start} for i in range(400)],
+        "users": [{"user_id": 1}],
+        "flights": [{"trip_id": "twice", "seats": 2}] * 2 + [{"seats": 9}],
+        "hotels": [{"trip_id": "stay", "rooms": 3}, {"rooms": 9}],
+    }
+    for name, rows in made.items():
+        values = [tuple(r.get(c) for c in SCHEMAS[name].fieldNames()) for r in rows]
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = Stages(spark, str(tmp_path), single_pass=True).extract().withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    held = Counter(r.task for r in found if r.trip_id is None)
+    assert len(held) == 8 and max(held.values()) < 100
+    assert len(found) == 401 and sum(r.trip_id is None and r.flight_seats is None and r.hotel_rooms is None for r in found) == 397
+    matched = sorted((r.trip_id, r.flight_seats, r.hotel_rooms) for r in found if r.trip_id)
+    assert matched == [("stay", None, 3), ("twice", 2, None), ("twice", 2, None), ("unknown", None, None)]
